@@ -198,3 +198,42 @@ HOLIDAY_TABLE_SQL = (CALENDAR_DIM_SQL.split("named AS (")[0].rstrip().rstrip(","
 def calendar_columns_sql(columns: list[str]) -> str:
     """SQL selecting ``date`` and ``columns`` from the calendar dimension."""
     return f"SELECT date, {', '.join(columns)} FROM ({CALENDAR_DIM_SQL}) cal"
+
+
+# One row per calendar day.
+DATE_SPINE_SQL = f"SELECT date FROM ({CALENDAR_DIM_SQL}) cal"
+
+FIXED_HOLIDAYS_SQL = (CALENDAR_DIM_SQL.split("named AS (")[0].rstrip().rstrip(",")
+                      + "\nSELECT holiday, make_date(y, mo, dd) AS date FROM years, fixed_rules")
+
+MOVABLE_HOLIDAYS_SQL = (CALENDAR_DIM_SQL.split("named AS (")[0].rstrip().rstrip(",")
+                        + "\nSELECT holiday, CAST(easter + off AS DATE) AS date FROM easter, movable_rules")
+
+CALENDAR_HOLIDAY_FLAGS_SQL = calendar_columns_sql(["holiday", "is_holiday"])
+CALENDAR_DATE_PARTS_SQL = calendar_columns_sql(["year", "day", "month", "quarter", "weekday",
+                                                "month_key", "quarter_key"])
+CALENDAR_LOCALIZED_NAMES_SQL = calendar_columns_sql(["month_name", "month_abbr", "weekday_name",
+                                                     "weekday_abbr"])
+CALENDAR_PERIOD_LABELS_SQL = calendar_columns_sql(["month_label", "quarter_label"])
+CALENDAR_ISO_WEEKS_SQL = calendar_columns_sql(["iso_week", "iso_year", "week_key", "week_label"])
+CALENDAR_BUSINESS_DAYS_SQL = calendar_columns_sql(["is_weekend", "is_business_day"])
+CALENDAR_RELATIVE_LABELS_SQL = calendar_columns_sql(["relative_date", "relative_week",
+                                                     "relative_month", "relative_quarter",
+                                                     "relative_year"])
+CALENDAR_FISCAL_PERIODS_SQL = calendar_columns_sql(["fiscal_year", "fiscal_month",
+                                                    "fiscal_month_name", "fiscal_month_abbr",
+                                                    "fiscal_quarter"])
+
+PERIOD_BOUNDS_SQL = (f"SELECT month_name, min(date) AS first_date, max(date) AS last_date "
+                     f"FROM ({CALENDAR_DIM_SQL}) cal GROUP BY month_name")
+
+SORT_LABELS_BY_KEY_SQL = f"""WITH cal AS ({CALENDAR_DIM_SQL}),
+s AS ({' UNION ALL '.join(
+    f"SELECT '{label}' AS label_column, {label} AS label, CAST("
+    + ("year(date) * 10000 + month(date) * 100 + day(date)" if key == "date_key" else key)
+    + " AS BIGINT) AS k FROM cal"
+    for label, key in C.LABEL_SORT_KEYS)}),
+g AS (SELECT label_column, label, min(k) AS sort_key FROM s GROUP BY 1, 2)
+SELECT label_column, label, sort_key,
+  CAST(row_number() OVER (PARTITION BY label_column ORDER BY sort_key, label) AS INTEGER) AS position
+FROM g"""
