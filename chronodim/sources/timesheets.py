@@ -47,7 +47,7 @@ def parse_timesheet_lines(lines: DataFrame) -> DataFrame:
     id_ok = F.trim(f[0]).rlike(_INT)
     emp = F.when(id_ok, F.trim(f[0]).try_cast("bigint"))
     date_shape = f[1].rlike(_DMY)
-    work_date = F.when(date_shape, F.try_to_date(f[1], F.lit("d/M/yyyy")))
+    work_date = F.when(date_shape, F.try_to_date(f[1], "d/M/yyyy"))
     avail, avail_ok = _number(f[2])
     worked, worked_ok = _number(f[3])
     reason = (F.when(n_fields != 4, F.lit("field_count"))

@@ -65,7 +65,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.7g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -73,8 +73,22 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -95,5 +109,5 @@ def assert_same_rows(df, con, sql: str, columns: list[str] | None = None):
     assert names == df.columns, (names, df.columns)
     want = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_key)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not diff, diff[:5]
