@@ -111,3 +111,39 @@ def assert_same_rows(df, con, sql: str, columns: list[str] | None = None):
     assert len(got) == len(want), (len(got), len(want))
     diff = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not diff, diff[:5]
+
+
+def make_log(spark, events, batch_no: int = 1):
+    """Build an HR log from ``(employee_id, op, logged_at, branch)`` tuples, in sequence order.
+
+    An optional fifth item overrides ``hire_date``; ``hire_date`` defaults to the date of the
+    key's HIRE among ``events``; ``termination_date`` is the log date on TERMINATE rows.
+    Names, departments and titles are invented for the tests.
+    """
+    from chronodim.sources.tables import EVENT_LOG_SCHEMA
+
+    hires = {}
+    for e in events:
+        if e[1] == "HIRE":
+            hires.setdefault(e[0], dt.datetime.fromisoformat(e[2]).date())
+    rows = []
+    for i, e in enumerate(events, start=1):
+        emp, op, ts, branch = e[:4]
+        at = dt.datetime.fromisoformat(ts)
+        hire = e[4] if len(e) > 4 else hires.get(emp)
+        term = at.date() if op == "TERMINATE" else None
+        batch = e[5] if len(e) > 5 else batch_no
+        rows.append((i, emp, f"Pessoa {emp}", branch, "Dept", "Cargo", hire, term, op, at,
+                     batch, at))
+    return spark.createDataFrame(rows, EVENT_LOG_SCHEMA)
+
+
+def make_hours(spark, rows):
+    """Staged hours from ``(employee_id, 'dd/MM/yyyy', available, worked)`` tuples."""
+    from chronodim.sources.tables import WORK_HOURS_SCHEMA
+
+    out = []
+    for emp, day, avail, worked in rows:
+        d = dt.datetime.strptime(day, "%d/%m/%Y").date() if day else None
+        out.append((emp, d, avail, worked, 1, dt.datetime(2025, 1, 1), "test.csv"))
+    return spark.createDataFrame(out, WORK_HOURS_SCHEMA)
