@@ -29,24 +29,32 @@ def _open_end():
     return F.lit(OPEN_END)
 
 
-def build_versions(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE, offset=0,
-                   sk: str = SK) -> DataFrame:
-    """Versions of already de-duplicated events, numbered from ``offset + 1``.
+def version_rows(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
+    """Versions of already de-duplicated events, with validity and stored termination, unnumbered.
 
-    Keeps ``event_seq`` beside the dimension columns so callers can trace a version to its event.
+    One window per key finds the next event of any kind: the version ends the day before it
+    (9999-12-31 when there is none) and stores a termination date when that event terminates.
     """
     nxt = E.with_next_event(events, spec)
     next_time, next_op = F.col(f"next_{spec.time}"), F.col(f"next_{spec.op}")
     valid_to = F.coalesce(F.date_sub(F.to_date(next_time), 1), _open_end())
-    versions = (nxt.where(~E.is_termination(spec))
-                .withColumns({
-                    "valid_from": F.to_date(spec.time),
-                    "valid_to": valid_to,
-                    "is_current": next_time.isNull().cast("int"),
-                    spec.termination_date: F.when(next_op == spec.terminate, valid_to)
-                                            .otherwise(F.col(spec.termination_date)),
-                }))
-    return dense_keys(versions, spec.global_order, sk, offset)
+    return (nxt.where(~E.is_termination(spec))
+            .withColumns({
+                "valid_from": F.to_date(spec.time),
+                "valid_to": valid_to,
+                "is_current": next_time.isNull().cast("int"),
+                spec.termination_date: F.when(next_op == spec.terminate, valid_to)
+                                        .otherwise(F.col(spec.termination_date)),
+            }))
+
+
+def build_versions(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE, offset=0,
+                   sk: str = SK) -> DataFrame:
+    """Versions of already de-duplicated events, numbered densely from ``offset + 1``.
+
+    Keeps ``event_seq`` beside the dimension columns so callers can trace a version to its event.
+    """
+    return dense_keys(version_rows(events, spec), spec.global_order, sk, offset)
 
 
 def to_dimension(versions: DataFrame) -> DataFrame:
