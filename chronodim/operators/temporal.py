@@ -189,10 +189,36 @@ def headcount_on_month_ends(dim: DataFrame, by: list[str], calendar_months: Data
     runs = (deltas.withColumn("headcount", F.sum("_d").over(w))
             .withColumn("_next", F.lead("d").over(w))
             .where(F.col("headcount") > 0))
-    seg = runs.withColumn("_m", F.explode(F.sequence(
-        F.greatest(D.month_index(F.col("d")), D.month_index(F.lit(cal_start))),
-        F.coalesce(D.month_index(F.col("_next")) - 1, D.month_index(F.lit(cal_end))))))
+    first_m = F.greatest(D.month_index(F.col("d")), D.month_index(F.lit(cal_start)))
+    last_m = F.coalesce(D.month_index(F.col("_next")) - 1, D.month_index(F.lit(cal_end)))
+    seg = (runs.where(first_m <= last_m)
+           .withColumn("_m", F.explode(F.sequence(first_m, last_m))))
     months = calendar_months.select("month_key", "last_date",
                                     D.month_index(F.col("last_date")).alias("_m"))
     return (seg.join(F.broadcast(months), "_m")
             .select("month_key", *by, F.col("headcount").cast("bigint")))
+
+
+def split_at_anniversaries(dim: DataFrame, start_col: str = "hire_date",
+                           years: tuple[int, ...] = (1, 3, 5), band_col: str = "tenure_band") -> DataFrame:
+    """Cut each version where the employee completes ``years`` of tenure; label each piece.
+
+    A version becomes at most ``len(years) + 1`` pieces, each with a constant tenure band
+    (``<1``, ``1-3``, ``3-5``, ``5+`` for the default years) and its own ``valid_from`` /
+    ``valid_to``. Tenure counts whole years from ``start_col`` with ``add_months`` anniversaries;
+    rows without a start date form the band ``unknown``.
+    """
+    edges = [F.add_months(F.col(start_col), 12 * y) for y in years]
+    labels = [f"<{years[0]}"] + [f"{a}-{b}" for a, b in zip(years, years[1:])] + [f"{years[-1]}+"]
+    lows = [F.col("valid_from")] + edges
+    highs = [F.date_sub(e, 1) for e in edges] + [F.col("valid_to")]
+    pieces = F.array(*[F.struct(F.lit(lab).alias("band"), lo.alias("lo"), hi.alias("hi"))
+                       for lab, lo, hi in zip(labels, lows, highs)])
+    known = dim.where(F.col(start_col).isNotNull()).withColumn("_p", F.explode(pieces))
+    cut = (known.withColumns({"valid_from": F.greatest("valid_from", "_p.lo"),
+                              "valid_to": F.least("valid_to", "_p.hi"),
+                              band_col: F.col("_p.band")})
+           .where(F.col("valid_from") <= F.col("valid_to"))
+           .drop("_p"))
+    unknown = dim.where(F.col(start_col).isNull()).withColumn(band_col, F.lit("unknown"))
+    return cut.unionByName(unknown)

@@ -517,3 +517,46 @@ SELECT year, branch, CAST(is_total AS INTEGER) AS is_total, absenteeism, CAST(hi
   CAST(terminations AS BIGINT) AS terminations, CAST(active AS BIGINT) AS active,
   coalesce((hires + terminations) / 2.0, CAST(hires AS DOUBLE), CAST(terminations AS DOUBLE)) / active AS turnover
 FROM u"""
+
+
+# --- added reports -------------------------------------------------------------------------------
+
+def headcount_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with a version valid on each month's last calendar day, by tenure band.
+
+    Versions are cut where tenure crosses 1, 3 and 5 years, then swept like any headcount.
+    """
+    m = _Model(spark, data_dir)
+    months = m.calendar.groupBy("month_key").agg(F.max("date").alias("last_date"))
+    pieces = T.split_at_anniversaries(m.dim.where(F.col("valid_from") <= F.col("valid_to")))
+    return T.headcount_on_month_ends(pieces, ["tenure_band"], months, m.spec.start, m.spec.end)
+
+
+def absenteeism_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absenteeism per weekday and business-day flag (weekend work versus weekday absence)."""
+    m = _Model(spark, data_dir)
+    facts = common.work_hours(spark, data_dir)
+    out = M.absenteeism(facts, m.calendar, ["weekday", "weekday_name", "is_business_day"], [])
+    return out.select("weekday", "weekday_name", "is_business_day", "available", "worked",
+                      "absenteeism")
+
+
+HEADCOUNT_BY_TENURE_BAND_SQL = f"""WITH {MODEL_CTES},
+ends AS (SELECT month_key, max(date) AS d FROM cal GROUP BY 1),
+v AS (SELECT e.month_key, e.d, dim.employee_id, dim.hire_date FROM ends e JOIN dim
+        ON dim.valid_from <= e.d AND e.d <= dim.valid_to)
+SELECT month_key, CASE WHEN hire_date IS NULL THEN 'unknown'
+    WHEN d < CAST(hire_date + INTERVAL 12 MONTH AS DATE) THEN '<1'
+    WHEN d < CAST(hire_date + INTERVAL 36 MONTH AS DATE) THEN '1-3'
+    WHEN d < CAST(hire_date + INTERVAL 60 MONTH AS DATE) THEN '3-5' ELSE '5+' END AS tenure_band,
+  count(DISTINCT employee_id) AS headcount
+FROM v GROUP BY 1, 2"""
+
+ABSENTEEISM_BY_WEEKDAY_SQL = f"""WITH cal AS ({CALENDAR_DIM_SQL}),
+s AS (SELECT h.*, c.weekday, c.weekday_name, c.is_business_day FROM work_hours h
+        LEFT JOIN cal c ON h.work_date = c.date)
+SELECT weekday, weekday_name, is_business_day, sum(hours_available) AS available,
+  coalesce(sum(hours_worked), 0.0) AS worked,
+  CASE WHEN sum(hours_available) <> 0
+       THEN (sum(hours_available) - coalesce(sum(hours_worked), 0.0)) / sum(hours_available) END AS absenteeism
+FROM s GROUP BY 1, 2, 3"""
