@@ -104,6 +104,16 @@ def after_mark(events: DataFrame, mark: dt.datetime | None, spec: EventSpec = EM
     return events.where(F.col(spec.time) > F.lit(mark))
 
 
+def new_events(log: DataFrame, mark: dt.datetime | None, spec: EventSpec = EMPLOYEE) -> DataFrame:
+    """Distinct events logged strictly after ``mark``.
+
+    A redelivery repeats its event, log time included, so the mark can be applied to the raw
+    rows before de-duplication: the comparison reaches the Parquet scan and an incremental run
+    reads only the tail of the log instead of its whole history.
+    """
+    return distinct_events(after_mark(log, mark, spec), spec)
+
+
 def first_event_per_key(events: DataFrame, spec: EventSpec = EMPLOYEE,
                         columns: list[str] | None = None) -> DataFrame:
     """Each key's earliest event by (log time, sequence), any operation."""

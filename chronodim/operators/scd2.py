@@ -147,7 +147,7 @@ def scd2_incremental(dim: DataFrame, log: DataFrame, spec: E.EventSpec = E.EMPLO
     mark, and the rows they would close are already closed.
     """
     mark, max_sk = marks(dim, spec)
-    new_events = E.after_mark(E.distinct_events(log, spec), mark, spec)
+    new_events = E.new_events(log, mark, spec)
     inserted = to_dimension(build_versions(new_events, spec, offset=max_sk))
     first_new = E.first_event_per_key(new_events, spec, [spec.key, spec.time, spec.seq, spec.op])
     existing = expire_current(dim.select(*DIMENSION_COLUMNS), first_new, spec,

@@ -79,7 +79,7 @@ def _new_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     work = shared_work_dir(spark, "marks")
     existing = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     mark, max_sk = scd2.marks(existing)
-    return E.after_mark(_events(spark, data_dir, K2), mark), max_sk
+    return E.new_events(common.event_log(spark, data_dir, K2), mark), max_sk
 
 
 def events_after_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def expire_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = shared_work_dir(spark, "expire")
     existing = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     mark, _ = scd2.marks(existing)
-    new = E.after_mark(_events(spark, data_dir, K2), mark)
+    new = E.new_events(common.event_log(spark, data_dir, K2), mark)
     first = E.first_event_per_key(new, columns=["employee_id", "logged_at", "event_seq", "op"])
     return scd2.expire_current(existing, first).select(*DIMENSION_SCHEMA.fieldNames())
 

@@ -82,7 +82,7 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
                    else spark.createDataFrame([], FACT_SCHEMA))
     hours_mark = fact_mark(fact_before)
 
-    if E.after_mark(E.distinct_events(log), mark).isEmpty():
+    if E.after_mark(log.where(log["op"].isNotNull()), mark).isEmpty():
         dim = existing
     else:
         dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log),
