@@ -85,13 +85,65 @@ def termination_events(events: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFra
                     F.col(spec.termination_date).alias("logged_termination_date")))
 
 
+def lead_within_key(df: DataFrame, key: str, order: list[str], bucket: Column,
+                    cols: list[str], prefix: str = "next_", backwards: bool = False) -> DataFrame:
+    """``lead(cols)`` over ``partitionBy(key).orderBy(order)`` without one task per key.
+
+    A window per key puts all of a hot key's rows into one task. Here the window runs per
+    ``(key, bucket)``, where ``bucket`` is monotone in ``order`` (for example the day of the
+    log time), so a hot key is split across many tasks. The last row of each group then takes
+    the first row of the key's next non-empty bucket, found by a second window over the groups
+    table - one row per (key, bucket), far smaller than the rows. The rows are shuffled once;
+    only the groups table is shuffled again. ``backwards`` gives ``lag`` instead.
+    """
+    sort = [F.col(c).desc() for c in order] if backwards else [F.col(c) for c in order]
+    group_sort = F.col("_bucket").desc() if backwards else F.col("_bucket")
+    w = Window.partitionBy(key, "_bucket").orderBy(*sort)
+    rows = (df.withColumn("_bucket", bucket)
+            .withColumns({f"_lead_{c}": F.lead(c).over(w) for c in cols})
+            .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    pick = F.max_by if backwards else F.min_by
+    firsts = rows.groupBy(key, "_bucket").agg(
+        pick(F.struct(*cols), F.struct(*order)).alias("_first"))
+    following = firsts.select(
+        key, "_bucket",
+        F.lead("_first").over(Window.partitionBy(key).orderBy(group_sort)).alias("_following"))
+    joined = rows.join(following, [key, "_bucket"], "left")
+    return (joined.withColumns({
+        f"{prefix}{c}": F.when(F.col("_last"), F.col("_following")[c])
+                         .otherwise(F.col(f"_lead_{c}"))
+        for c in cols})
+        .drop("_bucket", "_last", "_following", *[f"_lead_{c}" for c in cols]))
+
+
+def running_count_before(df: DataFrame, key: str, order: list[str], bucket: Column,
+                         flag: Column, out: str) -> DataFrame:
+    """Per row, the number of earlier rows of its key (in ``order``) where ``flag`` holds.
+
+    Same splitting as ``lead_within_key``: running sums inside (key, bucket) groups plus, per
+    group, the total of the key's earlier groups from a window over the groups table.
+    """
+    w = (Window.partitionBy(key, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    rows = (df.withColumn("_bucket", bucket).withColumn("_flag", flag.cast("long"))
+            .withColumn("_local", F.coalesce(F.sum("_flag").over(w), F.lit(0))))
+    totals = rows.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket",
+                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return (rows.join(offsets, [key, "_bucket"], "left")
+            .withColumn(out, F.col("_local") + F.col("_offset"))
+            .drop("_bucket", "_flag", "_local", "_offset"))
+
+
 def with_next_event(events: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
-    """Attach the time and operation of the same key's next event (NULL on the last)."""
-    w = spec.key_window()
-    return events.withColumns({
-        f"next_{spec.time}": F.lead(spec.time).over(w),
-        f"next_{spec.op}": F.lead(spec.op).over(w),
-    })
+    """Attach the time and operation of the same key's next event (NULL on the last).
+
+    Computed per (key, log day) with a bridge between days, so a key with a very long history
+    does not serialise into one task (see ``lead_within_key``).
+    """
+    return lead_within_key(events, spec.key, spec.order, F.to_date(spec.time),
+                           [spec.time, spec.op])
 
 
 def after_mark(events: DataFrame, mark: dt.datetime | None, spec: EventSpec = EMPLOYEE) -> DataFrame:

@@ -14,6 +14,17 @@ from chronodim.operators import events as E
 TRACKED_ATTRIBUTES = ("name", "branch", "department", "job_title")
 
 
+def previous_version(dim: DataFrame, cols: list[str], key: str = "employee_id",
+                     sk: str = "employee_sk") -> DataFrame:
+    """Add ``_prev_<col>`` from the key's previous version (by surrogate key).
+
+    Surrogate keys follow log time, so the log day is a monotone bucket and the lag is computed
+    per (key, day) with a bridge between days, keeping a long history off a single task.
+    """
+    return E.lead_within_key(dim, key, [sk], F.to_date("logged_at"), cols, prefix="_prev_",
+                             backwards=True)
+
+
 def attribute_changes(dim: DataFrame, attributes=TRACKED_ATTRIBUTES,
                       key: str = "employee_id", sk: str = "employee_sk") -> DataFrame:
     """One row per (version, attribute) whose value differs from the predecessor's.
@@ -21,16 +32,14 @@ def attribute_changes(dim: DataFrame, attributes=TRACKED_ATTRIBUTES,
     Comparison is exact text with NULL equal only to NULL; a version's change date is its
     ``valid_from``. A key's first version has no predecessor and adds no row.
     """
-    w = Window.partitionBy(key).orderBy(sk)
-    prev = dim.select(key, sk, "valid_from", *attributes,
-                      *[F.lag(a).over(w).alias(f"_prev_{a}") for a in attributes],
-                      F.lag(sk).over(w).alias("_prev_sk"))
+    prev = previous_version(dim.select(key, sk, "logged_at", "valid_from", *attributes),
+                            [*attributes, sk], key, sk)
     changes = F.array(*[
         F.when(~F.col(a).eqNullSafe(F.col(f"_prev_{a}")),
                F.struct(F.lit(a).alias("attribute"), F.col(f"_prev_{a}").alias("old_value"),
                         F.col(a).alias("new_value")))
         for a in attributes])
-    return (prev.where(F.col("_prev_sk").isNotNull())
+    return (prev.where(F.col(f"_prev_{sk}").isNotNull())
             .select(sk, key, F.col("valid_from").alias("change_date"),
                     F.explode(changes).alias("c"))
             .where(F.col("c").isNotNull())
@@ -40,10 +49,11 @@ def attribute_changes(dim: DataFrame, attributes=TRACKED_ATTRIBUTES,
 def branch_transfers(dim: DataFrame, key: str = "employee_id", sk: str = "employee_sk",
                      column: str = "branch") -> DataFrame:
     """Moves between consecutive versions whose ``column`` differs, counted per year and pair."""
-    w = Window.partitionBy(key).orderBy(sk)
-    moves = (dim.select(sk, "valid_from", F.col(column).alias("to_branch"),
-                        F.lag(column).over(w).alias("from_branch"),
-                        F.lag(sk).over(w).alias("_prev_sk"))
+    prev = previous_version(dim.select(key, sk, "logged_at", "valid_from", column),
+                            [column, sk], key, sk)
+    moves = (prev.select(sk, "valid_from", F.col(column).alias("to_branch"),
+                         F.col(f"_prev_{column}").alias("from_branch"),
+                         F.col(f"_prev_{sk}").alias("_prev_sk"))
              .where(F.col("_prev_sk").isNotNull()
                     & ~F.col("to_branch").eqNullSafe(F.col("from_branch"))))
     return (moves.groupBy(F.year("valid_from").cast("int").alias("year"),
@@ -57,9 +67,8 @@ def employment_spells(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> Data
     A termination closes the spell it belongs to; the next event opens a new one. Spells with
     no version event (a termination right after a termination) are dropped before numbering.
     """
-    w_before = spec.key_window().rowsBetween(Window.unboundedPreceding, -1)
-    term = E.is_termination(spec).cast("int")
-    tagged = events.withColumn("_spell", F.coalesce(F.sum(term).over(w_before), F.lit(0)))
+    tagged = E.running_count_before(events, spec.key, spec.order, F.to_date(spec.time),
+                                    E.is_termination(spec), "_spell")
     spells = tagged.groupBy(spec.key, "_spell").agg(
         F.min_by(F.to_date(spec.time), F.struct(*spec.order)).alias("start_date"),
         F.max(F.when(E.is_termination(spec), F.date_sub(F.to_date(spec.time), 1)))

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from chronodim.functions.dates import OPEN_END
 from chronodim.operators import events as E
@@ -70,8 +69,9 @@ def scd2_full(log: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
 def validity_intervals(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
     """Intervals among a key's versions only, before terminations are applied."""
     versions = events.where(~E.is_termination(spec))
-    nxt = F.lead(spec.time).over(spec.key_window())
-    return (versions.withColumn("_next", nxt)
+    nxt = E.lead_within_key(versions, spec.key, spec.order, F.to_date(spec.time), [spec.time],
+                            prefix="_next_")
+    return (nxt.withColumnRenamed(f"_next_{spec.time}", "_next")
             .withColumns({
                 "valid_from": F.to_date(spec.time),
                 "valid_to": F.coalesce(F.date_sub(F.to_date("_next"), 1), _open_end()),
@@ -199,11 +199,11 @@ def integrity_report(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFram
     proper = dim.where(F.col("valid_to") >= F.col("valid_from"))
     points = proper.select(k, F.col("valid_from").alias("d"), F.lit(0).alias("kind"), SK).unionByName(
         proper.select(k, F.col("valid_to").alias("d"), F.lit(1).alias("kind"), SK))
-    w = Window.partitionBy(k).orderBy("d", "kind", SK).rowsBetween(Window.unboundedPreceding, -1)
-    swept = points.withColumns({
-        "_starts_before": F.coalesce(F.sum(1 - F.col("kind")).over(w), F.lit(0)),
-        "_ends_before": F.coalesce(F.sum("kind").over(w), F.lit(0)),
-    }).where(F.col("kind") == 0)
+    order = ["d", "kind", SK]
+    swept = E.running_count_before(points, k, order, F.col("d"), F.col("kind") == 0,
+                                   "_starts_before")
+    swept = E.running_count_before(swept, k, order, F.col("d"), F.col("kind") == 1,
+                                   "_ends_before").where(F.col("kind") == 0)
     pairs = swept.groupBy(k).agg(
         F.sum(F.col("_starts_before") - F.col("_ends_before")).cast("bigint").alias("overlapping_pairs"))
     return (base.join(pairs, k, "left")

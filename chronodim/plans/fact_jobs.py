@@ -12,7 +12,6 @@ from chronodim.plans.dimension_jobs import (
     K, K2, dimension_ctes, incremental_ctes, stored_full_dimension,
 )
 from chronodim.sources import timesheets as T
-from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
     DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, WORK_HOURS_SCHEMA, append_by_name,
     overwrite_table, read_table, shared_work_dir,

@@ -28,12 +28,29 @@ from chronodim.plans.fact_jobs import fact_ctes
 
 
 class _Model:
-    """The star schema of one report: dimension, calendar and its spec (built lazily)."""
+    """The star schema of one report: dimension, calendar and its spec, each built on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
-        self.dim = common.full_dimension(spark, data_dir)
-        self.calendar, self.spec = common.calendar(spark, data_dir)
+        self._dim = None
+        self._calendar = None
+
+    @property
+    def dim(self) -> DataFrame:
+        if self._dim is None:
+            self._dim = common.full_dimension(self.spark, self.data_dir)
+        return self._dim
+
+    @property
+    def calendar(self) -> DataFrame:
+        if self._calendar is None:
+            self._calendar, self._spec = common.calendar(self.spark, self.data_dir)
+        return self._calendar
+
+    @property
+    def spec(self):
+        _ = self.calendar
+        return self._spec
 
     def keyed_hours(self, carry: list[str] = ()) -> DataFrame:
         return H.key_hours(common.work_hours(self.spark, self.data_dir), self.dim, carry=carry)

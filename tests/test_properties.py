@@ -95,3 +95,28 @@ def test_calendar_dates_unique_and_complete(spark, start, span, legacy):
     stats = cal.agg(F.count("*"), F.count_distinct("date"), F.min("date"), F.max("date")).first()
     assert stats[0] == stats[1] == spec.days
     assert (stats[2], stats[3]) == (spec.start, spec.end)
+
+
+@SETTINGS
+@given(offsets=st.lists(st.integers(0, 60 * 24 * 30), min_size=1, max_size=60),
+       flags=st.lists(st.booleans(), min_size=60, max_size=60))
+def test_bucketed_lead_lag_and_counts_match_plain_windows(spark, offsets, flags):
+    """One hot key spread over many days, with same-day ties, against per-key windows."""
+    from pyspark.sql.window import Window
+
+    from chronodim.operators import events as E
+    base = dt.datetime(2024, 1, 1)
+    rows = [(7 if i % 3 else 8, base + dt.timedelta(minutes=m), i, flags[i % 60])
+            for i, m in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, s long, f boolean")
+    w = Window.partitionBy("k").orderBy("t", "s")
+    plain = df.select("s", F.lead("t").over(w).alias("nt"), F.lag("s").over(w).alias("ps"),
+                      F.coalesce(F.sum(F.col("f").cast("long")).over(
+                          w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("c"))
+    nxt = E.lead_within_key(df, "k", ["t", "s"], F.to_date("t"), ["t"])
+    prv = E.lead_within_key(df, "k", ["t", "s"], F.to_date("t"), ["s"], prefix="p_",
+                            backwards=True)
+    cnt = E.running_count_before(df, "k", ["t", "s"], F.to_date("t"), F.col("f"), "c")
+    got = (nxt.select("s", "next_t").join(prv.select("s", "p_s"), "s")
+           .join(cnt.select("s", "c"), "s"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
