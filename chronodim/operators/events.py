@@ -136,6 +136,24 @@ def running_count_before(df: DataFrame, key: str, order: list[str], bucket: Colu
             .drop("_bucket", "_flag", "_local", "_offset"))
 
 
+def running_max_before(df: DataFrame, key: str, order: list[str], bucket: Column,
+                       value: Column, out: str) -> DataFrame:
+    """Per row, the largest ``value`` among earlier rows of its key (NULL for the first row).
+
+    Split by ``(key, bucket)`` like ``running_count_before``.
+    """
+    w = (Window.partitionBy(key, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    rows = (df.withColumn("_bucket", bucket).withColumn("_value", value)
+            .withColumn("_local", F.max("_value").over(w)))
+    totals = rows.groupBy(key, "_bucket").agg(F.max("_value").alias("_group_max"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", F.max("_group_max").over(earlier).alias("_before"))
+    return (rows.join(offsets, [key, "_bucket"], "left")
+            .withColumn(out, F.greatest("_local", "_before"))
+            .drop("_bucket", "_value", "_local", "_before"))
+
+
 def with_next_event(events: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
     """Attach the time and operation of the same key's next event (NULL on the last).
 

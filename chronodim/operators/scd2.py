@@ -217,10 +217,25 @@ class DimensionIntegrityError(RuntimeError):
     """Raised when a built dimension has several current rows or overlapping versions."""
 
 
+def broken_keys(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
+    """Keys with several current rows or with a proper interval overlapping an earlier one.
+
+    A cheaper test than ``integrity_report`` for failing a load: a version overlaps an earlier
+    one exactly when it starts on or before the latest end among the key's earlier versions
+    (in start order), so one running maximum per key suffices.
+    """
+    k = spec.key
+    several = (dim.groupBy(k).agg(F.count(F.when(F.col("is_current") == 1, 1)).alias("_cur"))
+               .where(F.col("_cur") > 1).select(k))
+    proper = dim.where(F.col("valid_to") >= F.col("valid_from"))
+    ends = E.running_max_before(proper, k, ["valid_from", SK], F.col("valid_from"),
+                                F.col("valid_to"), "_prev_end")
+    overlapping = ends.where(F.col("_prev_end") >= F.col("valid_from")).select(k)
+    return several.unionByName(overlapping).distinct()
+
+
 def assert_integrity(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> None:
     """Fail a load whose dimension has a key with several current rows or overlaps."""
-    bad = (integrity_report(dim, spec)
-           .where((F.col("current") > 1) | (F.col("overlapping_pairs") > 0))
-           .limit(5).collect())
+    bad = broken_keys(dim, spec).limit(5).collect()
     if bad:
-        raise DimensionIntegrityError(f"dimension invariants broken, e.g. {bad}")
+        raise DimensionIntegrityError(f"dimension invariants broken for keys {bad}")

@@ -15,6 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronodim.functions.dates import as_date
 from chronodim.operators import calendar as C
@@ -23,10 +24,18 @@ from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, hours_after, key_hours, rekey_missing
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, FACT_SCHEMA, conform, overwrite_table, read_table,
+    DIMENSION_SCHEMA, FACT_SCHEMA, overwrite_table, read_table,
 )
 
 
+FACT_MONTH = "work_month"
+
+
+def fact_partitions() -> dict:
+    """The stored fact is partitioned by work month (``yyyymm``; NULL dates in their own folder)."""
+    return {FACT_MONTH: (F.year("work_date") * 100 + F.month("work_date")).cast("int")}
+
+
 @dataclass(frozen=True)
 class Locations:
     """Where the warehouse tables live: versioned roots for dimension and fact, a calendar path."""
@@ -51,6 +60,19 @@ def _commit_dimension(spark: SparkSession, dim: DataFrame, root: str, check: boo
     return stored
 
 
+def stored_fact_mark(spark: SparkSession, fact_root: str) -> dt.date | None:
+    """Latest work date of the stored fact, read from its newest month partition only."""
+    path = V.current_path(spark, fact_root)
+    if path is None:
+        return None
+    months = V.partition_values(spark, path, FACT_MONTH)
+    if not months:
+        return fact_mark(read_table(spark, path, FACT_SCHEMA))
+    latest = max(int(m) for m in months)
+    newest = spark.read.parquet(path).where(F.col(FACT_MONTH) == latest)
+    return fact_mark(newest.select("work_date"))
+
+
 def full_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame, as_of: str | dt.date,
                  locations: Locations, future_years: int = 0, fiscal_start_month: int = 4,
                  check_integrity: bool = True) -> DataFrame:
@@ -59,7 +81,7 @@ def full_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame, as_of: s
     dim = _commit_dimension(spark, scd2.to_dimension(scd2.scd2_full(log)), locations.dimension,
                             check_integrity)
     fact = key_hours(hours, dim)
-    V.commit(fact, locations.fact, FACT_SCHEMA)
+    V.commit(fact, locations.fact, FACT_SCHEMA, fact_partitions())
     _write_calendar(spark, log, as_of, locations.calendar, future_years, fiscal_start_month)
     return V.read_current(spark, locations.fact, FACT_SCHEMA)
 
@@ -77,10 +99,7 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
     as_of = as_date(as_of)
     existing = V.read_current(spark, locations.dimension, DIMENSION_SCHEMA)
     mark, _ = scd2.marks(existing)
-    fact_path = V.current_path(spark, locations.fact)
-    fact_before = (read_table(spark, fact_path, FACT_SCHEMA) if fact_path
-                   else spark.createDataFrame([], FACT_SCHEMA))
-    hours_mark = fact_mark(fact_before)
+    hours_mark = stored_fact_mark(spark, locations.fact)
 
     if E.after_mark(log.where(log["op"].isNotNull()), mark).isEmpty():
         dim = existing
@@ -88,10 +107,7 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
         dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log),
                                 locations.dimension, check_integrity)
     new_rows = key_hours(hours_after(hours, hours_mark), dim)
-    if fact_path is None:
-        V.commit(new_rows, locations.fact, FACT_SCHEMA)
-    else:
-        conform(new_rows, FACT_SCHEMA).write.mode("append").parquet(fact_path)
+    V.append(new_rows, locations.fact, FACT_SCHEMA, fact_partitions())
     _write_calendar(spark, log, as_of, locations.calendar, future_years, fiscal_start_month)
     return V.read_current(spark, locations.fact, FACT_SCHEMA)
 
@@ -103,6 +119,6 @@ def rekey_fact(spark: SparkSession, fact_root: str, dim: DataFrame) -> DataFrame
     unkeyed rows unmatched and commits the same content.
     """
     current = V.read_current(spark, fact_root, FACT_SCHEMA)
-    V.commit(rekey_missing(current, dim), fact_root, FACT_SCHEMA)
+    V.commit(rekey_missing(current, dim), fact_root, FACT_SCHEMA, fact_partitions())
     return V.read_current(spark, fact_root, FACT_SCHEMA)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -145,4 +146,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         if not base:
             raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
         spark.sparkContext.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint re-runs the plan after the counting job; caching it for the duration
+    # of the checkpoint avoids computing it twice. The cache is dropped once the files exist.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

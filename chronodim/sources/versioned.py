@@ -51,10 +51,57 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return read_table(spark, path, schema)
 
 
-def commit(df: DataFrame, root: str, schema: StructType) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns the new version path."""
+def _layout(df: DataFrame, schema: StructType, partition_by: dict | None) -> DataFrame:
+    out = conform(df, schema)
+    for name, expr in (partition_by or {}).items():
+        out = out.withColumn(name, expr)
+    return out
+
+
+def commit(df: DataFrame, root: str, schema: StructType,
+           partition_by: dict | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``root``; returns the new version path.
+
+    ``partition_by`` maps partition column names to expressions (for example the work month of
+    a fact), so readers filtering on them skip whole folders.
+    """
     spark = df.sparkSession
     versions = committed_versions(spark, root)
     path = version_path(root, (versions[-1] if versions else 0) + 1)
-    conform(df, schema).write.mode("overwrite").parquet(path)
+    writer = _layout(df, schema, partition_by).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
+
+
+def append(df: DataFrame, root: str, schema: StructType, partition_by: dict | None = None) -> str:
+    """Append ``df`` to the current version (a new first version when there is none)."""
+    spark = df.sparkSession
+    path = current_path(spark, root)
+    if path is None:
+        return commit(df, root, schema, partition_by)
+    writer = _layout(df, schema, partition_by).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` present as ``column=value`` folders under ``path`` (NULL excluded).
+
+    A folder listing on the driver: one entry per partition, not per row or file.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            value = name[len(prefix):]
+            if value != "__HIVE_DEFAULT_PARTITION__":
+                out.append(value)
+    return out

@@ -219,3 +219,16 @@ def test_validation_flags_each_rule(spark):
     assert {(1, "before_hire"), (2, "repeat"), (2, "redelivered"), (3, "op_unknown"),
             (4, "op_null"), (99, "late")} <= got
     assert (4, "op_unknown") not in got
+
+
+def test_integrity_check_finds_overlaps_and_double_current(spark):
+    dim = _dim(spark, [(1, "HIRE", "2024-01-01 08:00:00", "A"),
+                       (2, "HIRE", "2024-01-01 08:00:00", "A")])
+    scd2.assert_integrity(dim)
+    # An invented corrupted dimension: key 1 gets a second, overlapping current row.
+    bad = dim.unionByName(dim.where("employee_id = 1").withColumn("employee_sk", F.lit(99).cast("bigint")))
+    assert [r[0] for r in scd2.broken_keys(bad).collect()] == [1]
+    with pytest.raises(scd2.DimensionIntegrityError):
+        scd2.assert_integrity(bad)
+    report = {r["employee_id"]: r for r in scd2.integrity_report(bad).collect()}
+    assert (report[1]["current"], report[1]["overlapping_pairs"]) == (2, 1)
