@@ -230,6 +230,18 @@ def validate_log(log: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
             .dropDuplicates([spec.seq, spec.ingested, "rule", spec.key]))
 
 
+def quarantine(log: DataFrame, rules: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
+    """The log rows that break a rule, each with the sorted list of rules it breaks."""
+    per_row = (rules.groupBy(spec.seq, spec.ingested)
+               .agg(F.array_sort(F.collect_set("rule")).alias("rules")))
+    return log.join(per_row, [spec.seq, spec.ingested])
+
+
+def rule_counts(rules: DataFrame) -> DataFrame:
+    """Number of flagged (event_seq, ingested_at) rows per rule."""
+    return rules.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def late_arrivals(df: DataFrame, value_col: str, batch_col: str = "batch_no",
                   source: str | None = None) -> DataFrame:
     """Per batch ``k >= 2``: rows at or before the newest value of earlier batches, and all rows.

@@ -258,9 +258,21 @@ def event_log_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, target)
 
 
+def validate_and_quarantine(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
+    """Write rejected rows to ``<target>/quarantine`` and counts per rule to
+    ``<target>/rule_counts``; return the (event_seq, ingested_at, employee_id, rule) report."""
+    report = f"{target}/report"
+    overwrite_table(E.validate_log(log).select("event_seq", "ingested_at", "employee_id", "rule"),
+                    report)
+    rules = read_table(spark, report)
+    overwrite_table(E.quarantine(log, rules), f"{target}/quarantine")
+    overwrite_table(E.rule_counts(rules), f"{target}/rule_counts")
+    return rules
+
+
 def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.validate_log(common.event_log(spark, data_dir)).select(
-        "event_seq", "ingested_at", "employee_id", "rule")
+    return validate_and_quarantine(spark, common.event_log(spark, data_dir),
+                                   shared_work_dir(spark, "validation"))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,16 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 
 def _layout(df: DataFrame, schema: StructType, partition_by: dict | None) -> DataFrame:
+    """Conform to the schema and add partition columns.
+
+    Partitioned writes are rebalanced on the partition columns: adaptive execution then splits
+    large partitions and merges small ones, so each folder gets a few well-sized files instead of
+    one file per task per folder, and no single task writes a whole month.
+    """
     out = conform(df, schema)
     for name, expr in (partition_by or {}).items():
         out = out.withColumn(name, expr)
-    return out
+    return out.hint("rebalance", *partition_by) if partition_by else out
 
 
 def commit(df: DataFrame, root: str, schema: StructType,
