@@ -239,10 +239,15 @@ def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five measures per (year, branch), plus yearly totals recomputed over all branches."""
     m = _Model(spark, data_dir)
     grain, by = ["year"], ["branch"]
-    facts = m.keyed_hours(by)
+    # Hour sums are additive, so yearly totals re-aggregate the per-branch sums (the ratio is
+    # recomputed from them); distinct counts are recomputed from the dimension.
+    sums = M.hours_sums(M.with_calendar(m.keyed_hours(by), m.calendar, grain), grain + by)
 
     def measures(group_by: list[str]) -> DataFrame:
-        a = M.absenteeism(facts, m.calendar, grain, group_by).select(*grain, *group_by, "absenteeism")
+        g = sums.groupBy(*grain, *group_by).agg(F.sum("available").alias("available"),
+                                                F.sum("worked").alias("worked"))
+        a = g.select(*grain, *group_by,
+                     D.absence_rate(F.col("available"), F.col("worked")).alias("absenteeism"))
         h = M.hires(m.dim, m.calendar, grain, group_by)
         t = M.terminations(m.dim, m.calendar, grain, group_by)
         act = M.active_headcount(m.dim, m.calendar, grain, group_by, m.spec.start, m.spec.end,

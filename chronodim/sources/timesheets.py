@@ -89,7 +89,7 @@ def read_timesheet_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole (``wholetext``) so line numbers are exact; delivery files are small.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

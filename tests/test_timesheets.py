@@ -85,3 +85,19 @@ def test_delivered_files(spark):
     lines = spark.read.parquet(path)
     got = sorted(map(tuple, T.valid_rows(T.parse_timesheet_lines(lines)).collect()))
     assert got == want
+
+
+def test_reading_delivered_files_from_disk(spark, tmp_path):
+    # Invented delivery files: a clean one and one with Windows line ends and a bad line.
+    (tmp_path / "a.csv").write_text("employee_id;work_date;hours_available;hours_worked\n"
+                                    "1;02/01/2024;8;7,5\n2;3/1/2024;8;8\n")
+    (tmp_path / "b.csv").write_text("id;data;disp;trab\r\n3;04/01/2024;8;8\r\nx;04/01/2024;8;8\r\n")
+    lines = T.read_timesheet_lines(spark, str(tmp_path))
+    parsed = T.parse_timesheet_lines(lines)
+    good = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["employee_id"], r["hours_worked"])
+                  for r in T.valid_rows(parsed).collect())
+    assert good == [("a.csv", 2, 1, 7.5), ("a.csv", 3, 2, 8.0), ("b.csv", 2, 3, 8.0)]
+    bad = [(r["file_name"].rsplit("/", 1)[-1], r["line_no"]) for r in T.rejected_rows(parsed).collect()]
+    assert bad == [("b.csv", 3)]
+    clean = T.read_timesheet_csv(spark, str(tmp_path / "a.csv"))
+    assert clean.count() == 2 and clean.schema == T.HOURS_CSV_SCHEMA
