@@ -15,12 +15,12 @@ STAGED_COLUMNS = ["employee_id", "work_date", "hours_available", "hours_worked"]
 
 
 def key_hours(hours: DataFrame, dim: DataFrame, carry: list[str] | tuple[str, ...] = (),
-              hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Every staged row with the key of the version valid on its date (NULL when none).
+              hot_key_rows: int | None = HOT_KEY_ROWS, sk: str = "employee_sk") -> DataFrame:
+    """Every staged row with the key (``sk``) of the version valid on its date, NULL when none.
 
     Repeated rows are kept; the row count never changes.
     """
-    return point_in_time_join(hours.select(*STAGED_COLUMNS), dim, carry=carry,
+    return point_in_time_join(hours.select(*STAGED_COLUMNS), dim, sk=sk, carry=carry,
                               hot_key_rows=hot_key_rows)
 
 

@@ -80,16 +80,19 @@ def terminations(dim: DataFrame, calendar: DataFrame, grain: list[str], by: list
 
 
 def active_headcount(dim: DataFrame, calendar: DataFrame, grain: list[str], by: list[str],
-                     cal_start: dt.date, cal_end: dt.date, bucket: str = "month") -> DataFrame:
+                     cal_start: dt.date, cal_end: dt.date, bucket: str = "month",
+                     version_key: str = "employee_sk") -> DataFrame:
     """Distinct employees with a version valid at any time in each period (its date envelope).
 
     Ignores ``is_current``; a period spans its first to its last selected calendar date.
+    ``version_key`` is any column unique per version.
     """
     periods = calendar.groupBy(*grain).agg(F.min("date").alias("first_date"),
                                            F.max("date").alias("last_date"))
-    pairs = period_overlap_join(dim.select("employee_sk", "employee_id", "valid_from", "valid_to",
+    pairs = period_overlap_join(dim.select(version_key, "employee_id", "valid_from", "valid_to",
                                            *by),
-                                periods, grain, cal_start, cal_end, grain=bucket)
+                                periods, grain, cal_start, cal_end, grain=bucket,
+                                version_key=version_key)
     return pairs.groupBy(*grain, *by).agg(F.count_distinct("employee_id").alias("active"))
 
 
@@ -121,11 +124,11 @@ def combine(frames: list[DataFrame], keys: list[str], values: list[str]) -> Data
 
 def turnover_table(dim: DataFrame, calendar: DataFrame, grain: list[str], by: list[str],
                    cal_start: dt.date, cal_end: dt.date, blank_as_zero: bool = False,
-                   bucket: str = "month") -> DataFrame:
+                   bucket: str = "month", version_key: str = "employee_sk") -> DataFrame:
     """Hires, terminations, active headcount and turnover per grain and attributes."""
     h = hires(dim, calendar, grain, by)
     t = terminations(dim, calendar, grain, by)
-    a = active_headcount(dim, calendar, grain, by, cal_start, cal_end, bucket)
+    a = active_headcount(dim, calendar, grain, by, cal_start, cal_end, bucket, version_key)
     out = combine([h, t, a], grain + by, ["hires", "terminations", "active"])
     return out.withColumn("turnover", turnover_expr(blank_as_zero=blank_as_zero))
 

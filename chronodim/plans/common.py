@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.operators import calendar as C
+from chronodim.operators import events as E
 from chronodim.operators import scd2
-from chronodim.sources.tables import read_source
+from chronodim.sources.tables import DIMENSION_COLUMNS, read_source
 
 # Run date of the reports: "today" for relative calendar labels and the as-of month.
 AS_OF = dt.date(2026, 6, 30)
@@ -59,6 +60,17 @@ def full_dimension(spark: SparkSession, data_dir: str, max_batch: int | None = N
     return scd2.to_dimension(scd2.scd2_full(event_log(spark, data_dir, max_batch)))
 
 
+def versions(spark: SparkSession, data_dir: str, max_batch: int | None = None) -> DataFrame:
+    """The dimension's versions without surrogate keys, each identified by its ``event_seq``.
+
+    Same rows, intervals and attributes as ``full_dimension``; reports that never show a
+    surrogate key use this and skip the global numbering (a range shuffle and a checkpoint).
+    """
+    events = E.distinct_events(event_log(spark, data_dir, max_batch))
+    cols = [c for c in DIMENSION_COLUMNS if c != "employee_sk"]
+    return scd2.version_rows(events).select("event_seq", *cols)
+
+
 def calendar_spec(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                   legacy: bool = False) -> C.CalendarSpec:
     """Calendar from 1 January of the first hire year to the end of the as-of year."""

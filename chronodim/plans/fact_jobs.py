@@ -85,9 +85,11 @@ def duplicate_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unkeyed_facts_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = common.full_dimension(spark, data_dir)
-    fact = H.key_hours(common.work_hours(spark, data_dir), dim)
-    return H.unkeyed_reasons(fact, dim)
+    """Only whether a fact found a version matters here, so versions keyed by event suffice."""
+    versions = common.versions(spark, data_dir)
+    fact = (H.key_hours(common.work_hours(spark, data_dir), versions, sk="event_seq")
+            .withColumnRenamed("event_seq", "employee_sk"))
+    return H.unkeyed_reasons(fact, versions)
 
 
 # --- reference SQL ------------------------------------------------------------------------------

@@ -33,14 +33,23 @@ class _Model:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self._dim = None
+        self._versions = None
         self._calendar = None
 
     @property
     def dim(self) -> DataFrame:
+        """The dimension with its dense surrogate keys (for reports that show them)."""
         if self._dim is None:
             self._dim = common.full_dimension(self.spark, self.data_dir)
         return self._dim
 
+    @property
+    def versions(self) -> DataFrame:
+        """The same versions keyed by ``event_seq`` (for reports that never show a key)."""
+        if self._versions is None:
+            self._versions = common.versions(self.spark, self.data_dir)
+        return self._versions
+
     @property
     def calendar(self) -> DataFrame:
         if self._calendar is None:
@@ -53,15 +62,21 @@ class _Model:
         return self._spec
 
     def keyed_hours(self, carry: list[str] = ()) -> DataFrame:
+        """Staged hours with the surrogate key and ``carry`` attributes of their version."""
         return H.key_hours(common.work_hours(self.spark, self.data_dir), self.dim, carry=carry)
 
+    def hours_with(self, carry: list[str]) -> DataFrame:
+        """Staged hours with only the ``carry`` attributes of their version (no key shown)."""
+        hours = common.work_hours(self.spark, self.data_dir)
+        return H.key_hours(hours, self.versions, carry=carry, sk="event_seq").drop("event_seq")
+
     def cal(self, cols: list[str]) -> DataFrame:
         return self.calendar.select("date", *cols)
 
 
 def _absence(spark, data_dir, grain: list[str], by: list[str]) -> DataFrame:
     m = _Model(spark, data_dir)
-    out = M.absenteeism(m.keyed_hours(by), m.calendar, grain, by)
+    out = M.absenteeism(m.hours_with(by), m.calendar, grain, by)
     return out.select(*grain, *by, "available", "worked", "absenteeism")
 
 
@@ -97,7 +112,7 @@ def absenteeism_by_region_quarter(spark: SparkSession, data_dir: str) -> DataFra
     directory = (common.branch_directory(spark, data_dir)
                  .select(normalized_branch(F.col("branch_name")).alias("_bn"), "region")
                  .dropDuplicates(["_bn"]))
-    facts = (m.keyed_hours(["branch"])
+    facts = (m.hours_with(["branch"])
              .join(F.broadcast(directory), normalized_branch(F.col("branch")) == F.col("_bn"), "left"))
     return M.absenteeism(facts, m.calendar, ["quarter_key"], ["region"]).select(
         "region", "quarter_key", "available", "worked", "absenteeism")
@@ -184,30 +199,30 @@ def period_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- headcount measures --------------------------------------------------------------------------
 
 def distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = common.full_dimension(spark, data_dir)
+    dim = common.versions(spark, data_dir)
     return dim.groupBy("branch").agg(F.count_distinct("employee_id").alias("employees"))
 
 
 def hires(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.hires(m.dim, m.calendar, ["year"], ["branch"])
+    return M.hires(m.versions, m.calendar, ["year"], ["branch"])
 
 
 def terminations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.terminations(m.dim, m.calendar, ["year"], ["branch"])
+    return M.terminations(m.versions, m.calendar, ["year"], ["branch"])
 
 
 def active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.active_headcount(m.dim, m.calendar, ["year"], ["branch"], m.spec.start, m.spec.end,
-                              bucket="year")
+    return M.active_headcount(m.versions, m.calendar, ["year"], ["branch"], m.spec.start,
+                              m.spec.end, bucket="year", version_key="event_seq")
 
 
 def _yearly_turnover(spark: SparkSession, data_dir: str, blank_as_zero: bool) -> DataFrame:
     m = _Model(spark, data_dir)
-    t = M.turnover_table(m.dim, m.calendar, ["year"], [], m.spec.start, m.spec.end,
-                         blank_as_zero=blank_as_zero, bucket="year")
+    t = M.turnover_table(m.versions, m.calendar, ["year"], [], m.spec.start, m.spec.end,
+                         blank_as_zero=blank_as_zero, bucket="year", version_key="event_seq")
     years = m.calendar.select("year").distinct()
     out = years.join(t, "year", "left")
     if blank_as_zero:
@@ -228,8 +243,8 @@ def turnover_blank_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_turnover_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    t = M.turnover_table(m.dim, m.calendar, ["year"], ["department"], m.spec.start, m.spec.end,
-                         bucket="year")
+    t = M.turnover_table(m.versions, m.calendar, ["year"], ["department"], m.spec.start,
+                         m.spec.end, bucket="year", version_key="event_seq")
     return t.select("year", "department", F.col("hires").cast("bigint"),
                     F.col("terminations").cast("bigint"), F.col("active").cast("bigint"),
                     "turnover")
@@ -241,17 +256,17 @@ def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
     grain, by = ["year"], ["branch"]
     # Hour sums are additive, so yearly totals re-aggregate the per-branch sums (the ratio is
     # recomputed from them); distinct counts are recomputed from the dimension.
-    sums = M.hours_sums(M.with_calendar(m.keyed_hours(by), m.calendar, grain), grain + by)
+    sums = M.hours_sums(M.with_calendar(m.hours_with(by), m.calendar, grain), grain + by)
 
     def measures(group_by: list[str]) -> DataFrame:
         g = sums.groupBy(*grain, *group_by).agg(F.sum("available").alias("available"),
                                                 F.sum("worked").alias("worked"))
         a = g.select(*grain, *group_by,
                      D.absence_rate(F.col("available"), F.col("worked")).alias("absenteeism"))
-        h = M.hires(m.dim, m.calendar, grain, group_by)
-        t = M.terminations(m.dim, m.calendar, grain, group_by)
-        act = M.active_headcount(m.dim, m.calendar, grain, group_by, m.spec.start, m.spec.end,
-                                 bucket="year")
+        h = M.hires(m.versions, m.calendar, grain, group_by)
+        t = M.terminations(m.versions, m.calendar, grain, group_by)
+        act = M.active_headcount(m.versions, m.calendar, grain, group_by, m.spec.start,
+                                 m.spec.end, bucket="year", version_key="event_seq")
         return M.combine([a, h, t, act], grain + group_by,
                          ["absenteeism", "hires", "terminations", "active"])
 
@@ -266,22 +281,22 @@ def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = common.full_dimension(spark, data_dir)
+    dim = common.versions(spark, data_dir)
     return T.headcount_on_days(dim, ["department"], common.HOURS_START, common.AS_OF)
 
 
 def headcount_end_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
     months = m.calendar.groupBy("month_key").agg(F.max("date").alias("last_date"))
-    return T.headcount_on_month_ends(m.dim, ["branch"], months, m.spec.start, m.spec.end)
+    return T.headcount_on_month_ends(m.versions, ["branch"], months, m.spec.start, m.spec.end)
 
 
 def net_workforce_change(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
     as_of_month = common.AS_OF.year * 100 + common.AS_OF.month
     months = m.calendar.where(F.col("month_key") <= as_of_month).select("month_key").distinct()
-    h = M.hires(m.dim, m.calendar, ["month_key"], [])
-    t = M.terminations(m.dim, m.calendar, ["month_key"], [])
+    h = M.hires(m.versions, m.calendar, ["month_key"], [])
+    t = M.terminations(m.versions, m.calendar, ["month_key"], [])
     out = months.join(h, "month_key", "left").join(t, "month_key", "left")
     hc, tc = F.coalesce("hires", F.lit(0)).cast("bigint"), F.coalesce("terminations", F.lit(0)).cast("bigint")
     return out.select("month_key", hc.alias("hires"), tc.alias("terminations"),
@@ -550,7 +565,7 @@ def headcount_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = _Model(spark, data_dir)
     months = m.calendar.groupBy("month_key").agg(F.max("date").alias("last_date"))
-    pieces = T.split_at_anniversaries(m.dim.where(F.col("valid_from") <= F.col("valid_to")))
+    pieces = T.split_at_anniversaries(m.versions.where(F.col("valid_from") <= F.col("valid_to")))
     return T.headcount_on_month_ends(pieces, ["tenure_band"], months, m.spec.start, m.spec.end)
 
 
