@@ -185,7 +185,8 @@ def versions_on(dim: DataFrame, day: dt.date) -> DataFrame:
     return dim.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") >= F.lit(day)))
 
 
-def integrity_report(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
+def integrity_report(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE,
+                     version_key: str = SK) -> DataFrame:
     """Per key: current rows, inverted intervals and overlapping pairs of proper intervals.
 
     Overlapping pairs are counted by a sweep, not by pairing rows: in (start, key) order, row j
@@ -197,9 +198,10 @@ def integrity_report(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFram
         F.count(F.when(F.col("is_current") == 1, 1)).alias("current"),
         F.count(F.when(F.col("valid_to") < F.col("valid_from"), 1)).alias("inverted"))
     proper = dim.where(F.col("valid_to") >= F.col("valid_from"))
-    points = proper.select(k, F.col("valid_from").alias("d"), F.lit(0).alias("kind"), SK).unionByName(
-        proper.select(k, F.col("valid_to").alias("d"), F.lit(1).alias("kind"), SK))
-    order = ["d", "kind", SK]
+    points = proper.select(k, F.col("valid_from").alias("d"), F.lit(0).alias("kind"),
+                           version_key).unionByName(
+        proper.select(k, F.col("valid_to").alias("d"), F.lit(1).alias("kind"), version_key))
+    order = ["d", "kind", version_key]
     swept = E.running_count_before(points, k, order, F.col("d"), F.col("kind") == 0,
                                    "_starts_before")
     swept = E.running_count_before(swept, k, order, F.col("d"), F.col("kind") == 1,
@@ -217,7 +219,8 @@ class DimensionIntegrityError(RuntimeError):
     """Raised when a built dimension has several current rows or overlapping versions."""
 
 
-def broken_keys(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
+def broken_keys(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE,
+                version_key: str = SK) -> DataFrame:
     """Keys with several current rows or with a proper interval overlapping an earlier one.
 
     A cheaper test than ``integrity_report`` for failing a load: a version overlaps an earlier
@@ -228,7 +231,7 @@ def broken_keys(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
     several = (dim.groupBy(k).agg(F.count(F.when(F.col("is_current") == 1, 1)).alias("_cur"))
                .where(F.col("_cur") > 1).select(k))
     proper = dim.where(F.col("valid_to") >= F.col("valid_from"))
-    ends = E.running_max_before(proper, k, ["valid_from", SK], F.col("valid_from"),
+    ends = E.running_max_before(proper, k, ["valid_from", version_key], F.col("valid_from"),
                                 F.col("valid_to"), "_prev_end")
     overlapping = ends.where(F.col("_prev_end") >= F.col("valid_from")).select(k)
     return several.unionByName(overlapping).distinct()

@@ -220,7 +220,8 @@ def employee_dim_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dimension_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2.integrity_report(common.full_dimension(spark, data_dir))
+    """Invariants per employee; versions keyed by event (no surrogate key is shown)."""
+    return scd2.integrity_report(common.versions(spark, data_dir), version_key="event_seq")
 
 
 # --- log upkeep -------------------------------------------------------------------------------
