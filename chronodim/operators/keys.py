@@ -1,6 +1,7 @@
-"""Dense surrogate keys in a global order, without funnelling the data through one task.
+"""Dense surrogate keys in a global order, without funnelling large data through one task.
 
-``row_number()`` over an unpartitioned window moves every row to a single partition. Instead:
+``row_number()`` over an unpartitioned window moves every row to a single partition, which is
+only acceptable below a checked size. Above it:
 
 1. range-partition the rows on the (unique) order columns and sort within each partition, so
    partition ``p`` holds a contiguous, sorted slice of the global order; the order columns end
@@ -28,10 +29,30 @@ from chronodim.sources.tables import cut_lineage
 
 _PART, _POS, _START = "_key_part", "_key_pos", "_key_start"
 
+# Inputs up to this many rows are numbered by one sorted window in a single task.
+SINGLE_TASK_ROWS = 2_000_000
+
 
 def dense_keys(df: DataFrame, order_cols: list[str], name: str,
-               offset: int | Column = 0, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = ``offset`` + 1-based rank of each row by ``order_cols`` (must be unique)."""
+               offset: int | Column = 0, partitions: int | None = None,
+               single_task_rows: int | None = None) -> DataFrame:
+    """Add ``name`` = ``offset`` + 1-based rank of each row by ``order_cols`` (must be unique).
+
+    The input is counted first. Up to ``single_task_rows`` rows (default ``SINGLE_TASK_ROWS``;
+    an incremental batch, a small dimension) a plain ``row_number`` window numbers them in one
+    task - deterministic because the order is total, so no checkpoint is needed. Larger inputs,
+    or ``single_task_rows=0``, take the range-partitioned path.
+    """
+    off = offset if isinstance(offset, Column) else F.lit(offset)
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if limit > 0 and df.count() <= limit:
+        w = Window.orderBy(*order_cols)
+        return df.withColumn(name, (off.cast("long") + F.row_number().over(w)).cast("long"))
+    return _range_keys(df, order_cols, name, off, partitions)
+
+
+def _range_keys(df: DataFrame, order_cols: list[str], name: str, off: Column,
+                partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = cut_lineage(df.repartitionByRange(max(n, 1), *order_cols)
@@ -43,7 +64,6 @@ def dense_keys(df: DataFrame, order_cols: list[str], name: str,
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_START))
-    off = offset if isinstance(offset, Column) else F.lit(offset)
     return (ranged.join(F.broadcast(starts), _PART)
             .withColumn(name, (off.cast("long") + F.col(_START) + F.col(_POS) + 1).cast("long"))
             .drop(_PART, _POS, _START))

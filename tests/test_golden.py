@@ -85,7 +85,10 @@ def test_incremental_equals_golden(spark, logs):
     assert _rows(dim) == EXPECTED
 
 
-def test_full_load_of_both_batches_equals_golden(spark, logs):
+def test_full_load_of_both_batches_equals_golden(spark, logs, monkeypatch):
+    assert _rows(scd2.to_dimension(scd2.scd2_full(logs[1]))) == EXPECTED
+    from chronodim.operators import keys
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
     assert _rows(scd2.to_dimension(scd2.scd2_full(logs[1]))) == EXPECTED
 
 

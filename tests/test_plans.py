@@ -49,8 +49,11 @@ def test_only_needed_columns_are_read(spark, data_dir):
     assert "source_file" not in scan and "ingested_at" not in scan
 
 
-def test_full_build_has_no_global_window_over_the_rows(spark, data_dir):
-    """The only unpartitioned window numbers the per-partition counts, one row per partition."""
+def test_full_build_has_no_global_window_over_the_rows(spark, data_dir, monkeypatch):
+    """Above the single-task bound, the only unpartitioned window numbers the per-partition
+    counts, one row per partition."""
+    from chronodim.operators import keys
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
     plan = plan_of(scd2.scd2_full(common.event_log(spark, data_dir)))
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows

@@ -80,3 +80,14 @@ def test_job_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     data_dir = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_range_numbered_dimension_matches_sql(spark, monkeypatch):
+    """The dimension numbered by the range-partitioned path (used above the single-task bound)."""
+    from chronodim.operators import keys
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
+    data_dir = f"{data_root()}/sf0.01"
+    assert_same_rows(DJ.employee_dim_full_load(spark, data_dir), duck(data_dir),
+                     DJ.EMPLOYEE_DIM_SQL)
+    assert_same_rows(DJ.employee_dim_incremental_load(spark, data_dir), duck(data_dir),
+                     DJ.EMPLOYEE_DIM_INCREMENTAL_SQL)
