@@ -116,24 +116,35 @@ def lead_within_key(df: DataFrame, key: str, order: list[str], bucket: Column,
         .drop("_bucket", "_last", "_following", *[f"_lead_{c}" for c in cols]))
 
 
-def running_count_before(df: DataFrame, key: str, order: list[str], bucket: Column,
-                         flag: Column, out: str) -> DataFrame:
-    """Per row, the number of earlier rows of its key (in ``order``) where ``flag`` holds.
+def running_counts_before(df: DataFrame, key: str, order: list[str], bucket: Column,
+                          flags: dict[str, Column]) -> DataFrame:
+    """Per row and per flag, the number of earlier rows of its key (in ``order``) where it holds.
 
     Same splitting as ``lead_within_key``: running sums inside (key, bucket) groups plus, per
-    group, the total of the key's earlier groups from a window over the groups table.
+    group, the totals of the key's earlier groups from a window over the groups table. Several
+    flags share one pass.
     """
     w = (Window.partitionBy(key, "_bucket").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))
-    rows = (df.withColumn("_bucket", bucket).withColumn("_flag", flag.cast("long"))
-            .withColumn("_local", F.coalesce(F.sum("_flag").over(w), F.lit(0))))
-    totals = rows.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_total"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_bucket",
-                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    return (rows.join(offsets, [key, "_bucket"], "left")
-            .withColumn(out, F.col("_local") + F.col("_offset"))
-            .drop("_bucket", "_flag", "_local", "_offset"))
+    rows = df.withColumn("_bucket", bucket).withColumns(
+        {f"_flag_{n}": f.cast("long") for n, f in flags.items()})
+    rows = rows.withColumns({f"_local_{n}": F.coalesce(F.sum(f"_flag_{n}").over(w), F.lit(0))
+                             for n in flags})
+    totals = rows.groupBy(key, "_bucket").agg(
+        *[F.sum(f"_flag_{n}").alias(f"_total_{n}") for n in flags])
+    offsets = totals.select(key, "_bucket", *[
+        F.coalesce(F.sum(f"_total_{n}").over(earlier), F.lit(0)).alias(f"_offset_{n}")
+        for n in flags])
+    out = rows.join(offsets, [key, "_bucket"], "left").withColumns(
+        {n: F.col(f"_local_{n}") + F.col(f"_offset_{n}") for n in flags})
+    return out.drop("_bucket", *[f"_{p}_{n}" for n in flags for p in ("flag", "local", "offset")])
+
+
+def running_count_before(df: DataFrame, key: str, order: list[str], bucket: Column,
+                         flag: Column, out: str) -> DataFrame:
+    """Per row, the number of earlier rows of its key (in ``order``) where ``flag`` holds."""
+    return running_counts_before(df, key, order, bucket, {out: flag})
 
 
 def running_max_before(df: DataFrame, key: str, order: list[str], bucket: Column,

@@ -202,10 +202,10 @@ def integrity_report(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE,
                            version_key).unionByName(
         proper.select(k, F.col("valid_to").alias("d"), F.lit(1).alias("kind"), version_key))
     order = ["d", "kind", version_key]
-    swept = E.running_count_before(points, k, order, F.col("d"), F.col("kind") == 0,
-                                   "_starts_before")
-    swept = E.running_count_before(swept, k, order, F.col("d"), F.col("kind") == 1,
-                                   "_ends_before").where(F.col("kind") == 0)
+    swept = (E.running_counts_before(points, k, order, F.col("d"),
+                                     {"_starts_before": F.col("kind") == 0,
+                                      "_ends_before": F.col("kind") == 1})
+             .where(F.col("kind") == 0))
     pairs = swept.groupBy(k).agg(
         F.sum(F.col("_starts_before") - F.col("_ends_before")).cast("bigint").alias("overlapping_pairs"))
     return (base.join(pairs, k, "left")
