@@ -34,8 +34,9 @@ def spark():
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if session.conf.get("spark.checkpoint.dir", None) is None \
+            and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
