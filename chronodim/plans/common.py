@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chronodim.operators import calendar as C
 from chronodim.operators import events as E
 from chronodim.operators import scd2
-from chronodim.sources.tables import DIMENSION_COLUMNS, read_source
+from chronodim.sources.tables import read_source
 
 # Run date of the reports: "today" for relative calendar labels and the as-of month.
 AS_OF = dt.date(2026, 6, 30)
@@ -60,15 +60,25 @@ def full_dimension(spark: SparkSession, data_dir: str, max_batch: int | None = N
     return scd2.to_dimension(scd2.scd2_full(event_log(spark, data_dir, max_batch)))
 
 
-def versions(spark: SparkSession, data_dir: str, max_batch: int | None = None) -> DataFrame:
+VERSION_CORE = ["event_seq", "employee_id", "hire_date", "termination_date", "logged_at",
+                "valid_from", "valid_to", "is_current"]
+
+
+def versions(spark: SparkSession, data_dir: str, max_batch: int | None = None,
+             attributes: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """The dimension's versions without surrogate keys, each identified by its ``event_seq``.
 
     Same rows, intervals and attributes as ``full_dimension``; reports that never show a
     surrogate key use this and skip the global numbering (a range shuffle and a checkpoint).
+    ``attributes`` limits the text columns carried (all four by default): the log is projected
+    before de-duplication, so unused wide columns are neither read nor shuffled.
     """
-    events = E.distinct_events(event_log(spark, data_dir, max_batch))
-    cols = [c for c in DIMENSION_COLUMNS if c != "employee_sk"]
-    return scd2.version_rows(events).select("event_seq", *cols)
+    attrs = list(E.EMPLOYEE.attributes if attributes is None else attributes)
+    spec = E.EMPLOYEE
+    needed = [spec.seq, spec.key, spec.time, spec.op, spec.ingested, spec.batch,
+              spec.hire_date, spec.termination_date, *attrs]
+    events = E.distinct_events(event_log(spark, data_dir, max_batch).select(*needed))
+    return scd2.version_rows(events).select(*VERSION_CORE, *attrs)
 
 
 def calendar_spec(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,

@@ -221,7 +221,8 @@ def employee_dim_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dimension_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invariants per employee; versions keyed by event (no surrogate key is shown)."""
-    return scd2.integrity_report(common.versions(spark, data_dir), version_key="event_seq")
+    return scd2.integrity_report(common.versions(spark, data_dir, attributes=[]),
+                                 version_key="event_seq")
 
 
 # --- log upkeep -------------------------------------------------------------------------------

@@ -86,7 +86,7 @@ def duplicate_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unkeyed_facts_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only whether a fact found a version matters here, so versions keyed by event suffice."""
-    versions = common.versions(spark, data_dir)
+    versions = common.versions(spark, data_dir, attributes=[])
     fact = (H.key_hours(common.work_hours(spark, data_dir), versions, sk="event_seq")
             .withColumnRenamed("event_seq", "employee_sk"))
     return H.unkeyed_reasons(fact, versions)

@@ -33,7 +33,7 @@ class _Model:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self._dim = None
-        self._versions = None
+        self._versions = {}
         self._calendar = None
 
     @property
@@ -43,12 +43,13 @@ class _Model:
             self._dim = common.full_dimension(self.spark, self.data_dir)
         return self._dim
 
-    @property
-    def versions(self) -> DataFrame:
-        """The same versions keyed by ``event_seq`` (for reports that never show a key)."""
-        if self._versions is None:
-            self._versions = common.versions(self.spark, self.data_dir)
-        return self._versions
+    def versions(self, attributes: list[str] = ()) -> DataFrame:
+        """The same versions keyed by ``event_seq``, carrying only ``attributes`` (for reports
+        that never show a key)."""
+        key = tuple(attributes)
+        if key not in self._versions:
+            self._versions[key] = common.versions(self.spark, self.data_dir, attributes=key)
+        return self._versions[key]
 
     @property
     def calendar(self) -> DataFrame:
@@ -68,7 +69,8 @@ class _Model:
     def hours_with(self, carry: list[str]) -> DataFrame:
         """Staged hours with only the ``carry`` attributes of their version (no key shown)."""
         hours = common.work_hours(self.spark, self.data_dir)
-        return H.key_hours(hours, self.versions, carry=carry, sk="event_seq").drop("event_seq")
+        return H.key_hours(hours, self.versions(carry), carry=carry,
+                           sk="event_seq").drop("event_seq")
 
     def cal(self, cols: list[str]) -> DataFrame:
         return self.calendar.select("date", *cols)
@@ -199,29 +201,29 @@ def period_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- headcount measures --------------------------------------------------------------------------
 
 def distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = common.versions(spark, data_dir)
+    dim = common.versions(spark, data_dir, attributes=["branch"])
     return dim.groupBy("branch").agg(F.count_distinct("employee_id").alias("employees"))
 
 
 def hires(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.hires(m.versions, m.calendar, ["year"], ["branch"])
+    return M.hires(m.versions(["branch"]), m.calendar, ["year"], ["branch"])
 
 
 def terminations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.terminations(m.versions, m.calendar, ["year"], ["branch"])
+    return M.terminations(m.versions(["branch"]), m.calendar, ["year"], ["branch"])
 
 
 def active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    return M.active_headcount(m.versions, m.calendar, ["year"], ["branch"], m.spec.start,
+    return M.active_headcount(m.versions(["branch"]), m.calendar, ["year"], ["branch"], m.spec.start,
                               m.spec.end, bucket="year", version_key="event_seq")
 
 
 def _yearly_turnover(spark: SparkSession, data_dir: str, blank_as_zero: bool) -> DataFrame:
     m = _Model(spark, data_dir)
-    t = M.turnover_table(m.versions, m.calendar, ["year"], [], m.spec.start, m.spec.end,
+    t = M.turnover_table(m.versions(), m.calendar, ["year"], [], m.spec.start, m.spec.end,
                          blank_as_zero=blank_as_zero, bucket="year", version_key="event_seq")
     years = m.calendar.select("year").distinct()
     out = years.join(t, "year", "left")
@@ -243,7 +245,8 @@ def turnover_blank_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_turnover_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
-    t = M.turnover_table(m.versions, m.calendar, ["year"], ["department"], m.spec.start,
+    t = M.turnover_table(m.versions(["department"]), m.calendar, ["year"], ["department"],
+                         m.spec.start,
                          m.spec.end, bucket="year", version_key="event_seq")
     return t.select("year", "department", F.col("hires").cast("bigint"),
                     F.col("terminations").cast("bigint"), F.col("active").cast("bigint"),
@@ -263,9 +266,10 @@ def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.sum("worked").alias("worked"))
         a = g.select(*grain, *group_by,
                      D.absence_rate(F.col("available"), F.col("worked")).alias("absenteeism"))
-        h = M.hires(m.versions, m.calendar, grain, group_by)
-        t = M.terminations(m.versions, m.calendar, grain, group_by)
-        act = M.active_headcount(m.versions, m.calendar, grain, group_by, m.spec.start,
+        v = m.versions(by)
+        h = M.hires(v, m.calendar, grain, group_by)
+        t = M.terminations(v, m.calendar, grain, group_by)
+        act = M.active_headcount(v, m.calendar, grain, group_by, m.spec.start,
                                  m.spec.end, bucket="year", version_key="event_seq")
         return M.combine([a, h, t, act], grain + group_by,
                          ["absenteeism", "hires", "terminations", "active"])
@@ -281,22 +285,23 @@ def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = common.versions(spark, data_dir)
+    dim = common.versions(spark, data_dir, attributes=["department"])
     return T.headcount_on_days(dim, ["department"], common.HOURS_START, common.AS_OF)
 
 
 def headcount_end_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
     months = m.calendar.groupBy("month_key").agg(F.max("date").alias("last_date"))
-    return T.headcount_on_month_ends(m.versions, ["branch"], months, m.spec.start, m.spec.end)
+    return T.headcount_on_month_ends(m.versions(["branch"]), ["branch"], months, m.spec.start,
+                                     m.spec.end)
 
 
 def net_workforce_change(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _Model(spark, data_dir)
     as_of_month = common.AS_OF.year * 100 + common.AS_OF.month
     months = m.calendar.where(F.col("month_key") <= as_of_month).select("month_key").distinct()
-    h = M.hires(m.versions, m.calendar, ["month_key"], [])
-    t = M.terminations(m.versions, m.calendar, ["month_key"], [])
+    h = M.hires(m.versions(), m.calendar, ["month_key"], [])
+    t = M.terminations(m.versions(), m.calendar, ["month_key"], [])
     out = months.join(h, "month_key", "left").join(t, "month_key", "left")
     hc, tc = F.coalesce("hires", F.lit(0)).cast("bigint"), F.coalesce("terminations", F.lit(0)).cast("bigint")
     return out.select("month_key", hc.alias("hires"), tc.alias("terminations"),
@@ -565,7 +570,7 @@ def headcount_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = _Model(spark, data_dir)
     months = m.calendar.groupBy("month_key").agg(F.max("date").alias("last_date"))
-    pieces = T.split_at_anniversaries(m.versions.where(F.col("valid_from") <= F.col("valid_to")))
+    pieces = T.split_at_anniversaries(m.versions().where(F.col("valid_from") <= F.col("valid_to")))
     return T.headcount_on_month_ends(pieces, ["tenure_band"], months, m.spec.start, m.spec.end)
 
 
