@@ -55,8 +55,17 @@ def stored_full_dimension(spark: SparkSession, data_dir: str, max_batch: int | N
 
 # --- event selection --------------------------------------------------------------------------
 
-def _events(spark: SparkSession, data_dir: str, max_batch: int | None = None) -> DataFrame:
-    return E.distinct_events(common.event_log(spark, data_dir, max_batch))
+# Columns every event selection needs: identity, order, kind and delivery.
+EVENT_CORE = ["event_seq", "employee_id", "logged_at", "op", "ingested_at", "batch_no"]
+
+
+def _events(spark: SparkSession, data_dir: str, max_batch: int | None = None,
+            columns: list[str] | None = None) -> DataFrame:
+    """Distinct events; ``columns`` (beyond the core ones) projects the log before de-duplication."""
+    log = common.event_log(spark, data_dir, max_batch)
+    if columns is not None:
+        log = log.select(*EVENT_CORE, *[c for c in columns if c not in EVENT_CORE])
+    return E.distinct_events(log)
 
 
 def version_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +75,11 @@ def version_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def termination_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.termination_events(_events(spark, data_dir))
+    return E.termination_events(_events(spark, data_dir, columns=["termination_date"]))
 
 
 def next_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.with_next_event(_events(spark, data_dir)).select(
+    return E.with_next_event(_events(spark, data_dir, columns=[])).select(
         "event_seq", "employee_id", "op", "logged_at", "next_logged_at", "next_op")
 
 
@@ -79,7 +88,8 @@ def _new_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     work = shared_work_dir(spark, "marks")
     existing = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     mark, max_sk = scd2.marks(existing)
-    return E.new_events(common.event_log(spark, data_dir, K2), mark), max_sk
+    log = common.event_log(spark, data_dir, K2).select(*EVENT_CORE)
+    return E.new_events(log, mark), max_sk
 
 
 def events_after_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +105,8 @@ def first_new_event_per_employee(spark: SparkSession, data_dir: str) -> DataFram
 # --- keys and intervals -----------------------------------------------------------------------
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions = E.version_events(_events(spark, data_dir)).select("event_seq", "employee_id",
-                                                                 "logged_at")
+    versions = E.version_events(_events(spark, data_dir, columns=[])).select(
+        "event_seq", "employee_id", "logged_at")
     return dense_keys(versions, E.EMPLOYEE.global_order, "employee_sk").select(
         "event_seq", "employee_sk")
 
@@ -109,7 +119,7 @@ def surrogate_keys_continued(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2.validity_intervals(_events(spark, data_dir)).select(
+    return scd2.validity_intervals(_events(spark, data_dir, columns=[])).select(
         "event_seq", "employee_id", "valid_from", "valid_to", "is_current")
 
 

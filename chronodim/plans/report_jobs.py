@@ -324,7 +324,9 @@ def current_employee_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Hist.employment_spells(E.distinct_events(common.event_log(spark, data_dir)))
+    log = common.event_log(spark, data_dir).select(
+        "event_seq", "employee_id", "logged_at", "op", "ingested_at", "batch_no")
+    return Hist.employment_spells(E.distinct_events(log))
 
 
 def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
