@@ -137,7 +137,8 @@ def marks(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> tuple[dt.datetime |
     return row["m"], int(row["k"] or 0)
 
 
-def scd2_incremental(dim: DataFrame, log: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
+def scd2_incremental(dim: DataFrame, log: DataFrame, spec: E.EventSpec = E.EMPLOYEE,
+                     known_marks: tuple[dt.datetime | None, int] | None = None) -> DataFrame:
     """Apply events logged after the dimension's mark; existing keys never change.
 
     Marks are read from the target. New versions follow the full-build rules over the new events
@@ -146,7 +147,7 @@ def scd2_incremental(dim: DataFrame, log: DataFrame, spec: E.EventSpec = E.EMPLO
     everything. Rerunning with the same input is a no-op: only terminations can lie after the
     mark, and the rows they would close are already closed.
     """
-    mark, max_sk = marks(dim, spec)
+    mark, max_sk = known_marks if known_marks is not None else marks(dim, spec)
     new_events = E.new_events(log, mark, spec)
     inserted = to_dimension(build_versions(new_events, spec, offset=max_sk))
     first_new = E.first_event_per_key(new_events, spec, [spec.key, spec.time, spec.seq, spec.op])

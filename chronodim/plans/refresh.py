@@ -98,13 +98,14 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
     """
     as_of = as_date(as_of)
     existing = V.read_current(spark, locations.dimension, DIMENSION_SCHEMA)
-    mark, _ = scd2.marks(existing)
+    dim_marks = scd2.marks(existing)
+    mark = dim_marks[0]
     hours_mark = stored_fact_mark(spark, locations.fact)
 
     if E.after_mark(log.where(log["op"].isNotNull()), mark).isEmpty():
         dim = existing
     else:
-        dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log),
+        dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log, known_marks=dim_marks),
                                 locations.dimension, check_integrity)
     new_rows = key_hours(hours_after(hours, hours_mark), dim)
     V.append(new_rows, locations.fact, FACT_SCHEMA, fact_partitions())
