@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronodim.operators import calendar as C
 from chronodim.plans import common
-from chronodim.sources.tables import overwrite_table, read_table, shared_work_dir
+from chronodim.sources import versioned as V
+from chronodim.sources.tables import read_table, shared_work_dir
 
 
 def _parts(spark: SparkSession, data_dir: str, cols: list[str], legacy: bool = False) -> DataFrame:
@@ -75,10 +76,10 @@ def calendar_fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_calendar(spark: SparkSession, data_dir: str, target: str, legacy: bool = False) -> DataFrame:
-    """Generate the calendar and replace the table at ``target`` (data and schema together)."""
+    """Generate the calendar and replace the versioned table at ``target`` (data and schema
+    together: each version carries its own schema)."""
     cal, _ = common.calendar(spark, data_dir, legacy=legacy)
-    overwrite_table(cal, target)
-    return read_table(spark, target)
+    return read_table(spark, V.commit(cal, target))
 
 
 def calendar_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, key_hours
 from chronodim.operators.keys import dense_keys
 from chronodim.plans import common
+from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, conform, create_table_if_missing, overwrite_partitions,
-    overwrite_table, read_table, shared_work_dir, table_exists,
+    DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, conform, create_table_if_missing,
+    overwrite_partitions, read_table, shared_work_dir,
 )
 
 K, K2 = common.LOADED_BATCH, common.LAST_BATCH
@@ -25,9 +26,9 @@ K, K2 = common.LOADED_BATCH, common.LAST_BATCH
 # --- storage-backed building blocks ---------------------------------------------------------
 
 def write_dimension(dim: DataFrame, target: str) -> DataFrame:
-    """Replace the dimension at ``target`` in one write with the declared schema; read it back."""
-    overwrite_table(dim, target, DIMENSION_SCHEMA)
-    return read_table(dim.sparkSession, target, DIMENSION_SCHEMA)
+    """Replace the dimension at ``target`` (a versioned table) in one write with the declared
+    schema, and read the new version back."""
+    return read_table(dim.sparkSession, V.commit(dim, target, DIMENSION_SCHEMA), DIMENSION_SCHEMA)
 
 
 def load_full(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
@@ -41,16 +42,17 @@ def load_incremental(spark: SparkSession, existing_path: str, log: DataFrame, ta
     Writing to a new location keeps the previous state readable until the new one is complete,
     so a stop mid-way leaves no partial dimension.
     """
-    existing = read_table(spark, existing_path, DIMENSION_SCHEMA)
+    existing = V.read_current(spark, existing_path, DIMENSION_SCHEMA)
     return write_dimension(scd2.scd2_incremental(existing, log), target)
 
 
 def stored_full_dimension(spark: SparkSession, data_dir: str, max_batch: int | None,
                           work: str, name: str = "dim_full") -> str:
-    """Write the full load over batches up to ``max_batch`` under ``work``; return its path."""
-    path = f"{work}/{name}"
-    load_full(spark, common.event_log(spark, data_dir, max_batch), path)
-    return path
+    """Write the full load over batches up to ``max_batch`` under ``work``; return the path of
+    the committed version."""
+    root = f"{work}/{name}"
+    load_full(spark, common.event_log(spark, data_dir, max_batch), root)
+    return V.current_path(spark, root)
 
 
 # --- event selection --------------------------------------------------------------------------
@@ -164,8 +166,8 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks of the dimension and fact loaded from the first batches, read from storage."""
     work = shared_work_dir(spark, "marks")
     dim = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
-    fact_path = f"{work}/fact_hours"
-    overwrite_table(key_hours(common.work_hours(spark, data_dir, K), dim), fact_path, FACT_SCHEMA)
+    fact_path = V.commit(key_hours(common.work_hours(spark, data_dir, K), dim),
+                         f"{work}/fact_hours", FACT_SCHEMA)
     fact = read_table(spark, fact_path, FACT_SCHEMA)
     max_logged_at, _ = scd2.marks(dim)
     max_sk = dim.agg(F.max("employee_sk")).first()[0]
@@ -186,14 +188,14 @@ def incremental_from_batches(spark: SparkSession, data_dir: str, loaded: int = K
                              last: int = K2, work: str | None = None) -> str:
     """Full load over ``batch_no <= loaded``, then one incremental run over ``<= last``."""
     work = work or shared_work_dir(spark, "incremental")
-    base = stored_full_dimension(spark, data_dir, loaded, work, "dim_v0")
+    stored_full_dimension(spark, data_dir, loaded, work, "dim_v0")
     target = f"{work}/dim_v1"
-    load_incremental(spark, base, common.event_log(spark, data_dir, last), target)
+    load_incremental(spark, f"{work}/dim_v0", common.event_log(spark, data_dir, last), target)
     return target
 
 
 def employee_dim_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, incremental_from_batches(spark, data_dir), DIMENSION_SCHEMA)
+    return V.read_current(spark, incremental_from_batches(spark, data_dir), DIMENSION_SCHEMA)
 
 
 def employee_dim_incremental_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,15 +216,17 @@ def replay_batches(spark: SparkSession, data_dir: str, work: str,
     def path(k: int) -> str:
         return f"{work}/batch={k}"
 
-    done = [k for k in range(first_batch, last_batch + 1) if table_exists(spark, path(k))]
-    if first_batch not in done:
+    def committed(k: int) -> bool:
+        return bool(V.committed_versions(spark, path(k)))
+
+    if not committed(first_batch):
         load_full(spark, common.event_log(spark, data_dir, only_batch=first_batch), path(first_batch))
-        done = [first_batch]
-    last_done = max(k for k in done if all(table_exists(spark, path(j))
-                                           for j in range(first_batch, k + 1)))
+    last_done = first_batch
+    while last_done < last_batch and committed(last_done + 1):
+        last_done += 1
     for k in range(last_done + 1, last_batch + 1):
         load_incremental(spark, path(k - 1), common.event_log(spark, data_dir, k), path(k))
-    return read_table(spark, path(last_batch), DIMENSION_SCHEMA)
+    return V.read_current(spark, path(last_batch), DIMENSION_SCHEMA)
 
 
 def employee_dim_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,15 +241,22 @@ def dimension_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- log upkeep -------------------------------------------------------------------------------
 
-def append_batch(spark: SparkSession, log_path: str, batch: DataFrame) -> None:
-    """Append one delivered batch to the stored log, by name, at most once.
+def append_batch(spark: SparkSession, log_path: str, batch: DataFrame) -> list[int]:
+    """Append delivered batches to the stored log, by name, each at most once.
 
-    The log is partitioned by ``batch_no`` and a batch is written with dynamic partition
-    overwrite, so delivering the same batch again replaces its partition instead of adding a
-    second copy.
+    The log is partitioned by ``batch_no``. Batches already present are skipped; the others are
+    written with dynamic partition overwrite, which stages the files and moves a partition
+    folder into place only when the write commits - so an existing folder is always a complete
+    batch, and a rerun after a stop neither duplicates nor loses rows. Returns the batches added.
     """
     create_table_if_missing(spark, log_path, EVENT_LOG_SCHEMA)
-    overwrite_partitions(conform(batch, EVENT_LOG_SCHEMA), log_path, ["batch_no"])
+    present = {int(v) for v in V.partition_values(spark, log_path, "batch_no")}
+    delivered = sorted(r[0] for r in batch.select("batch_no").distinct().collect())
+    new = [b for b in delivered if b not in present]
+    if new:
+        rows = conform(batch, EVENT_LOG_SCHEMA).where(F.col("batch_no").isin(new))
+        overwrite_partitions(rows, log_path, ["batch_no"])
+    return new
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -263,22 +274,21 @@ def event_log_batch_append(spark: SparkSession, data_dir: str, batch_no: int = K
 
 
 def event_log_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the log to the first delivery of each event and replace the stored log."""
+    """Compact the log to the first delivery of each event; the compacted log is committed as
+    the stored log's next version."""
     target = shared_work_dir(spark, "event_log") + "/hr_event_log_compacted"
     compacted = E.first_delivery(common.event_log(spark, data_dir))
-    overwrite_table(compacted, target, EVENT_LOG_SCHEMA)
-    return read_log(spark, target)
+    return read_log(spark, V.commit(compacted, target, EVENT_LOG_SCHEMA))
 
 
 def validate_and_quarantine(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
     """Write rejected rows to ``<target>/quarantine`` and counts per rule to
     ``<target>/rule_counts``; return the (event_seq, ingested_at, employee_id, rule) report."""
-    report = f"{target}/report"
-    overwrite_table(E.validate_log(log).select("event_seq", "ingested_at", "employee_id", "rule"),
-                    report)
+    report = V.commit(E.validate_log(log).select("event_seq", "ingested_at", "employee_id",
+                                                 "rule"), f"{target}/report")
     rules = read_table(spark, report)
-    overwrite_table(E.quarantine(log, rules), f"{target}/quarantine")
-    overwrite_table(E.rule_counts(rules), f"{target}/rule_counts")
+    V.commit(E.quarantine(log, rules), f"{target}/quarantine")
+    V.commit(E.rule_counts(rules), f"{target}/rule_counts")
     return rules
 
 

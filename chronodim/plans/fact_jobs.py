@@ -12,9 +12,10 @@ from chronodim.plans.dimension_jobs import (
     K, K2, dimension_ctes, incremental_ctes, stored_full_dimension,
 )
 from chronodim.sources import timesheets as T
+from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
     DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, WORK_HOURS_SCHEMA, append_by_name,
-    overwrite_table, read_table, shared_work_dir,
+    read_table, shared_work_dir,
 )
 
 
@@ -22,9 +23,9 @@ def hours_fact_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every staged row against the stored full dimension and replace the fact table."""
     work = shared_work_dir(spark, "fact")
     dim = read_table(spark, stored_full_dimension(spark, data_dir, None, work), DIMENSION_SCHEMA)
-    target = f"{work}/fact_hours"
-    overwrite_table(H.key_hours(common.work_hours(spark, data_dir), dim), target, FACT_SCHEMA)
-    return read_table(spark, target, FACT_SCHEMA)
+    path = V.commit(H.key_hours(common.work_hours(spark, data_dir), dim), f"{work}/fact_hours",
+                    FACT_SCHEMA, R.fact_partitions())
+    return read_table(spark, path, FACT_SCHEMA)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, work: str) -> R.Locations:
@@ -69,10 +70,8 @@ def timesheet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse delivered files; quarantine bad lines; append good rows to the staged hours."""
     work = shared_work_dir(spark, "timesheets")
     parsed = T.parse_timesheet_lines(common.timesheet_files(spark, data_dir))
-    overwrite_table(T.rejected_rows(parsed), f"{work}/quarantine")
-    good = f"{work}/parsed"
-    overwrite_table(T.valid_rows(parsed), good)
-    rows = read_table(spark, good)
+    V.commit(T.rejected_rows(parsed), f"{work}/quarantine")
+    rows = read_table(spark, V.commit(T.valid_rows(parsed), f"{work}/parsed"))
     staged = rows.select(*H.STAGED_COLUMNS, F.lit(None).cast("int").alias("batch_no"),
                          F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
                          F.col("file_name").alias("source_file"))

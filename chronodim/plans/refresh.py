@@ -24,7 +24,7 @@ from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, hours_after, key_hours, rekey_missing
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, FACT_SCHEMA, overwrite_table, read_table,
+    DIMENSION_SCHEMA, FACT_SCHEMA, read_table,
 )
 
 
@@ -38,7 +38,7 @@ def fact_partitions() -> dict:
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the warehouse tables live: versioned roots for dimension and fact, a calendar path."""
+    """Where the warehouse tables live: versioned roots for dimension, fact and calendar."""
 
     dimension: str
     fact: str
@@ -47,9 +47,11 @@ class Locations:
 
 def _write_calendar(spark: SparkSession, log: DataFrame, as_of: dt.date, target: str,
                     future_years: int, fiscal_start_month: int) -> None:
+    """Commit the rebuilt calendar as the next version of the calendar table (data and schema)."""
     spec = C.calendar_spec_from_log(log.select("hire_date"), as_of, future_years,
                                     fiscal_start_month)
-    overwrite_table(C.calendar_dimension(spark, spec), target)
+    cal = C.calendar_dimension(spark, spec)
+    V.commit(cal, target, cal.schema)
 
 
 def _commit_dimension(spark: SparkSession, dim: DataFrame, root: str, check: bool) -> DataFrame:

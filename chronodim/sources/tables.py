@@ -79,28 +79,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return conform(df, schema) if schema is not None else df
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table (a ``_SUCCESS`` marker or data files)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
-
-
 def create_table_if_missing(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty typed table at ``path`` unless one is already there."""
-    if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str, schema: StructType | None = None,
-                    partition_by: list[str] | None = None) -> None:
-    """Replace data and schema at ``path`` in one write (the new schema wins)."""
-    out = conform(df, schema) if schema is not None else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Create an empty typed table at ``path`` unless something is already there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def append_by_name(df: DataFrame, path: str, schema: StructType) -> None:

@@ -2,8 +2,9 @@
 
 Parquet has no transactions and Spark cannot overwrite a path it reads from. A versioned table
 is a folder ``<root>/v00000001``, ``<root>/v00000002``, ...; readers take the highest version
-whose write completed (it has a ``_SUCCESS`` marker). A writer always creates the next version,
-so a stop mid-write leaves the previous version current, and no file is ever deleted.
+whose write completed (it has a ``_SUCCESS`` marker). A writer always creates a new version folder,
+numbered after every existing one (finished or not), so a stop mid-write leaves the previous
+version current, nothing is ever overwritten, and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed, ascending."""
+def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -29,11 +29,23 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not committed_only or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write completed, ascending."""
+    return _versions(spark, root, committed_only=True)
+
+
+def _next_version_path(spark: SparkSession, root: str) -> str:
+    """A version folder that does not exist yet (after any folder, even an unfinished one)."""
+    existing = _versions(spark, root, committed_only=False)
+    return version_path(root, (existing[-1] if existing else 0) + 1)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root}/v{version:08d}"
 
@@ -43,28 +55,30 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, versions[-1]) if versions else None
 
 
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed version, or an empty typed table when there is none."""
     path = current_path(spark, root)
     if path is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version under {root}")
         return spark.createDataFrame([], schema)
     return read_table(spark, path, schema)
 
 
-def _layout(df: DataFrame, schema: StructType, partition_by: dict | None) -> DataFrame:
+def _layout(df: DataFrame, schema: StructType | None, partition_by: dict | None) -> DataFrame:
     """Conform to the schema and add partition columns.
 
     Partitioned writes are rebalanced on the partition columns: adaptive execution then splits
     large partitions and merges small ones, so each folder gets a few well-sized files instead of
     one file per task per folder, and no single task writes a whole month.
     """
-    out = conform(df, schema)
+    out = conform(df, schema) if schema is not None else df
     for name, expr in (partition_by or {}).items():
         out = out.withColumn(name, expr)
     return out.hint("rebalance", *partition_by) if partition_by else out
 
 
-def commit(df: DataFrame, root: str, schema: StructType,
+def commit(df: DataFrame, root: str, schema: StructType | None = None,
            partition_by: dict | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns the new version path.
 
@@ -72,9 +86,8 @@ def commit(df: DataFrame, root: str, schema: StructType,
     a fact), so readers filtering on them skip whole folders.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    path = version_path(root, (versions[-1] if versions else 0) + 1)
-    writer = _layout(df, schema, partition_by).write.mode("overwrite")
+    path = _next_version_path(spark, root)
+    writer = _layout(df, schema, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

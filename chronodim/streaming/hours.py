@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
+from chronodim.sources import versioned as V
 from chronodim.sources.tables import WORK_HOURS_SCHEMA
 
+DAILY_TOTALS_SCHEMA = StructType([
+    StructField("work_date", DateType()), StructField("rows", LongType()),
+    StructField("available", DoubleType()), StructField("worked", DoubleType())])
+
 
 def read_landing(spark: SparkSession, landing: str, schema=WORK_HOURS_SCHEMA,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,14 +33,14 @@ def daily_totals(hours: DataFrame) -> DataFrame:
 
 
 def start_daily_totals(hours_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Keep the table at ``target`` equal to the running daily totals.
+    """Keep the versioned table at ``target`` equal to the running daily totals.
 
-    The aggregate is kept in the state store; each micro-batch rewrites the totals table with
-    the complete result, which has one row per day (bounded by the calendar, not by the data).
-    Rewriting is idempotent, so a micro-batch replayed after a failure leaves the same table.
+    The aggregate is kept in the state store; each micro-batch commits the complete result,
+    which has one row per day (bounded by the calendar, not by the data), as the table's next
+    version. A micro-batch replayed after a failure commits the same content again.
     """
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        V.commit(batch, target, DAILY_TOTALS_SCHEMA)
 
     return (daily_totals(hours_stream).writeStream
             .outputMode("complete")
