@@ -11,22 +11,27 @@ Each micro-batch (``foreachBatch``):
 1. appends its events to an event store partitioned by a hash bucket of the employee;
 2. lists the buckets it touched (at most ``buckets`` values);
 3. rebuilds the versions of exactly those buckets from the store (partition pruning keeps the
-   read proportional to the touched buckets) and overwrites those dimension partitions.
+   read proportional to the touched buckets) and writes them to a new folder
+   ``epoch=<id>-<attempt>/bucket=<b>``.
 
-A micro-batch replayed after a failure appends its events again; rebuilding de-duplicates by
-event sequence, so the dimension is unchanged - nothing is lost or counted twice.
+The dimension is, for each bucket, its folder in the newest committed epoch that rebuilt it:
+nothing is overwritten or deleted. A micro-batch replayed after a failure appends its events
+again and writes another folder for its epoch; rebuilding de-duplicates by event sequence, so
+the content is the same - nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from chronodim.operators import events as E
 from chronodim.operators import scd2
-from chronodim.sources.tables import DIMENSION_COLUMNS, EVENT_LOG_SCHEMA, conform
+from chronodim.sources.tables import DIMENSION_COLUMNS, DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, conform
 
 BUCKET = "bucket"
 STORE_SCHEMA = StructType(EVENT_LOG_SCHEMA.fields + [StructField(BUCKET, IntegerType())])
@@ -43,7 +48,7 @@ def stable_versions(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFr
                                  "version_event_seq": F.col(spec.seq)})
 
 
-def upsert_batch(batch: DataFrame, store: str, dimension: str, buckets: int,
+def upsert_batch(batch: DataFrame, store: str, dimension: str, buckets: int, epoch: int,
                  spec: E.EventSpec = E.EMPLOYEE) -> None:
     """Merge one micro-batch of log rows into the event store and the bucketed dimension."""
     spark = batch.sparkSession
@@ -58,9 +63,9 @@ def upsert_batch(batch: DataFrame, store: str, dimension: str, buckets: int,
                   .where(F.col(BUCKET).isin(touched)))
         rebuilt = stable_versions(stored.drop(BUCKET), spec).withColumn(
             BUCKET, bucket_of(spec.key, buckets))
+        folder = f"{dimension}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}"
         (rebuilt.select(*DIMENSION_COLUMNS, "version_event_seq", BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(dimension))
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder))
     finally:
         rows.unpersist()
 
@@ -68,8 +73,8 @@ def upsert_batch(batch: DataFrame, store: str, dimension: str, buckets: int,
 def start_dimension_upsert(events_stream: DataFrame, store: str, dimension: str,
                            checkpoint: str, buckets: int = 64) -> StreamingQuery:
     """Run the upsert over everything landed so far, then stop (restartable via checkpoint)."""
-    def process(batch: DataFrame, _epoch: int) -> None:
-        upsert_batch(batch, store, dimension, buckets)
+    def process(batch: DataFrame, epoch: int) -> None:
+        upsert_batch(batch, store, dimension, buckets, epoch)
 
     return (events_stream.writeStream
             .option("checkpointLocation", checkpoint)
@@ -78,6 +83,31 @@ def start_dimension_upsert(events_stream: DataFrame, store: str, dimension: str,
             .start())
 
 
+def current_bucket_paths(spark: SparkSession, dimension: str) -> list[str]:
+    """For each bucket, its folder in the newest committed epoch (one driver-side listing)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(dimension)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    latest: dict[str, str] = {}
+    epochs = sorted((st.getPath().getName(), st.getPath()) for st in fs.listStatus(root)
+                    if st.isDirectory() and st.getPath().getName().startswith("epoch="))
+    for _, path in epochs:
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            continue
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                latest[name] = st.getPath().toString()
+    return [latest[b] for b in sorted(latest)]
+
+
 def read_dimension(spark: SparkSession, dimension: str) -> DataFrame:
     """The streamed dimension: the twelve dimension columns plus ``version_event_seq``."""
-    return spark.read.parquet(dimension).select(*DIMENSION_COLUMNS, "version_event_seq")
+    schema = StructType([f for f in DIMENSION_SCHEMA.fields]
+                        + [StructField("version_event_seq", LongType())])
+    paths = current_bucket_paths(spark, dimension)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
