@@ -101,7 +101,7 @@ def gregorian_easter(year: str | Column) -> Column:
 
 
 def legacy_easter(year: str | Column) -> Column:
-    """The spreadsheet Easter rule of the original calendar; a week late in some years.
+    """The spreadsheet Easter rule of the legacy calendar; a week late in some years.
 
     With ``s`` the serial day of 1 April and ``m = (19 * (year mod 19) - 7) mod 30``, Easter is
     serial day ``7 * ceil(s / 7 + 0.14 * m) - 6``.

@@ -2,11 +2,11 @@
 
 The calendar is generated, not read: ``spark.range`` produces the day numbers in parallel and
 every column is a built-in expression. Its size is known before it is built
-(``days_between(start, end)``), so joins against it can broadcast it behind an explicit check.
+(``CalendarSpec.days``), so joins against it can broadcast it behind an explicit check.
 
-``legacy=True`` reproduces the original calendar's defects, for comparison with reports built on
-it: weekdays numbered from Sunday but named from Monday (so the weekend is Friday and Saturday),
-a spreadsheet Easter rule that is a week late in some years, week labels carrying the calendar
+``legacy=True`` applies the legacy calendar rules, for comparison with reports built on a
+calendar that used them: weekdays numbered from Sunday but named from Monday (so the weekend is
+Friday and Saturday), a spreadsheet Easter rule that is a week late in some years, week labels carrying the calendar
 year, and fiscal-year labels joined with ``/`` in the months before the fiscal start.
 """
 

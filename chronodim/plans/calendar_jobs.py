@@ -188,7 +188,7 @@ FROM labelled
 
 # The calendar dimension as of 2026-06-30 with an April fiscal start.
 CALENDAR_DIM_SQL = _calendar_sql(legacy=False)
-# The same calendar with the original's weekday, Easter, week-label and fiscal-label rules.
+# The same calendar under the legacy weekday, Easter, week-label and fiscal-label rules.
 CALENDAR_DIM_LEGACY_SQL = _calendar_sql(legacy=True)
 
 # The holiday list for the calendar's years: 13 fixed and 6 Easter-based holidays a year.
