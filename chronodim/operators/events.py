@@ -214,18 +214,20 @@ def validate_log(log: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
     op = F.col(spec.op)
     known = [spec.hire, spec.change, spec.terminate]
     all_cols = log.columns
-    rows = log.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*all_cols)))
-
-    first_ingest = log.groupBy(spec.seq).agg(F.min(spec.ingested).alias("_first_ingest"))
-    first_hire = (log.where(op == spec.hire).groupBy(spec.key)
-                  .agg(F.min(spec.time).alias("_first_hire")))
+    # Copies and earlier deliveries are both found within an event: windows by event_seq and by
+    # all columns (which include event_seq) share one shuffle. First hires need one more, by key.
+    # Per-batch maxima form a table with one row per batch, broadcast back.
+    rows = (log.withColumn("_first_ingest",
+                           F.min(spec.ingested).over(Window.partitionBy(spec.seq)))
+            .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(spec.seq, *[
+                c for c in all_cols if c != spec.seq])))
+            .withColumn("_first_hire", F.min(F.when(op == spec.hire, F.col(spec.time)))
+                        .over(Window.partitionBy(spec.key))))
     batch_max = log.groupBy(spec.batch).agg(F.max(spec.time).alias("_bmax"))
     prior = Window.orderBy(spec.batch).rowsBetween(Window.unboundedPreceding, -1)
     marks = batch_max.select(spec.batch, F.max("_bmax").over(prior).alias("_prior_mark"))
 
-    checked = (rows.join(first_ingest, spec.seq, "left")
-               .join(first_hire, spec.key, "left")
-               .join(F.broadcast(marks), spec.batch, "left"))
+    checked = rows.join(F.broadcast(marks), spec.batch, "left")
     rules = F.array(
         F.when(op.isNull(), F.lit("op_null")),
         F.when(op.isNotNull() & ~op.isin(*known), F.lit("op_unknown")),
