@@ -9,6 +9,7 @@ The library is a set of DataFrame-to-DataFrame functions:
 * ``plans``      - end-to-end jobs taking ``(spark, data_dir)``: loads, refreshes, reports.
 * ``streaming``  - Structured Streaming versions of the dimension and hours loads.
 * ``models``     - the termination-risk model (Spark ML).
+* ``settings``   - the Spark settings the jobs are designed around, sized from the core count.
 """
 
 __version__ = "0.1.0"
