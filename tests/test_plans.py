@@ -61,3 +61,13 @@ def test_full_build_has_no_global_window_over_the_rows(spark, data_dir, monkeypa
         unpartitioned = "_key_part" in line and "employee_id" not in line
         assert unpartitioned or "employee_id" in line
     assert "rangepartitioning" in plan or "ReliableCheckpoint" in plan or "Scan ExistingRDD" in plan
+
+
+def test_reports_read_only_the_attributes_they_group_by(spark, data_dir):
+    plan = plan_of(report_jobs.monthly_absenteeism_by_job_title(spark, data_dir))
+    log_scans = [line for line in plan.split("\n")
+                 if "FileScan parquet" in line and "hr_event_log" in line]
+    assert log_scans
+    for scan in log_scans:
+        schema = scan.split("ReadSchema: ")[1]
+        assert "job_title" in schema and "name:" not in schema and "department" not in schema
