@@ -44,10 +44,12 @@ def hot_keys(facts: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> di
     """Keys with more than ``hot_key_rows`` rows, mapped to the number of salts they need.
 
     One aggregate over the key column (partial aggregation makes it cheap). The result has at
-    most ``rows / hot_key_rows`` entries; if it would exceed ``MAX_HOT_KEYS`` the threshold is
-    raised until it fits, so the inlined map stays small.
+    most ``rows / hot_key_rows`` entries and is capped at the ``MAX_HOT_KEYS`` largest, so the
+    inlined map stays small; keys beyond the cap are simply not split (results are unchanged).
+    NULL keys match no version and are never split.
     """
-    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_rows)
+    counts = (facts.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_rows))
     rows = counts.orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS + 1).collect()
     if len(rows) > MAX_HOT_KEYS:
         rows = rows[:MAX_HOT_KEYS]
