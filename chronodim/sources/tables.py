@@ -100,18 +100,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .parquet(path))
 
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables, under the cluster's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, registered with the context for ``checkpoint()``.
 
-    The folder comes from ``spark.checkpoint.dir`` (set by the cluster, or by tests); each call
-    returns a new sub-folder so runs never clobber each other.
+    ``spark.checkpoint.dir`` names it. A session without that setting uses a folder beside its
+    tables, under ``spark.sql.warehouse.dir``, which every executor reaches as well.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    base = base.rstrip("/")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's tables, under the cluster's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``; each call returns a new sub-folder so runs
+    never clobber each other.
+    """
+    base = ensure_checkpoint_dir(spark)
     return f"{base}/chronodim/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -121,12 +130,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between the steps of iterative jobs so a lost executor recomputes from the last
     checkpoint rather than from the start of the chain.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-        spark.sparkContext.setCheckpointDir(base)
+    ensure_checkpoint_dir(df.sparkSession)
     # Writing a checkpoint re-runs the plan after the counting job; caching it for the duration
     # of the checkpoint avoids computing it twice. The cache is dropped once the files exist.
     df.persist(StorageLevel.MEMORY_AND_DISK)
