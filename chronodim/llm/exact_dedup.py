@@ -58,11 +58,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text count as copies of each other, so one of them stays.
     """
-    sha = F.sha2(without_white_space(F.col("text")), 256)
-    kept = (exact_duplicates(docs.select("doc_id", "text")).where("kept").distinct()
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    same_row = Window.partitionBy("_id", "_sha").orderBy(F.char_length("text").desc())
-    return (docs.withColumn("_text_sha", sha)
-            .join(kept, (F.col("_text_sha") == F.col("_sha")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1")
-            .select(*docs.columns))
+    kept = exact_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id", "text_sha256").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.char_length("text").alias("n_chars"),
+                       F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
+    same = ((F.col("r.text_sha256") == F.col("k.text_sha256"))
+            & F.col("r.row.doc_id").eqNullSafe(F.col("k.doc_id")))
+    copies = Window.partitionBy("r.text_sha256", "r.row.doc_id").orderBy(F.col("n_chars").desc())
+    return (rows.alias("r").join(kept.alias("k"), same)
+            .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*"))

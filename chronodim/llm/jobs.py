@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.llm.exact_dedup import exact_duplicates
@@ -20,6 +20,7 @@ from chronodim.llm.source_mix import mix_sources
 from chronodim.llm.toxicity import toxicity_scores
 from chronodim.llm.trie_bpe import bpe_digests
 from chronodim.llm.unigram_counts import read_pieces, token_counts
+from chronodim.llm.vector_forest import vector_links
 
 SHARDS = 40
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -29,6 +30,15 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from training, to test the classifier on it."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all documents with the same text."""
     return exact_duplicates(documents(spark, data_dir))
@@ -73,13 +83,16 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document; a third of the ids is held out of training."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return (toxicity_scores(documents(spark, data_dir), labels, ~held_out)
-            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+    scores = toxicity_scores(documents(spark, data_dir), labels(spark, data_dir), ~held_out())
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def bpe_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return bpe_digests(documents(spark, data_dir), f"{folder}/word_bpe_49k.json")
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more."""
+    return vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.9)

@@ -55,9 +55,9 @@ def fill_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
                     .alias("target")))
 
 
-def _seeded(seed: int) -> Column:
+def _seeded(doc_id: Column, seed: int) -> Column:
     """Place of a document in the seeded order, from its id alone: 0 to 2^62 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 2)
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 2)
 
 
 def plan_mix(sized: DataFrame, weights: DataFrame, budget_share: float, max_epochs: float,
@@ -70,7 +70,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoc
     order locate the cut, so no task orders a whole source.
     """
     same = F.col("s.source").eqNullSafe(F.col("p.source"))
-    placed = sized.select("source", "size", _seeded(seed).alias("place"))
+    placed = sized.select("source", "size", _seeded(F.col("doc_id"), seed).alias("place"))
     placed = placed.withColumn("bucket", F.shiftright("place", 62 - BUCKETS.bit_length() + 1))
     buckets = stored(placed.groupBy("source", "bucket").agg(F.sum("size").alias("words")),
                      "mix-buckets")
@@ -113,14 +113,20 @@ def plan_mix(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoc
             .select("s.source", "s.source_size", "s.target", "s.whole", "s.cut", "p.extra"))
 
 
-def repetitions(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``times``, how often the mix takes the row."""
-    plan = plan.withColumnRenamed("source", "_source")
-    chosen = (F.col("_place") <= F.col("cut")) | F.coalesce(F.col("_place") == F.col("extra"), F.lit(False))
-    return (docs.withColumn("_place", _seeded(seed))
-            .join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .select(*docs.columns, "source_size", "target",
-                    (F.col("whole") + chosen.cast("long")).alias("times")))
+def _planned(docs: DataFrame, weights: tuple[float, ...], budget_share: float, max_epochs: float,
+             seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sizes (``doc_id, source, size``) and the plan made of them, both stored."""
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    plan = plan_mix(sized, rotating_weights(sized, weights), budget_share, max_epochs, seed)
+    return sized, stored(plan, "mix-plan")
+
+
+def _with_times(rows: DataFrame, plan: DataFrame, doc_id: str, source: str, seed: int) -> DataFrame:
+    """``rows`` joined with its source's plan, and ``times``: how often the mix takes the row."""
+    place = _seeded(F.col(doc_id), seed)
+    chosen = (place <= F.col("plan.cut")) | F.coalesce(place == F.col("plan.extra"), F.lit(False))
+    return (rows.join(plan.alias("plan"), F.col(source).eqNullSafe(F.col("plan.source")))
+            .withColumn("times", F.col("plan.whole") + chosen.cast("long")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], budget_share: float = 1.5,
@@ -130,21 +136,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], budget_share: float
     Returns ``doc_id, size, source_size, target, taken``. A NULL source is a source of its own; a
     NULL or blank text has no words and takes none; rows that repeat an id are chosen together.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")),
-                   "mix-sizes")
-    plan = stored(plan_mix(sized, rotating_weights(sized, weights), budget_share, max_epochs, seed),
-                  "mix-plan")
-    return repetitions(sized, plan, seed).select(
+    sized, plan = _planned(docs, weights, budget_share, max_epochs, seed)
+    return _with_times(sized.alias("d"), plan, "d.doc_id", "d.source", seed).select(
         "doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], budget_share: float = 1.5,
                     max_epochs: float = 2.0, seed: int = 29) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, columns unchanged."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")),
-                   "mix-sizes")
-    plan = stored(plan_mix(sized, rotating_weights(sized, weights), budget_share, max_epochs, seed),
-                  "mix-plan")
-    copies = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    return (repetitions(docs, plan, seed).where("times > 0")
-            .select(*docs.columns, copies.alias("_copy")).select(*docs.columns))
+    _, plan = _planned(docs, weights, budget_share, max_epochs, seed)
+    rows = docs.select(F.struct("*").alias("row"))
+    return (_with_times(rows, plan, "row.doc_id", "row.source", seed).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+            .select("row.*"))

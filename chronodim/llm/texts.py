@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 3_000_000
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``SLICE_BYTES``, and at least one row."""
     ends = _offsets(texts)[1:]
     start = 0
@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, object]], sc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in _slices(batch.column(len(keep))):
+            for start, stop in text_slices(batch.column(len(keep))):
                 part = batch.slice(start, stop - start)
                 made = work(part.column(len(keep)))
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]

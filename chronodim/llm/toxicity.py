@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.llm.texts import NO_LETTER, Words, map_texts, words_of
+from chronodim.llm.texts import NO_LETTER, Words, map_texts, text_slices, words_of
 
 BUCKETS = 1 << 18
 PREFIXES = (3, 4, 5, 6, 7)
@@ -171,11 +172,11 @@ class ConvolutionalClassifier:
 
 
 def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """Middle of the gap that separates the classes with the fewest mistakes, each class alike."""
+    """Middle of the gap that separates the classes with the fewest mistakes."""
     order = np.argsort(logits, kind="stable")
     value, label = logits[order], labels[order]
-    missed = np.cumsum(label) / label.sum()
-    accused = 1 - np.cumsum(1 - label) / (1 - label).sum()
+    missed = np.cumsum(label)
+    accused = (1 - label).sum() - np.cumsum(1 - label)
     at = int(np.argmin((missed + accused)[:-1]))
     return float(value[at] + value[at + 1]) / 2
 
@@ -212,20 +213,34 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, seed: in
             .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", "text", "toxic"))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column,
-                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
+def _trained(docs: DataFrame, labels: DataFrame, usable: Column) -> Broadcast:
+    rows = sorted(labelled_sample(docs, labels, usable).collect())
+    model = train_classifier([r.text for r in rows], [r.toxic for r in rows])
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
 
     ``labels`` has ``doc_id, toxic``; the classifier learns only from its rows for which ``usable``
     holds. Only the text enters a score. NULL, empty and wordless texts get the score of a text in
     which no filter responds; labels other than 0 and 1 are ignored.
     """
-    rows = sorted(labelled_sample(docs, labels, usable).collect())
-    model = train_classifier([r.text for r in rows], [r.toxic for r in rows])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _trained(docs, labels, usable)
 
     def work(texts: pa.Array) -> dict[str, object]:
         scores = shared.value.scores(texts)
         return {"score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32)}
 
-    return map_texts(docs, work, "score double, predicted int", keep=keep)
+    return map_texts(docs, work, "score double, predicted int")
+
+
+def without_toxic_documents(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """The rows of ``docs`` that score below ``THRESHOLD``, all columns unchanged."""
+    shared = _trained(docs, labels, usable)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.scores(texts.slice(a, b - a)) for a, b in text_slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return docs.where(F.arrow_udf(scores, "double")(F.coalesce("text", F.lit(""))) < THRESHOLD)
