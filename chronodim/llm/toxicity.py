@@ -162,7 +162,7 @@ class ConvolutionalClassifier:
         self.shift[:] = target - best_cut(logits, labels)
         for k in range(len(self.shift)):
             own = language == k
-            if np.bincount(labels[own], minlength=2).min() >= 10:
+            if np.bincount(labels[own], minlength=2).min() >= 5:
                 self.shift[k] = target - best_cut(logits[own], labels[own])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
