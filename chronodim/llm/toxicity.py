@@ -51,6 +51,10 @@ class Texts:
     language: np.ndarray
 
 
+#: Some texts with their labels.
+Batch = tuple[Texts, np.ndarray]
+
+
 def _language(words: Words) -> np.ndarray:
     """Index of the language with most function words in each text; the last one: none found."""
     counts = np.zeros((len(FUNCTION_WORDS) + 1, len(words.first) - 1), np.int64)
@@ -70,7 +74,7 @@ def features_of(texts: pa.Array) -> Texts:
     # A word that ends with the prefix has no such beginning: it is that word, not a form of it.
     hashes += [np.where(size > n, words.prefix_hash(where, n) + np.uint64(n), hashes[0]) for n in PREFIXES]
     rows = np.stack([h % np.uint64(BUCKETS) for h in hashes], 1)
-    return Texts(rows.astype(np.int64), which, words.first, _language(words))
+    return Texts(rows.astype(np.int32), which.astype(np.int32), words.first, _language(words))
 
 
 class ConvolutionalClassifier:
@@ -84,16 +88,17 @@ class ConvolutionalClassifier:
         self.bias = float(np.log(prior / (1 - prior)))
         self.shift = np.zeros(len(FUNCTION_WORDS) + 1)
 
-    def start_from_log_odds(self, texts: Texts, labels: np.ndarray) -> None:
+    def start_from_log_odds(self, batches: list[Batch]) -> None:
         """First dimension: how much more often a feature occurs in toxic texts than in others."""
-        counts = np.zeros((2, BUCKETS))
-        for i, label in enumerate(labels):
-            words = np.unique(texts.which[texts.first[i]:texts.first[i + 1]])
-            counts[label, np.unique(texts.features[words])] += 1
-        texts_of = np.bincount(labels, minlength=2)
+        counts, texts_of = np.zeros((2, BUCKETS)), np.zeros(2)
+        for texts, labels in batches:
+            texts_of += np.bincount(labels, minlength=2)
+            for i, label in enumerate(labels):
+                words = np.unique(texts.which[texts.first[i]:texts.first[i + 1]])
+                counts[label, np.unique(texts.features[words])] += 1
         share = counts / texts_of[:, None] + SMOOTHING / texts_of.min()
         self.embedding[:, 0] = np.log(share[1] / share[0])
-        self.bias = -float(np.median(self.logits(texts)))
+        self.bias = -float(np.median(np.concatenate([self.logits(texts) for texts, _ in batches])))
 
     def _pooled(self, texts: Texts, place: np.ndarray | None = None) -> np.ndarray:
         """Largest response of every filter in each text; 0 where the text has too few words.
@@ -125,7 +130,7 @@ class ConvolutionalClassifier:
     def logits(self, texts: Texts) -> np.ndarray:
         return self._pooled(texts) @ self.output + self.bias
 
-    def train(self, batches: list[tuple[Texts, np.ndarray]], rate: float = 0.05) -> None:
+    def train(self, batches: list[Batch], rate: float = 0.05) -> None:
         """Adagrad on the logistic loss; a text's gradient reaches the words that won the pooling."""
         squares = [np.full(a.shape, 1e-2, np.float32) for a in (self.embedding, self.filters, self.output)]
         offsets = np.repeat(np.cumsum([0, *WIDTHS[:-1]]), FILTERS)
@@ -193,12 +198,17 @@ def train_classifier(texts: list[str], labels: list[int], seed: int = 5) -> Conv
     checked, fitted = order[::5], np.delete(order, np.s_[::5])
     if len(np.unique(marks[checked])) < 2 or len(np.unique(marks[fitted])) < 2:
         checked = fitted = order
-    part = lambda rows: features_of(pa.array([texts[i] for i in rows], pa.large_string()))
-    model.start_from_log_odds(part(fitted), marks[fitted])
-    batches = [(part(rows), marks[rows]) for rows in np.array_split(fitted, -(-len(fitted) // BATCH))]
-    model.train(batches * EPOCHS)
-    held = part(checked)
-    model.calibrate(model.logits(held), marks[checked], held.language)
+
+    def batches(rows: np.ndarray) -> list[Batch]:
+        return [(features_of(pa.array([texts[i] for i in some], pa.large_string())), marks[some])
+                for some in np.array_split(rows, -(-len(rows) // BATCH))]
+
+    learnt = batches(fitted)
+    model.start_from_log_odds(learnt)
+    model.train(learnt * EPOCHS)
+    held = batches(checked)
+    model.calibrate(np.concatenate([model.logits(found) for found, _ in held]), marks[checked],
+                    np.concatenate([found.language for found, _ in held]))
     return model
 
 
