@@ -1,13 +1,13 @@
-"""Near-duplicate texts: an exact Jaccard join of word n-gram sets.
+"""Near-duplicate texts: a Jaccard join of word n-gram sets.
 
-Sets are hashed, and equal sets count once. Only sets of like size can be similar, so they are
-joined band by band of sizes. In a band, similar sets differ in a known number of shingles at
-most. Cutting the hash range into one tile more than that leaves at least one tile in which two
-similar sets are equal: sets that agree in a tile are candidates, and no similar pair is missed.
+Sets are hashed, and equal sets count once. Only sets of like size can be similar, so they meet
+in tiles of one size band and one bucket of smallest hashes. Each set enters ``TILES`` tiles, with
+so many smallest hashes for each that two sets at the threshold itself miss each other in all of
+them with a chance below ``MISSED``.
 
-Candidates form families. Within one, a bitmap of hashed shingles stands for each set: every bit
-that one set has and the other lacks is a shingle they do not share, which bounds their overlap
-from above. What passes is decided by intersecting the sorted sets.
+Sets that share a tile form families. Within one, a bitmap of hashed shingles stands for each
+set: every bit that one set has and the other lacks is a shingle they do not share, which bounds
+their overlap from above. What passes is decided by intersecting the sorted sets.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from chronodim.llm.texts import Words, map_texts, mixed, words_of
 
 # Sizes in one band differ by this factor at most.
 BAND = 1.5
+TILES = 32
+MISSED = 1e-7
 # Sets compared in one task; larger families are compared block against block.
 BLOCK = 4000
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -72,28 +74,28 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def _tile_keys(hashes: np.ndarray, first: np.ndarray, rows: np.ndarray, band: np.ndarray,
-               percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each set in ``rows``, a key per tile of its hashes in that tile; and keys per set."""
-    largest = BAND_STARTS[band + 1] - 1
-    tiles = 2 * largest * (100 - percent) // (100 + percent) + 1
-    begin = np.concatenate([[0], np.cumsum(tiles)])
-    sizes = (first[1:] - first[:-1])[rows]
-    flat = np.arange(sizes.sum()) + np.repeat(first[rows] - (np.cumsum(sizes) - sizes), sizes)
-    values = hashes[flat]
-    tile = (values >> np.uint64(32)) * np.repeat(tiles, sizes).astype(np.uint64) >> np.uint64(32)
-    slot = tile.astype(np.int64) + np.repeat(begin[:-1], sizes)
-    sums = np.zeros(begin[-1], np.uint64)
-    if len(slot):  # hashes are sorted, and so are their slots
-        edges = np.flatnonzero(np.diff(slot, prepend=-1))
-        sums[slot[edges]] = np.add.reduceat(mixed(values), edges)
-    number = np.arange(begin[-1]) - np.repeat(begin[:-1], tiles)
-    place = (np.repeat(band, tiles).astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)
-    return mixed(sums + mixed(place)), tiles
+def hashes_per_tile(percent: int) -> int:
+    """The most smallest hashes a tile can ask for while ``MISSED`` holds at the threshold."""
+    agree = 1 - MISSED ** (1 / TILES)
+    return max(1, int(np.log(agree) / np.log(min(percent, 99) / 100)))
+
+
+def _tile_keys(hashes: np.ndarray, first: np.ndarray, per_tile: int) -> np.ndarray:
+    """For each non-empty set and tile, a hash of its smallest hashes under that tile's orders."""
+    orders = np.random.default_rng(31).integers(1, 1 << 63, (TILES, per_tile)).astype(np.uint64)
+    keys = np.zeros((len(first) - 1, TILES), np.uint64)
+    for t in range(TILES):
+        for i in range(per_tile):
+            order = orders[t, i] * np.uint64(2) + np.uint64(1)
+            smallest = np.minimum.reduceat(hashes * order, first[:-1])
+            keys[:, t] = mixed(keys[:, t] + mixed(smallest + _STEPS[i % 8]))
+        keys[:, t] += np.uint64(t)
+    return keys
 
 
 def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, keys``: set hashes, and tile keys once per set and task."""
+    per_tile = hashes_per_tile(percent)
     seen: set[tuple[int, int]] = set()  # each task starts with its own empty copy
 
     def work(texts: pa.Array) -> dict[str, object]:
@@ -106,15 +108,19 @@ def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 seen.add(pair)
                 fresh[i] = True
         rows = np.flatnonzero(fresh)
+        keys = np.zeros((0, TILES), np.uint64)
+        if len(rows):
+            picked = np.concatenate([hashes[first[i]:first[i + 1]] for i in rows])
+            keys = _tile_keys(picked, np.concatenate([[0], np.cumsum(sizes[rows])]), per_tile)
+        # A set also meets the next band if sets there can be large enough to be similar.
         band = np.searchsorted(BAND_STARTS, sizes[rows], "right") - 1
-        upper = np.flatnonzero(100 * sizes[rows] >= percent * BAND_STARTS[band + 1])
-        all_rows = np.concatenate([rows, rows[upper]])
-        keys, per_row = _tile_keys(hashes, first, all_rows, np.concatenate([band, band[upper] + 1]), percent)
-        by_row = np.argsort(np.repeat(all_rows, per_row), kind="stable")
-        count = np.bincount(all_rows, per_row, len(sizes)).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+        both = 100 * sizes[rows] >= percent * BAND_STARTS[band + 1]
+        by_row: list[np.ndarray | None] = [None] * len(sizes)
+        lower, upper = (mixed(keys + ((band + i).astype(np.uint64) * _STEPS[0])[:, None]) for i in (0, 1))
+        for i, row in enumerate(rows):
+            by_row[row] = (np.concatenate([lower[i], upper[i]]) if both[i] else lower[i]).view(np.int64)
         return {"n_shingles": sizes, "set_a": set_a.view(np.int64), "set_b": set_b.view(np.int64),
-                "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[by_row].view(np.int64)))}
+                "keys": by_row}
 
     return map_texts(docs, work, "n_shingles long, set_a long, set_b long, keys array<long>")
 
@@ -208,7 +214,8 @@ def _verified(texts: DataFrame, width: int, percent: int) -> DataFrame:
     sets = map_texts(texts, work, "shingles array<long>", keep=("doc_id", "family", "blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tiles = (sets.select("doc_id", "family", "shingles", block.alias("own"), other.alias("other"))
+    tiles = (stored(sets, "family-shingles")
+             .select("doc_id", "family", "shingles", block.alias("own"), other.alias("other"))
              .select("doc_id", "family", "shingles", F.least("own", "other").alias("one"),
                      F.greatest("own", "other").alias("two")))
     return tiles.groupBy("family", "one", "two").applyInArrow(link, "a long, b long")
