@@ -240,7 +240,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     members = sets.join(families, "set_a").select("set_id", "family")
     size = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = stored(members.join(size, "family"), "family-members")
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("set_id"))
+    # One plan at every size: texts are shuffled whether the members are few or many.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("set_id"))
     groups = connected_components(_verified(texts, width, percent))
 
     classes = stored(sets.join(groups, F.col("set_id") == F.col("node"), "left")
