@@ -182,7 +182,8 @@ def after_mark(events: DataFrame, mark: dt.datetime | None, spec: EventSpec = EM
     """
     if mark is None:
         return events
-    return events.where(F.col(spec.time) > F.lit(mark))
+    # A datetime literal would carry the process's time zone into the session's.
+    return events.where(F.col(spec.time) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def new_events(log: DataFrame, mark: dt.datetime | None, spec: EventSpec = EMPLOYEE) -> DataFrame:

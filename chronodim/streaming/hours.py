@@ -59,11 +59,11 @@ def watermarked_daily_totals(hours_stream: DataFrame, lateness: str = "3 days")
     timed = (hours_stream.where(F.col("work_date").isNotNull())
              .withColumn("event_time", F.col("work_date").cast("timestamp")))
     return (timed.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "1 day").alias("day"))
+            .groupBy("event_time")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("hours_available").alias("available"),
                  F.sum("hours_worked").alias("worked"))
-            .select(F.to_date(F.col("day.start")).alias("work_date"), "rows", "available",
+            .select(F.to_date("event_time").alias("work_date"), "rows", "available",
                     "worked"))
 
 

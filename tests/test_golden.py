@@ -1,4 +1,4 @@
-"""The hand-derived sample: five employees, a full load, an increment, yearly measures, hours."""
+"""A hand-derived sample: a full load, an increment, yearly measures and keyed hours."""
 
 from __future__ import annotations
 
@@ -16,45 +16,33 @@ from chronodim.operators.hours import key_hours
 D = dt.date
 OPEN = D(9999, 12, 31)
 
-# Batch 1 is the full load, batch 2 the increment. Branches are letters; people are invented.
+# Invented for the test: employee 11 leaves and returns, 12 changes twice on one day and leaves in
+# the second batch, 13 moves in the second batch.
 BATCH1 = [
-    (98, "HIRE", "2021-12-07 08:40:23", "A"),
-    (100, "HIRE", "2022-01-17 09:10:17", "A"),
-    (143, "HIRE", "2022-02-05 13:00:00", "A"),
-    (100, "CHANGE", "2023-02-20 15:00:00", "A"),
-    (98, "CHANGE", "2023-03-01 14:00:00", "B"),
-    (143, "CHANGE", "2023-04-07 15:00:00", "A"),
-    (202, "HIRE", "2023-04-29 10:00:00", "C"),
-    (298, "HIRE", "2023-07-14 15:00:00", "B"),
-    (100, "CHANGE", "2024-03-05 08:00:00", "A"),
-    (202, "CHANGE", "2024-09-19 11:00:00", "B"),
-    (100, "CHANGE", "2024-10-10 09:00:00", "A"),
-    (98, "CHANGE", "2024-11-05 10:00:00", "B"),
-    (298, "TERMINATE", "2024-11-10 08:00:00", "C"),
-    (100, "TERMINATE", "2024-12-13 13:00:00", "A"),
-    (143, "CHANGE", "2024-12-15 09:00:00", "A"),
+    (11, "HIRE", "2022-03-14 09:00:00", "A"),
+    (12, "HIRE", "2022-05-02 08:30:00", "B"),
+    (11, "CHANGE", "2022-09-01 10:00:00", "B"),
+    (12, "CHANGE", "2023-01-10 09:00:00", "A"),
+    (12, "CHANGE", "2023-01-10 14:00:00", "C"),
+    (11, "TERMINATE", "2023-06-30 17:00:00", "B"),
+    (13, "HIRE", "2023-07-03 09:00:00", "C"),
+    (11, "HIRE", "2023-10-02 09:00:00", "A", D(2023, 10, 2)),
 ]
 BATCH2 = [
-    (98, "TERMINATE", "2025-01-28 10:00:00", "B"),
-    (143, "CHANGE", "2025-01-29 09:00:00", "A"),
+    (12, "TERMINATE", "2024-04-16 12:00:00", "C"),
+    (13, "CHANGE", "2024-05-06 08:00:00", "B"),
 ]
 
 # (employee_sk, employee_id, branch, valid_from, valid_to, termination_date, is_current)
 EXPECTED = [
-    (1, 98, "A", D(2021, 12, 7), D(2023, 2, 28), None, 0),
-    (2, 100, "A", D(2022, 1, 17), D(2023, 2, 19), None, 0),
-    (3, 143, "A", D(2022, 2, 5), D(2023, 4, 6), None, 0),
-    (4, 100, "A", D(2023, 2, 20), D(2024, 3, 4), None, 0),
-    (5, 98, "B", D(2023, 3, 1), D(2024, 11, 4), None, 0),
-    (6, 143, "A", D(2023, 4, 7), D(2024, 12, 14), None, 0),
-    (7, 202, "C", D(2023, 4, 29), D(2024, 9, 18), None, 0),
-    (8, 298, "B", D(2023, 7, 14), D(2024, 11, 9), D(2024, 11, 9), 0),
-    (9, 100, "A", D(2024, 3, 5), D(2024, 10, 9), None, 0),
-    (10, 202, "B", D(2024, 9, 19), OPEN, None, 1),
-    (11, 100, "A", D(2024, 10, 10), D(2024, 12, 12), D(2024, 12, 12), 0),
-    (12, 98, "B", D(2024, 11, 5), D(2025, 1, 27), D(2025, 1, 27), 0),
-    (13, 143, "A", D(2024, 12, 15), D(2025, 1, 28), None, 0),
-    (14, 143, "A", D(2025, 1, 29), OPEN, None, 1),
+    (1, 11, "A", D(2022, 3, 14), D(2022, 8, 31), None, 0),
+    (2, 12, "B", D(2022, 5, 2), D(2023, 1, 9), None, 0),
+    (3, 11, "B", D(2022, 9, 1), D(2023, 6, 29), D(2023, 6, 29), 0),
+    (4, 12, "A", D(2023, 1, 10), D(2023, 1, 9), None, 0),
+    (5, 12, "C", D(2023, 1, 10), D(2024, 4, 15), D(2024, 4, 15), 0),
+    (6, 13, "C", D(2023, 7, 3), D(2024, 5, 5), None, 0),
+    (7, 11, "A", D(2023, 10, 2), OPEN, None, 1),
+    (8, 13, "B", D(2024, 5, 6), OPEN, None, 1),
 ]
 
 COLS = ["employee_sk", "employee_id", "branch", "valid_from", "valid_to", "termination_date",
@@ -74,8 +62,8 @@ def logs(spark):
 
 def test_full_load_of_first_batch(spark, logs):
     dim = scd2.to_dimension(scd2.scd2_full(logs[0]))
-    expected = [r for r in EXPECTED if r[0] <= 13]
-    expected = [r[:4] + ((OPEN, None, 1) if r[0] in (12, 13) else r[4:]) for r in expected]
+    expected = [r for r in EXPECTED if r[0] <= 7]
+    expected = [r[:4] + ((OPEN, None, 1) if r[0] in (5, 6) else r[4:]) for r in expected]
     assert _rows(dim) == expected
 
 
@@ -94,15 +82,13 @@ def test_full_load_of_both_batches_equals_golden(spark, logs, monkeypatch):
 
 def test_yearly_measures(spark, logs):
     dim = scd2.to_dimension(scd2.scd2_full(logs[1]))
-    spec = C.CalendarSpec(D(2021, 1, 1), D(2025, 6, 30))
+    spec = C.CalendarSpec(D(2022, 1, 1), D(2024, 12, 31))
     cal = C.calendar_dimension(spark, spec)
     plain = {r["year"]: r for r in M.turnover_table(dim, cal, ["year"], [], spec.start, spec.end,
                                                      bucket="year").collect()}
     zero = {r["year"]: r for r in M.turnover_table(dim, cal, ["year"], [], spec.start, spec.end,
                                                     blank_as_zero=True, bucket="year").collect()}
-    expected = {2021: (1, None, 1, 1.0, 0.5), 2022: (2, None, 3, 2 / 3, 1 / 3),
-                2023: (2, None, 5, 2 / 5, 1 / 5), 2024: (None, 2, 5, 2 / 5, 1 / 5),
-                2025: (None, 1, 3, 1 / 3, 1 / 6)}
+    expected = {2022: (2, None, 2, 1.0, 0.5), 2023: (2, 1, 3, 0.5, 0.5), 2024: (None, 1, 3, 1 / 3, 1 / 6)}
     for year, (h, t, a, turnover, turnover_zero) in expected.items():
         r = plain[year]
         assert (r["hires"], r["terminations"], r["active"]) == (h, t, a)
@@ -110,33 +96,46 @@ def test_yearly_measures(spark, logs):
         assert zero[year]["turnover"] == pytest.approx(turnover_zero)
 
 
+def test_incremental_rerun_in_another_time_zone(spark, logs):
+    """Log times have no zone: neither the session's nor the process's zone moves the mark."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            full = scd2.to_dimension(scd2.scd2_full(logs[1]))
+            assert _rows(scd2.scd2_incremental(full, logs[1])) == EXPECTED
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_hours_keying_and_absenteeism(spark, logs):
     dim = scd2.to_dimension(scd2.scd2_full(logs[1]))
     # (employee_id, day, available, worked, expected key): invented hours for the sample.
     cases = [
-        (98, "06/12/2021", 8.0, 8.0, None),    # before hire
-        (98, "28/02/2023", 8.0, 6.0, 1),       # last day of a version
-        (98, "01/03/2023", 8.0, 9.0, 5),       # first day of the next; overtime
-        (298, "09/11/2024", 8.0, 4.0, 8),      # day before termination
-        (298, "10/11/2024", 8.0, 7.0, None),   # termination day
-        (999, "02/01/2025", 8.0, 8.0, None),   # unknown employee
-        (143, "29/01/2025", 0.0, 0.0, 14),     # zero denominator
+        (11, "13/03/2022", 8.0, 8.0, None),    # before hire
+        (11, "31/08/2022", 8.0, 6.0, 1),       # last day of a version
+        (11, "01/09/2022", 8.0, 9.0, 3),       # first day of the next; overtime
+        (11, "29/06/2023", 8.0, 4.0, 3),       # day before termination
+        (11, "30/06/2023", 8.0, 7.0, None),    # termination day
+        (12, "10/01/2023", 8.0, 8.0, 5),       # two changes on this day: the later holds
+        (999, "02/01/2024", 8.0, 8.0, None),   # unknown employee
+        (13, "06/05/2024", 0.0, 0.0, 8),       # zero denominator
     ]
     hours = make_hours(spark, [c[:4] for c in cases])
     fact = key_hours(hours, dim)
     got = sorted((r["employee_id"], r["work_date"], r["employee_sk"]) for r in fact.collect())
     want = sorted((c[0], dt.datetime.strptime(c[1], "%d/%m/%Y").date(), c[4]) for c in cases)
     assert got == want
-    spec = C.CalendarSpec(D(2021, 1, 1), D(2025, 6, 30))
+    spec = C.CalendarSpec(D(2022, 1, 1), D(2024, 12, 31))
     cal = C.calendar_dimension(spark, spec)
     total = M.absenteeism(fact.withColumn("all", F.lit(1)), cal, [], ["all"]).first()
-    assert total["absenteeism"] == pytest.approx(6 / 48)
+    assert total["absenteeism"] == pytest.approx(6 / 56)
 
 
 def test_hot_key_salting_gives_the_same_keys(spark, logs):
     dim = scd2.to_dimension(scd2.scd2_full(logs[1]))
-    rows = [(143, f"{d:02d}/05/2024", 8.0, 7.0) for d in range(1, 32)] * 3
-    rows += [(98, "01/03/2023", 8.0, 8.0), (100, "15/06/2022", 8.0, 8.0)]
+    rows = [(13, f"{d:02d}/05/2024", 8.0, 7.0) for d in range(1, 32)] * 3
+    rows += [(11, "01/09/2022", 8.0, 8.0), (12, "15/06/2022", 8.0, 8.0)]
     hours = make_hours(spark, rows)
     plain = sorted(map(tuple, key_hours(hours, dim, hot_key_rows=None).collect()))
     salted = sorted(map(tuple, key_hours(hours, dim, hot_key_rows=10).collect()))
