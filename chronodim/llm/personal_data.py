@@ -195,8 +195,10 @@ def span_list(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redacted(text: str, spans: list) -> str:
+def redacted(text: str | None, spans: list | None) -> str | None:
     """``text`` with entities named by kind, and revealing terms generalised or removed."""
+    if not text or not spans:
+        return text
     out, at = [], 0
     for start, kind, end in spans:
         if start < at:
@@ -210,9 +212,9 @@ def redacted(text: str, spans: list) -> str:
 
 def sanitised_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every sensitive span of ``text`` replaced; NULL texts stay NULL."""
-    spans = personal_spans(docs).where(F.size("spans") > 0).select(F.col("row").alias("_row"), "spans")
+    spans = personal_spans(docs).where(F.size("spans") > 0).select(
+        F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     redact = F.udf(redacted, "string")
     marked = (docs.withColumn("_key", F.xxhash64("doc_id", "text"))
               .join(spans.dropDuplicates(["_row"]), F.col("_key") == F.col("_row"), "left"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact("text", "spans"))
-    return marked.withColumn("text", text).select(*docs.columns)
+    return marked.withColumn("text", redact("text", "_spans")).select(*docs.columns)
