@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.operators import events as E
+from chronodim.sources.tables import cut_lineage
 
 NUMERIC = ["tenure_days", "days_in_version", "versions", "branch_moves", "available_12m",
            "worked_12m", "absence_12m", "overtime_12m", "days_12m"]
@@ -118,13 +119,19 @@ def pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """Categories as text that is never NULL or empty, which the encoder could not name."""
+    return rows.withColumns({c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("(none)"))
+                             for c in CATEGORICAL})
+
+
 def fit(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return pipeline(reg_param).fit(train.fillna("", subset=CATEGORICAL))
+    return pipeline(reg_param).fit(_named(train))
 
 
 def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
     """Probability of termination within the horizon for each (employee, snapshot)."""
-    scored = model.transform(feats.fillna("", subset=CATEGORICAL))
+    scored = model.transform(_named(feats))
     return scored.select("employee_id", F.col("snapshot").alias("scored_on"),
                          vector_to_array("probability")[1].alias("probability"))
 
@@ -134,5 +141,6 @@ def termination_risk(dim: DataFrame, hours: DataFrame, events: DataFrame, as_of:
     """Fit on snapshots whose horizon has passed by ``as_of``; score active employees on it."""
     last_train = as_of - dt.timedelta(days=horizon_days)
     dates = snapshot_dates(first_snapshot, last_train)
-    model = fit(training_set(dim, hours, events, dates, horizon_days))
+    # Every fitting step reads the training rows, so they are computed once and stored.
+    model = fit(cut_lineage(training_set(dim, hours, events, dates, horizon_days)))
     return score(model, features(dim, hours, [as_of]))

@@ -79,9 +79,6 @@ CALENDAR_COLUMNS = [
     "fiscal_month_abbr", "fiscal_quarter",
 ]
 
-# Calendars up to this many days are broadcast to joins (about 550 years).
-BROADCAST_MAX_DAYS = 200_000
-
 
 @dataclass(frozen=True)
 class CalendarSpec:
@@ -281,11 +278,6 @@ def calendar_dimension(spark: SparkSession, spec: CalendarSpec) -> DataFrame:
     return cal.select(*CALENDAR_COLUMNS)
 
 
-def calendar_for_join(calendar: DataFrame, spec: CalendarSpec) -> DataFrame:
-    """The calendar, marked for broadcast when its known size allows it."""
-    return F.broadcast(calendar) if spec.days <= BROADCAST_MAX_DAYS else calendar
-
-
 def period_bounds(calendar: DataFrame, grain: list[str]) -> DataFrame:
     """First and last calendar date of each period of ``grain`` (envelope across years)."""
     return calendar.groupBy(*grain).agg(F.min("date").alias("first_date"),

@@ -216,14 +216,16 @@ def validate_log(log: DataFrame, spec: EventSpec = EMPLOYEE) -> DataFrame:
     known = [spec.hire, spec.change, spec.terminate]
     all_cols = log.columns
     # Copies and earlier deliveries are both found within an event: windows by event_seq and by
-    # all columns (which include event_seq) share one shuffle. First hires need one more, by key.
+    # all columns (which include event_seq) share one shuffle. First hires, one row per key, are
+    # aggregated before they meet the log.
     # Per-batch maxima form a table with one row per batch, broadcast back.
+    first_hires = (log.where(op == spec.hire).groupBy(spec.key)
+                   .agg(F.min(spec.time).alias("_first_hire")))
     rows = (log.withColumn("_first_ingest",
                            F.min(spec.ingested).over(Window.partitionBy(spec.seq)))
             .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(spec.seq, *[
                 c for c in all_cols if c != spec.seq])))
-            .withColumn("_first_hire", F.min(F.when(op == spec.hire, F.col(spec.time)))
-                        .over(Window.partitionBy(spec.key))))
+            .join(first_hires, spec.key, "left"))
     batch_max = log.groupBy(spec.batch).agg(F.max(spec.time).alias("_bmax"))
     prior = Window.orderBy(spec.batch).rowsBetween(Window.unboundedPreceding, -1)
     marks = batch_max.select(spec.batch, F.max("_bmax").over(prior).alias("_prior_mark"))

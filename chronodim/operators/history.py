@@ -5,6 +5,8 @@ All are per-key windows over the dimension or the log, ordered by surrogate key
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -61,6 +63,24 @@ def branch_transfers(dim: DataFrame, key: str = "employee_id", sk: str = "employ
             .agg(F.count(F.lit(1)).alias("transfers")))
 
 
+def cohort_retention(spells: DataFrame, as_of: dt.date) -> DataFrame:
+    """Share of each year's hires still employed on each anniversary of their start.
+
+    ``spells`` come from ``employment_spells``; a rehire is a new spell. Only spells whose n-th
+    anniversary lies on or before ``as_of`` count in the row of ``years = n``. Someone hired on 29
+    February has the anniversary on 28 February in common years.
+    """
+    start, day = F.year("start_date"), F.add_months("start_date", F.col("years") * 12)
+    reached = (spells.where(start < as_of.year)
+               .select("start_date", "end_date", start.alias("cohort"),
+                       F.explode(F.sequence(F.lit(1), F.lit(as_of.year) - start)).alias("years"))
+               .withColumn("_day", day).where(F.col("_day") <= F.lit(as_of)))
+    stayed = F.col("end_date").isNull() | (F.col("end_date") >= F.col("_day"))
+    return (reached.groupBy("cohort", "years")
+            .agg(F.count(F.lit(1)).alias("observed"), F.count_if(stayed).alias("retained"))
+            .withColumn("retention", F.col("retained") / F.col("observed")))
+
+
 def employment_spells(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> DataFrame:
     """Split each key's events into spells ended by terminations, counting rehires.
 

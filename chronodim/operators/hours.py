@@ -7,21 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.functions import dates as D
-from chronodim.operators.temporal import HOT_KEY_ROWS, point_in_time_join
+from chronodim.operators.temporal import point_in_time_join
 from chronodim.sources.tables import FACT_COLUMNS
 
 STAGED_COLUMNS = ["employee_id", "work_date", "hours_available", "hours_worked"]
 
 
 def key_hours(hours: DataFrame, dim: DataFrame, carry: list[str] | tuple[str, ...] = (),
-              hot_key_rows: int | None = HOT_KEY_ROWS, sk: str = "employee_sk") -> DataFrame:
+              sk: str = "employee_sk") -> DataFrame:
     """Every staged row with the key (``sk``) of the version valid on its date, NULL when none.
 
     Repeated rows are kept; the row count never changes.
     """
-    return point_in_time_join(hours.select(*STAGED_COLUMNS), dim, sk=sk, carry=carry,
-                              hot_key_rows=hot_key_rows)
+    return point_in_time_join(hours.select(*STAGED_COLUMNS), dim, sk=sk, carry=carry)
 
 
 def fact_mark(fact: DataFrame) -> dt.date | None:
@@ -34,13 +32,12 @@ def hours_after(hours: DataFrame, mark: dt.date | None) -> DataFrame:
     return hours if mark is None else hours.where(F.col("work_date") > F.lit(mark))
 
 
-def rekey_missing(fact: DataFrame, dim: DataFrame,
-                  hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def rekey_missing(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Give unkeyed fact rows the key of the version now valid on their date; keyed rows stay."""
     keyed = fact.where(F.col("employee_sk").isNotNull())
     missing = fact.where(F.col("employee_sk").isNull()).select(*STAGED_COLUMNS)
     return keyed.select(*FACT_COLUMNS).unionByName(
-        key_hours(missing, dim, hot_key_rows=hot_key_rows).select(*FACT_COLUMNS))
+        key_hours(missing, dim).select(*FACT_COLUMNS))
 
 
 def duplicate_days(hours: DataFrame) -> DataFrame:
@@ -71,16 +68,15 @@ def unkeyed_reasons(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Why unkeyed facts found no version: NULL date, unknown employee, before the first
     version, or outside every version (after termination, in a rehire gap, inverted only)."""
     first = dim.groupBy("employee_id").agg(F.min("valid_from").alias("_first_from"))
-    unkeyed = fact.where(F.col("employee_sk").isNull()).join(first, "employee_id", "left")
+    # One row per employee and day before the join, so a very common employee stays small.
+    days = (fact.where(F.col("employee_sk").isNull()).groupBy("employee_id", "work_date")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum("hours_worked").alias("_worked")))
+    unkeyed = days.join(first, "employee_id", "left")
     reason = (F.when(F.col("work_date").isNull(), "null_date")
               .when(F.col("_first_from").isNull(), "unknown_employee")
               .when(F.col("work_date") < F.col("_first_from"), "before_first_version")
               .otherwise("outside_versions"))
     return (unkeyed.groupBy(reason.alias("reason"))
-            .agg(F.count(F.lit(1)).alias("rows"),
+            .agg(F.sum("_rows").alias("rows"),
                  F.count_distinct("employee_id").alias("employees"),
-                 F.sum("hours_worked").alias("hours_worked")))
-
-
-def month_of(df: DataFrame, date_col: str = "work_date") -> DataFrame:
-    return df.withColumn("month_key", D.month_key(date_col))
+                 F.sum("_worked").alias("hours_worked")))

@@ -1,22 +1,14 @@
-"""Dense surrogate keys in a global order, without funnelling large data through one task.
+"""Dense surrogate keys in a global order, by one path at every size and through no single task.
 
-``row_number()`` over an unpartitioned window moves every row to a single partition, which is
-only acceptable below a checked size. Above it:
+1. The rows are range-partitioned on the (unique) order columns and sorted within each partition,
+   so every partition is a contiguous slice of the global order. The order columns end in a unique
+   sequence number, so even one very common timestamp is spread over partitions.
+2. The slices are written once to the shared checkpoint folder, each row with its slice number and
+   its position in the slice. The input is computed once, and a lost executor rereads the files.
+3. The largest position of each slice gives its length. A running sum over the slices - one row
+   each - gives every slice its starting offset, which is broadcast back and added.
 
-1. range-partition the rows on the (unique) order columns and sort within each partition, so
-   partition ``p`` holds a contiguous, sorted slice of the global order; the order columns end
-   in a unique sequence number, so even a single hot timestamp is spread across partitions;
-   this layout is checkpointed once to the shared checkpoint folder, because range boundaries
-   come from sampling and a second evaluation could cut the data elsewhere;
-2. number rows inside each partition from ``monotonically_increasing_id`` (its low 33 bits are
-   the row's position in its partition);
-3. count the rows of each partition - one row per partition, a table whose size is bounded by
-   the partition count - and turn the counts into starting offsets with a running sum;
-4. broadcast the offsets back and add them.
-
-The result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``offset`` for any input
-partitioning, and it is recomputed identically if an executor is lost, because both the counts
-and the numbering read the same checkpointed partitions.
+The result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``offset``.
 """
 
 from __future__ import annotations
@@ -25,45 +17,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chronodim.sources.tables import cut_lineage
-
-_PART, _POS, _START = "_key_part", "_key_pos", "_key_start"
+from chronodim.sources.tables import shared_work_dir
 
-# Inputs up to this many rows are numbered by one sorted window in a single task.
-SINGLE_TASK_ROWS = 2_000_000
+_SLICE, _POS, _START = "_key_slice", "_key_pos", "_key_start"
 
 
 def dense_keys(df: DataFrame, order_cols: list[str], name: str,
-               offset: int | Column = 0, partitions: int | None = None,
-               single_task_rows: int | None = None) -> DataFrame:
+               offset: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``offset`` + 1-based rank of each row by ``order_cols`` (must be unique).
 
-    The input is counted first. Up to ``single_task_rows`` rows (default ``SINGLE_TASK_ROWS``;
-    an incremental batch, a small dimension) a plain ``row_number`` window numbers them in one
-    task - deterministic because the order is total, so no checkpoint is needed. Larger inputs,
-    or ``single_task_rows=0``, take the range-partitioned path.
+    ``partitions`` fixes the number of slices; by default adaptive execution merges small ones.
     """
-    off = offset if isinstance(offset, Column) else F.lit(offset)
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    if limit > 0 and df.count() <= limit:
-        w = Window.orderBy(*order_cols)
-        return df.withColumn(name, (off.cast("long") + F.row_number().over(w)).cast("long"))
-    return _range_keys(df, order_cols, name, off, partitions)
-
-
-def _range_keys(df: DataFrame, order_cols: list[str], name: str, off: Column,
-                partitions: int | None) -> DataFrame:
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = cut_lineage(df.repartitionByRange(max(n, 1), *order_cols)
-                           .sortWithinPartitions(*order_cols))
-    ranged = (laid_out
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_START))
-    return (ranged.join(F.broadcast(starts), _PART)
+    off = offset if isinstance(offset, Column) else F.lit(offset)
+    ranges = [partitions, *order_cols] if partitions else order_cols
+    # The identifier's upper bits hold the partition number, its low 33 bits the row's position.
+    row_id = F.monotonically_increasing_id()
+    path = shared_work_dir(spark, "key-slices")
+    (df.repartitionByRange(*ranges).sortWithinPartitions(*order_cols)
+     .withColumn("_row_id", row_id)
+     .withColumns({_SLICE: F.shiftright("_row_id", 33),
+                   _POS: F.col("_row_id").bitwiseAND((1 << 33) - 1)})
+     .drop("_row_id").write.parquet(path))
+    slices = spark.read.parquet(path)
+    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (slices.groupBy(_SLICE).agg((F.max(_POS) + 1).alias("_n"))
+              .select(_SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_START)))
+    return (slices.join(F.broadcast(starts), _SLICE)
             .withColumn(name, (off.cast("long") + F.col(_START) + F.col(_POS) + 1).cast("long"))
-            .drop(_PART, _POS, _START))
+            .drop(_SLICE, _POS, _START))

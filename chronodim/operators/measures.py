@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -91,8 +91,7 @@ def active_headcount(dim: DataFrame, calendar: DataFrame, grain: list[str], by:
                                            F.max("date").alias("last_date"))
     pairs = period_overlap_join(dim.select(version_key, "employee_id", "valid_from", "valid_to",
                                            *by),
-                                periods, grain, cal_start, cal_end, grain=bucket,
-                                version_key=version_key)
+                                periods, grain, cal_start, cal_end, grain=bucket)
     return pairs.groupBy(*grain, *by).agg(F.count_distinct("employee_id").alias("active"))
 
 
@@ -133,6 +132,96 @@ def turnover_table(dim: DataFrame, calendar: DataFrame, grain: list[str], by: li
     return out.withColumn("turnover", turnover_expr(blank_as_zero=blank_as_zero))
 
 
+def workforce_report(facts: DataFrame, versions: DataFrame, calendar: DataFrame,
+                     grain: list[str], by: list[str], cal_start: dt.date, cal_end: dt.date,
+                     totals: bool = True, version_key: str = "event_seq") -> DataFrame:
+    """Absenteeism, hires, terminations, active headcount and turnover per ``grain`` and ``by``.
+
+    ``facts`` are staged hours that carry the attributes in ``by``. Hour sums are additive, so the
+    totals add up those of the groups; distinct counts are taken again from ``versions``.
+    """
+    bucket = "year" if grain == ["year"] else "month"
+    sums = hours_sums(with_calendar(facts, calendar, grain), grain + by)
+
+    def cells(group: list[str]) -> DataFrame:
+        keys = grain + group
+        hours = sums.groupBy(*keys).agg(F.sum("available").alias("_a"), F.sum("worked").alias("_w"))
+        absence = hours.select(*keys, D.absence_rate(F.col("_a"), F.col("_w")).alias("absenteeism"))
+        return combine([absence, hires(versions, calendar, grain, group),
+                        terminations(versions, calendar, grain, group),
+                        active_headcount(versions, calendar, grain, group, cal_start, cal_end,
+                                         bucket, version_key)],
+                       keys, ["absenteeism", "hires", "terminations", "active"])
+
+    out = cells(by).withColumn("is_total", F.lit(0))
+    if totals:
+        periods = calendar.select(*grain).distinct()
+        blank = {c: F.lit(None).cast(versions.schema[c].dataType) for c in by}
+        out = out.unionByName(periods.join(cells([]), grain, "left")
+                              .withColumns({**blank, "is_total": F.lit(1)}))
+    counts = [F.col(c).cast("bigint") for c in ("hires", "terminations", "active")]
+    return out.select(*grain, *by, "is_total", "absenteeism", *counts,
+                      turnover_expr().alias("turnover"))
+
+
+CUBE_GRAINS = {"year": "year", "quarter": "quarter_key", "month": "month_key"}
+CUBE_ATTRIBUTES = ["branch", "department", "job_title"]
+
+
+def _over_slices(rows: DataFrame, *measures: Column) -> DataFrame:
+    """``measures`` of ``rows`` for every period grain and every subset of the attributes.
+
+    ``rows`` carry the periods of ``CUBE_GRAINS`` as ``periods`` (an array of grain and period).
+    ``attributes`` names the subset; attributes outside it are NULL.
+    """
+    keys = ["grain", "period", *CUBE_ATTRIBUTES]
+    subsets = [[a for i, a in enumerate(CUBE_ATTRIBUTES) if chosen >> i & 1]
+               for chosen in range(1 << len(CUBE_ATTRIBUTES))]
+    flat = rows.select("*", F.inline("periods")).drop("periods")
+    named = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in CUBE_ATTRIBUTES])
+    return (flat.groupingSets([[F.col(c) for c in ("grain", "period", *s)] for s in subsets],
+                              *[F.col(c) for c in keys])
+            .agg(named.alias("attributes"), *measures))
+
+
+def workforce_cube(facts: DataFrame, versions: DataFrame, calendar: DataFrame,
+                   cal_start: dt.date, cal_end: dt.date) -> DataFrame:
+    """All workforce measures by year, quarter and month, and by every subset of the attributes.
+
+    Hours are summed once per month and full set of attributes, and the coarser slices add those
+    sums up. Employees are counted distinct anew in each slice.
+    """
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(c).cast("int").alias("period"))
+                        for grain, c in CUBE_GRAINS.items()])
+    columns = list(CUBE_GRAINS.values())
+    days = calendar.select("date", *columns).select("date", periods.alias("periods"))
+    people = F.count_distinct("employee_id")
+
+    hours = hours_sums(with_calendar(facts, calendar, columns), columns + CUBE_ATTRIBUTES)
+    absence = _over_slices(hours.withColumn("periods", periods).drop(*columns),
+                           D.absence_rate(F.sum("available"), F.sum("worked")).alias("absenteeism"))
+
+    def dated(rows: DataFrame, day: str, name: str) -> DataFrame:
+        kept = rows.select("employee_id", day, *CUBE_ATTRIBUTES).join(
+            F.broadcast(days), F.col(day) == F.col("date")).drop(day, "date")
+        return _over_slices(kept, people.alias(name))
+
+    bounds = (days.select("date", F.inline("periods")).groupBy("grain", "period")
+              .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    valid = period_overlap_join(
+        versions.select("employee_id", "valid_from", "valid_to", *CUBE_ATTRIBUTES), bounds,
+        ["grain", "period"], cal_start, cal_end)
+    active = _over_slices(valid.select("employee_id", *CUBE_ATTRIBUTES,
+                                       F.array(F.struct("grain", "period")).alias("periods")),
+                          people.alias("active"))
+    out = combine([absence, dated(scd2.hire_versions(versions), "hire_date", "hires"),
+                   dated(scd2.terminated_versions(versions), "termination_date", "terminations"),
+                   active],
+                  ["grain", "period", "attributes", *CUBE_ATTRIBUTES],
+                  ["absenteeism", "hires", "terminations", "active"])
+    return out.withColumn("turnover", turnover_expr())
+
+
 def rolling_absenteeism(monthly: DataFrame, months: int = 12) -> DataFrame:
     """Trailing-window sums over ``month_key`` rows (the month and the ``months - 1`` before).
 

@@ -1,18 +1,16 @@
 """Joins over time: point-in-time keying, star and role-playing joins, period overlaps, headcount.
 
 Point-in-time join
-    Facts find the version of their key valid on their date: an equi-join on the key with an
-    inclusive range test as residual, never a nested loop. A key that holds a large share of the
-    facts (a shared pool account, a bulk import) would put all of its facts in one join task, so
-    keys above ``hot_key_rows`` facts are split: their facts are spread over several salt values
-    by a hash of the row, and only their (few) versions are replicated once per salt. The hot-key
-    list is small by construction - at most ``facts / hot_key_rows`` entries - and is inlined as
-    a literal map.
+    Facts find the version of their key valid on their date. Versions are expanded to the calendar
+    years they cover and joined on key and year, with the exact range test as residual. So the
+    facts of a very common key (a shared pool account, a bulk import) fall into many join groups
+    without a separate pass to find such keys; adaptive execution splits what skew remains.
 
 Period overlaps
     A version overlaps a period when ``valid_from <= last`` and ``valid_to >= first``. Instead of
     a theta join, both sides are expanded to the buckets (months or years) they touch, joined on
-    the bucket, filtered by the exact test and de-duplicated.
+    the bucket and filtered by the exact test. A pair is kept only in the first bucket both sides
+    touch, so no pair repeats and the output needs no shuffle.
 
 Headcount on dates
     Counting versions valid on each day by expanding versions to days grows with history length.
@@ -24,7 +22,6 @@ Headcount on dates
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,72 +29,34 @@ from pyspark.sql.window import Window
 
 from chronodim.functions import dates as D
 
-# Keys with more facts than this are split across salt values in point-in-time joins.
-HOT_KEY_ROWS = 2_000_000
-# Upper bound on the hot-key list inlined into the plan.
-MAX_HOT_KEYS = 10_000
-# Largest number of salt values for one key.
-MAX_SALTS = 512
+# Years that get a join group of their own. Dates outside fall into the first or the last of them,
+# so open ends stay short and every date still finds its version.
+YEARS = (2000, 2040)
 
 
-def hot_keys(facts: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> dict:
-    """Keys with more than ``hot_key_rows`` rows, mapped to the number of salts they need.
-
-    One aggregate over the key column (partial aggregation makes it cheap). The result has at
-    most ``rows / hot_key_rows`` entries and is capped at the ``MAX_HOT_KEYS`` largest, so the
-    inlined map stays small; keys beyond the cap are simply not split (results are unchanged).
-    NULL keys match no version and are never split.
-    """
-    counts = (facts.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_key_rows))
-    rows = counts.orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS + 1).collect()
-    if len(rows) > MAX_HOT_KEYS:
-        rows = rows[:MAX_HOT_KEYS]
-    return {r[key]: min(MAX_SALTS, math.ceil(r["n"] / hot_key_rows)) for r in rows}
+def _year_group(day: Column) -> Column:
+    return F.least(F.greatest(F.year(day), F.lit(YEARS[0])), F.lit(YEARS[1]))
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "employee_id",
                        date_col: str = "work_date", sk: str = "employee_sk",
-                       carry: list[str] | tuple[str, ...] = (),
-                       hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                       carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Left join each fact to the version of its key valid on its date (ends inclusive).
 
     Unmatched facts (unknown key, NULL date, no valid version) keep a NULL ``sk``; every fact row
     is kept exactly once because a key's versions never overlap. ``carry`` adds version columns
     beside the key, so later steps need not join the dimension a second time.
     """
-    v = versions.select(F.col(key).alias("_vk"), F.col("valid_from").alias("_vf"),
-                        F.col("valid_to").alias("_vt"), F.col(sk).alias("_sk"),
-                        *[F.col(c).alias(f"_c_{c}") for c in carry])
-    cond = ((F.col(key) == F.col("_vk"))
+    v = (versions.where(F.col("valid_from") <= F.col("valid_to"))
+         .select(F.col(key).alias("_vk"), F.col("valid_from").alias("_vf"),
+                 F.col("valid_to").alias("_vt"), F.col(sk).alias("_sk"),
+                 *[F.col(c).alias(f"_c_{c}") for c in carry],
+                 F.explode(F.sequence(_year_group(F.col("valid_from")),
+                                      _year_group(F.col("valid_to")))).alias("_vy")))
+    cond = ((F.col(key) == F.col("_vk")) & (_year_group(F.col(date_col)) == F.col("_vy"))
             & (F.col(date_col) >= F.col("_vf")) & (F.col(date_col) <= F.col("_vt")))
-    hot = hot_keys(facts, key, hot_key_rows) if hot_key_rows else {}
-    f = facts
-    if hot:
-        salts = F.create_map(*[x for k_, s in hot.items() for x in (F.lit(k_), F.lit(s))])
-        n_salts = F.coalesce(F.try_element_at(salts, F.col(key)), F.lit(1))
-        row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-        f = facts.withColumn("_salt", F.pmod(row_hash, n_salts.cast("long")).cast("int"))
-        v_salts = F.coalesce(F.try_element_at(salts, F.col("_vk")), F.lit(1))
-        v = v.withColumn("_vsalt", F.explode(F.sequence(F.lit(0), v_salts - 1)))
-        cond = cond & (F.col("_salt") == F.col("_vsalt"))
-    joined = f.join(v, cond, "left")
-    out = joined.select(*facts.columns, F.col("_sk").alias(sk),
-                        *[F.col(f"_c_{c}").alias(c) for c in carry])
-    return out
-
-
-def star_join(fact: DataFrame, dim: DataFrame, calendar: DataFrame, dim_cols: list[str],
-              cal_cols: list[str], sk: str = "employee_sk", date_col: str = "work_date",
-              broadcast_calendar: bool = True) -> DataFrame:
-    """Each fact with the attributes of its version and of its calendar day (both left joins)."""
-    d = dim.select(F.col(sk).alias("_dsk"), *dim_cols)
-    cal = calendar.select(F.col("date").alias("_cd"), *cal_cols)
-    if broadcast_calendar:
-        cal = F.broadcast(cal)
-    return (fact.join(d, fact[sk] == F.col("_dsk"), "left")
-            .join(cal, F.col(date_col) == F.col("_cd"), "left")
-            .drop("_dsk", "_cd"))
+    return facts.join(v, cond, "left").select(*facts.columns, F.col("_sk").alias(sk),
+                                              *[F.col(f"_c_{c}").alias(c) for c in carry])
 
 
 def role_playing_date_join(dim: DataFrame, calendar: DataFrame, roles: dict[str, str],
@@ -119,7 +78,6 @@ def _bucket(d: Column, grain: str) -> Column:
 
 def period_overlap_join(versions: DataFrame, periods: DataFrame, period_cols: list[str],
                         clip_start: dt.date, clip_end: dt.date, grain: str = "month",
-                        version_key: str = "employee_sk",
                         broadcast_periods: bool = True) -> DataFrame:
     """Pair versions with every period (``first_date``..``last_date``) their interval overlaps.
 
@@ -134,17 +92,18 @@ def period_overlap_join(versions: DataFrame, periods: DataFrame, period_cols: li
           .where(F.col("valid_from") <= F.lit(clip_end))
           .where(F.col("valid_to") >= F.lit(clip_start))
           .withColumn("_b", F.explode(F.sequence("_blo", "_bhi")))
-          .drop("_blo", "_bhi"))
+          .drop("_bhi"))
     pb = (periods
-          .withColumn("_b", F.explode(F.sequence(_bucket(F.col("first_date"), grain),
-                                                 _bucket(F.col("last_date"), grain))))
-          .select("_b", *period_cols, F.col("first_date").alias("_pf"),
+          .withColumn("_plo", _bucket(F.col("first_date"), grain))
+          .withColumn("_b", F.explode(F.sequence(F.col("_plo"), _bucket(F.col("last_date"), grain))))
+          .select("_b", "_plo", *period_cols, F.col("first_date").alias("_pf"),
                   F.col("last_date").alias("_pl")))
     if broadcast_periods:
         pb = F.broadcast(pb)
     hits = (vb.join(pb, "_b")
-            .where((F.col("valid_from") <= F.col("_pl")) & (F.col("valid_to") >= F.col("_pf"))))
-    return hits.drop("_b", "_pf", "_pl").dropDuplicates([version_key, *period_cols])
+            .where((F.col("valid_from") <= F.col("_pl")) & (F.col("valid_to") >= F.col("_pf")))
+            .where(F.col("_b") == F.greatest("_blo", "_plo")))
+    return hits.drop("_b", "_blo", "_plo", "_pf", "_pl")
 
 
 def headcount_on_days(dim: DataFrame, by: list[str], start: dt.date, end: dt.date,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronodim.operators import calendar as C
 from chronodim.plans import common
 from chronodim.sources import versioned as V
-from chronodim.sources.tables import read_table, shared_work_dir
+from chronodim.sources.tables import shared_work_dir
 
 
 def _parts(spark: SparkSession, data_dir: str, cols: list[str], legacy: bool = False) -> DataFrame:
@@ -79,7 +79,7 @@ def load_calendar(spark: SparkSession, data_dir: str, target: str, legacy: bool
     """Generate the calendar and replace the versioned table at ``target`` (data and schema
     together: each version carries its own schema)."""
     cal, _ = common.calendar(spark, data_dir, legacy=legacy)
-    return read_table(spark, V.commit(cal, target))
+    return V.read_version(spark, V.commit(cal, target))
 
 
 def calendar_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ from chronodim.operators.keys import dense_keys
 from chronodim.plans import common
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, conform, create_table_if_missing,
-    overwrite_partitions, read_table, shared_work_dir,
+    DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, shared_work_dir,
 )
 
 K, K2 = common.LOADED_BATCH, common.LAST_BATCH
@@ -26,9 +25,13 @@ K, K2 = common.LOADED_BATCH, common.LAST_BATCH
 # --- storage-backed building blocks ---------------------------------------------------------
 
 def write_dimension(dim: DataFrame, target: str) -> DataFrame:
-    """Replace the dimension at ``target`` (a versioned table) in one write with the declared
-    schema, and read the new version back."""
-    return read_table(dim.sparkSession, V.commit(dim, target, DIMENSION_SCHEMA), DIMENSION_SCHEMA)
+    """Replace the dimension at ``target`` (a versioned table) and read the new version back.
+
+    The written rows are checked before they become current: a load that would leave an employee
+    with two current or two overlapping versions fails, and readers keep the previous version.
+    """
+    version = V.commit(dim, target, DIMENSION_SCHEMA, check=scd2.assert_integrity)
+    return V.read_version(dim.sparkSession, version, DIMENSION_SCHEMA)
 
 
 def load_full(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
@@ -88,7 +91,7 @@ def next_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """Events after the mark of the stored dimension over the loaded batches, and its max key."""
     work = shared_work_dir(spark, "marks")
-    existing = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
+    existing = V.read_version(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     mark, max_sk = scd2.marks(existing)
     log = common.event_log(spark, data_dir, K2).select(*EVENT_CORE)
     return E.new_events(log, mark), max_sk
@@ -136,7 +139,7 @@ def apply_terminations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = shared_work_dir(spark, "expire")
-    existing = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
+    existing = V.read_version(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     mark, _ = scd2.marks(existing)
     new = E.new_events(common.event_log(spark, data_dir, K2), mark)
     first = E.first_event_per_key(new, columns=["employee_id", "logged_at", "event_seq", "op"])
@@ -165,10 +168,10 @@ def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks of the dimension and fact loaded from the first batches, read from storage."""
     work = shared_work_dir(spark, "marks")
-    dim = read_table(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
+    dim = V.read_version(spark, stored_full_dimension(spark, data_dir, K, work), DIMENSION_SCHEMA)
     fact_path = V.commit(key_hours(common.work_hours(spark, data_dir, K), dim),
                          f"{work}/fact_hours", FACT_SCHEMA)
-    fact = read_table(spark, fact_path, FACT_SCHEMA)
+    fact = V.read_version(spark, fact_path, FACT_SCHEMA)
     max_logged_at, _ = scd2.marks(dim)
     max_sk = dim.agg(F.max("employee_sk")).first()[0]
     max_work_date = fact_mark(fact)
@@ -242,25 +245,23 @@ def dimension_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- log upkeep -------------------------------------------------------------------------------
 
 def append_batch(spark: SparkSession, log_path: str, batch: DataFrame) -> list[int]:
-    """Append delivered batches to the stored log, by name, each at most once.
-
-    The log is partitioned by ``batch_no``. Batches already present are skipped; the others are
-    written with dynamic partition overwrite, which stages the files and moves a partition
-    folder into place only when the write commits - so an existing folder is always a complete
-    batch, and a rerun after a stop neither duplicates nor loses rows. Returns the batches added.
-    """
-    create_table_if_missing(spark, log_path, EVENT_LOG_SCHEMA)
-    present = {int(v) for v in V.partition_values(spark, log_path, "batch_no")}
-    delivered = sorted(r[0] for r in batch.select("batch_no").distinct().collect())
-    new = [b for b in delivered if b not in present]
-    if new:
-        rows = conform(batch, EVENT_LOG_SCHEMA).where(F.col("batch_no").isin(new))
-        overwrite_partitions(rows, log_path, ["batch_no"])
-    return new
+    """Append delivered batches to the stored log, each at most once; return the batches added."""
+    return V.append_batches(batch, log_path, EVENT_LOG_SCHEMA)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_table(spark, log_path, EVENT_LOG_SCHEMA)
+    return V.read_current(spark, log_path, EVENT_LOG_SCHEMA)
+
+
+def compact_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Replace the stored log by the first delivery of each of its events.
+
+    The compacted log is the table's next version, so later batches are appended to it and loads
+    read it; a stop leaves the log as it was.
+    """
+    V.commit(E.first_delivery(read_log(spark, log_path)), log_path, EVENT_LOG_SCHEMA,
+             {"batch_no": F.col("batch_no")})
+    return read_log(spark, log_path)
 
 
 def event_log_batch_append(spark: SparkSession, data_dir: str, batch_no: int = K2) -> DataFrame:
@@ -274,11 +275,10 @@ def event_log_batch_append(spark: SparkSession, data_dir: str, batch_no: int = K
 
 
 def event_log_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the log to the first delivery of each event; the compacted log is committed as
-    the stored log's next version."""
-    target = shared_work_dir(spark, "event_log") + "/hr_event_log_compacted"
-    compacted = E.first_delivery(common.event_log(spark, data_dir))
-    return read_log(spark, V.commit(compacted, target, EVENT_LOG_SCHEMA))
+    """Store the delivered log, then compact it in place to one row per event."""
+    log_path = shared_work_dir(spark, "event_log") + "/hr_event_log"
+    append_batch(spark, log_path, common.event_log(spark, data_dir))
+    return compact_log(spark, log_path)
 
 
 def validate_and_quarantine(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
@@ -286,7 +286,7 @@ def validate_and_quarantine(spark: SparkSession, log: DataFrame, target: str) ->
     ``<target>/rule_counts``; return the (event_seq, ingested_at, employee_id, rule) report."""
     report = V.commit(E.validate_log(log).select("event_seq", "ingested_at", "employee_id",
                                                  "rule"), f"{target}/report")
-    rules = read_table(spark, report)
+    rules = V.read_version(spark, report)
     V.commit(E.quarantine(log, rules), f"{target}/quarantine")
     V.commit(E.rule_counts(rules), f"{target}/rule_counts")
     return rules

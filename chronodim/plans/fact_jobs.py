@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chronodim.operators import hours as H
+from chronodim.operators.temporal import point_in_time_join
 from chronodim.plans import common
 from chronodim.plans import refresh as R
 from chronodim.plans.dimension_jobs import (
@@ -14,18 +18,18 @@ from chronodim.plans.dimension_jobs import (
 from chronodim.sources import timesheets as T
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, WORK_HOURS_SCHEMA, append_by_name,
-    read_table, shared_work_dir,
+    DIMENSION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, TIMESHEET_FILES_SCHEMA, WORK_HOURS_SCHEMA,
+    shared_work_dir,
 )
 
 
 def hours_fact_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every staged row against the stored full dimension and replace the fact table."""
     work = shared_work_dir(spark, "fact")
-    dim = read_table(spark, stored_full_dimension(spark, data_dir, None, work), DIMENSION_SCHEMA)
+    dim = V.read_version(spark, stored_full_dimension(spark, data_dir, None, work), DIMENSION_SCHEMA)
     path = V.commit(H.key_hours(common.work_hours(spark, data_dir), dim), f"{work}/fact_hours",
                     FACT_SCHEMA, R.fact_partitions())
-    return read_table(spark, path, FACT_SCHEMA)
+    return V.read_version(spark, path, FACT_SCHEMA)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, work: str) -> R.Locations:
@@ -61,24 +65,61 @@ def hours_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     loc = _loaded_warehouse(spark, data_dir, work)
     R.incremental_refresh(spark, common.event_log(spark, data_dir, K2),
                           common.work_hours(spark, data_dir, K2), common.AS_OF, loc)
-    dim = read_table(spark, stored_full_dimension(spark, data_dir, None, work, "dim_now"),
+    dim = V.read_version(spark, stored_full_dimension(spark, data_dir, None, work, "dim_now"),
                      DIMENSION_SCHEMA)
     return R.rekey_fact(spark, loc.fact, dim)
 
 
-def timesheet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse delivered files; quarantine bad lines; append good rows to the staged hours."""
-    work = shared_work_dir(spark, "timesheets")
-    parsed = T.parse_timesheet_lines(common.timesheet_files(spark, data_dir))
-    V.commit(T.rejected_rows(parsed), f"{work}/quarantine")
-    rows = read_table(spark, V.commit(T.valid_rows(parsed), f"{work}/parsed"))
-    staged = rows.select(*H.STAGED_COLUMNS, F.lit(None).cast("int").alias("batch_no"),
-                         F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
+def ingest_timesheets(spark: SparkSession, lines: DataFrame, root: str, batch_no: int,
+                      ingested_at: dt.datetime) -> DataFrame:
+    """Parse delivered timesheet lines and add the valid ones to the staged hours as one batch.
+
+    Tables under ``root``: ``work_hours`` (staged hours, which the fact loads read), ``parsed``
+    and ``quarantine`` (rejected lines with their reason). A batch is staged once: ingesting the
+    same ``batch_no`` again leaves the staged hours as they are. Returns the parsed rows.
+    """
+    parsed = T.parse_timesheet_lines(lines)
+    V.commit(T.rejected_rows(parsed), f"{root}/quarantine")
+    rows = V.read_version(spark, V.commit(T.valid_rows(parsed), f"{root}/parsed"))
+    staged = rows.select(*H.STAGED_COLUMNS, F.lit(batch_no).alias("batch_no"),
+                         F.lit(ingested_at.isoformat()).cast("timestamp_ntz").alias("ingested_at"),
                          F.col("file_name").alias("source_file"))
-    append_by_name(staged, f"{work}/work_hours", WORK_HOURS_SCHEMA)
+    V.append_batches(staged, f"{root}/work_hours", WORK_HOURS_SCHEMA)
     return rows
 
 
+def timesheet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered timesheet files, staged as the batch after the last one of the hours."""
+    landed = dt.datetime.combine(common.AS_OF + dt.timedelta(days=2), dt.time())
+    return ingest_timesheets(spark, common.timesheet_files(spark, data_dir),
+                             shared_work_dir(spark, "timesheets"), K2 + 1, landed)
+
+
+def load_timesheets(spark: SparkSession, lines: DataFrame, dim: DataFrame, root: str) -> DataFrame:
+    """Load delivered timesheet files straight into an hours fact; return the stored fact.
+
+    Valid lines go to ``<root>/fact_timesheets`` with the key of the employee's version on that day
+    (NULL without one), rejected lines to ``<root>/quarantine``. A file is loaded once: files that a
+    table already holds are left out, so a rerun, also after a stop, adds what is missing.
+    """
+    parsed = T.parse_timesheet_lines(lines)
+    keyed = point_in_time_join(T.valid_rows(parsed).select("file_name", "line_no", *H.STAGED_COLUMNS), dim)
+    fact_schema = StructType([*TIMESHEET_FILES_SCHEMA.fields[:2], *FACT_SCHEMA.fields])
+    rejected_schema = StructType([*TIMESHEET_FILES_SCHEMA.fields, StructField("reason", StringType())])
+    for rows, name, schema in ((T.rejected_rows(parsed), "quarantine", rejected_schema),
+                               (keyed, "fact_timesheets", fact_schema)):
+        known = V.read_current(spark, f"{root}/{name}", schema).select("file_name").distinct()
+        V.append(rows.join(known, "file_name", "left_anti"), f"{root}/{name}", schema)
+    return V.read_current(spark, f"{root}/fact_timesheets", fact_schema)
+
+
+def timesheet_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered timesheet files keyed against the dimension of the whole log."""
+    work = shared_work_dir(spark, "timesheet-fact")
+    dim = V.read_version(spark, stored_full_dimension(spark, data_dir, None, work), DIMENSION_SCHEMA)
+    return load_timesheets(spark, common.timesheet_files(spark, data_dir), dim, work)
+
+
 def duplicate_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.duplicate_days(common.work_hours(spark, data_dir))
 

@@ -1,9 +1,10 @@
 """Warehouse refresh jobs: rebuild or update the dimension, the hours fact and the calendar.
 
 Each job is one entry point taking the inputs, the as-of date and the table locations. The
-dimension step runs first; the fact and calendar are written only if it succeeded (including its
-integrity check). Tables live in versioned folders (see ``sources.versioned``) so a job can
-replace a table it reads and a stop never exposes a half-written table.
+dimension step runs first; the fact and calendar are written only if it succeeded. A dimension is
+checked before it becomes current. Tables live in versioned folders (see ``sources.versioned``), so
+a job can replace a table it reads and a stop never exposes a half-written table. A step that finds
+nothing to change writes nothing.
 
 Limits on Parquet: the three tables are not committed atomically together, and the dimension is
 rewritten as a whole on each run (existing surrogate keys never change, though).
@@ -23,9 +24,7 @@ from chronodim.operators import events as E
 from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, hours_after, key_hours, rekey_missing
 from chronodim.sources import versioned as V
-from chronodim.sources.tables import (
-    DIMENSION_SCHEMA, FACT_SCHEMA, read_table,
-)
+from chronodim.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA
 
 
 FACT_MONTH = "work_month"
@@ -47,19 +46,29 @@ class Locations:
 
 def _write_calendar(spark: SparkSession, log: DataFrame, as_of: dt.date, target: str,
                     future_years: int, fiscal_start_month: int) -> None:
-    """Commit the rebuilt calendar as the next version of the calendar table (data and schema)."""
+    """Commit the rebuilt calendar as the table's next version, unless it is the same already."""
     spec = C.calendar_spec_from_log(log.select("hire_date"), as_of, future_years,
                                     fiscal_start_month)
     cal = C.calendar_dimension(spark, spec)
+    if V.current_path(spark, target):
+        stored = V.read_current(spark, target, cal.schema)
+        if stored.exceptAll(cal).isEmpty() and cal.exceptAll(stored).isEmpty():
+            return
     V.commit(cal, target, cal.schema)
 
 
 def _commit_dimension(spark: SparkSession, dim: DataFrame, root: str, check: bool) -> DataFrame:
-    path = V.commit(dim, root, DIMENSION_SCHEMA)
-    stored = read_table(spark, path, DIMENSION_SCHEMA)
-    if check:
-        scd2.assert_integrity(stored)
-    return stored
+    path = V.commit(dim, root, DIMENSION_SCHEMA, check=scd2.assert_integrity if check else None)
+    return V.read_version(spark, path, DIMENSION_SCHEMA)
+
+
+def _changes_dimension(dim: DataFrame, log: DataFrame, mark: dt.datetime | None) -> bool:
+    """Whether events after ``mark`` add a version or close a current one."""
+    new = E.after_mark(log.where(F.col("op").isNotNull()), mark)
+    if not new.where(~E.is_termination()).isEmpty():
+        return True
+    current = dim.where(F.col("is_current") == 1)
+    return not new.join(current, "employee_id", "left_semi").isEmpty()
 
 
 def stored_fact_mark(spark: SparkSession, fact_root: str) -> dt.date | None:
@@ -69,9 +78,9 @@ def stored_fact_mark(spark: SparkSession, fact_root: str) -> dt.date | None:
         return None
     months = V.partition_values(spark, path, FACT_MONTH)
     if not months:
-        return fact_mark(read_table(spark, path, FACT_SCHEMA))
+        return fact_mark(V.read_version(spark, path, FACT_SCHEMA))
     latest = max(int(m) for m in months)
-    newest = spark.read.parquet(path).where(F.col(FACT_MONTH) == latest)
+    newest = V.read_version(spark, path).where(F.col(FACT_MONTH) == latest)
     return fact_mark(newest.select("work_date"))
 
 
@@ -96,7 +105,7 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
     The dimension goes to a new version folder. The fact's mark (latest loaded work date) is
     read before anything is appended; rows dated after it are keyed against the new dimension
     and appended by name. A rerun finds no event after the dimension mark that changes a row and
-    no hours after the fact mark, so it changes nothing.
+    no hours after the fact mark, so it writes nothing.
     """
     as_of = as_date(as_of)
     existing = V.read_current(spark, locations.dimension, DIMENSION_SCHEMA)
@@ -104,13 +113,13 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
     mark = dim_marks[0]
     hours_mark = stored_fact_mark(spark, locations.fact)
 
-    if E.after_mark(log.where(log["op"].isNotNull()), mark).isEmpty():
-        dim = existing
-    else:
+    dim = existing
+    if _changes_dimension(existing, log, mark):
         dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log, known_marks=dim_marks),
                                 locations.dimension, check_integrity)
-    new_rows = key_hours(hours_after(hours, hours_mark), dim)
-    V.append(new_rows, locations.fact, FACT_SCHEMA, fact_partitions())
+    new_hours = hours_after(hours, hours_mark)
+    if not new_hours.isEmpty():
+        V.append(key_hours(new_hours, dim), locations.fact, FACT_SCHEMA, fact_partitions())
     _write_calendar(spark, log, as_of, locations.calendar, future_years, fiscal_start_month)
     return V.read_current(spark, locations.fact, FACT_SCHEMA)
 
@@ -118,10 +127,13 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
 def rekey_fact(spark: SparkSession, fact_root: str, dim: DataFrame) -> DataFrame:
     """Repair unkeyed facts against ``dim`` and commit the result as the fact's next version.
 
-    Keyed rows are copied unchanged; the row count is preserved. Rerunning finds the same
-    unkeyed rows unmatched and commits the same content.
+    Keyed rows are copied unchanged; the row count is preserved. When no unkeyed row finds a
+    version, as in a rerun, nothing is written.
     """
     current = V.read_current(spark, fact_root, FACT_SCHEMA)
+    unkeyed = current.where(F.col("employee_sk").isNull())
+    if key_hours(unkeyed, dim).where(F.col("employee_sk").isNotNull()).isEmpty():
+        return current
     V.commit(rekey_missing(current, dim), fact_root, FACT_SCHEMA, fact_partitions())
     return V.read_current(spark, fact_root, FACT_SCHEMA)
 

@@ -97,7 +97,10 @@ def fiscal_quarter_absenteeism(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iso_week_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _absence(spark, data_dir, ["week_key"], [])
+    """Absenteeism per ISO week; no employee attribute is shown, so staged hours are summed."""
+    m = _Model(spark, data_dir)
+    return M.absenteeism(common.work_hours(spark, data_dir), m.calendar, ["week_key"], []).select(
+        "week_key", "available", "worked", "absenteeism")
 
 
 def normalized_branch(c) -> F.Column:
@@ -114,8 +117,9 @@ def absenteeism_by_region_quarter(spark: SparkSession, data_dir: str) -> DataFra
     directory = (common.branch_directory(spark, data_dir)
                  .select(normalized_branch(F.col("branch_name")).alias("_bn"), "region")
                  .dropDuplicates(["_bn"]))
-    facts = (m.hours_with(["branch"])
-             .join(F.broadcast(directory), normalized_branch(F.col("branch")) == F.col("_bn"), "left"))
+    located = m.versions(["branch"]).join(
+        F.broadcast(directory), normalized_branch(F.col("branch")) == F.col("_bn"), "left")
+    facts = H.key_hours(common.work_hours(spark, data_dir), located, carry=["region"], sk="event_seq")
     return M.absenteeism(facts, m.calendar, ["quarter_key"], ["region"]).select(
         "region", "quarter_key", "available", "worked", "absenteeism")
 
@@ -253,35 +257,30 @@ def yearly_turnover_by_department(spark: SparkSession, data_dir: str) -> DataFra
                     "turnover")
 
 
+def workforce_measures(spark: SparkSession, data_dir: str, grain: list[str], by: list[str],
+                       totals: bool = True) -> DataFrame:
+    """All five measures per period and attributes, for any slice of the workforce.
+
+    ``grain`` lists calendar columns (``["year"]``, ``["month_key"]``), ``by`` employee attributes
+    (``["branch"]``, ``["department", "job_title"]``). With ``totals``, each period of the calendar
+    also gets a row over all employees, with ``is_total`` 1 and NULL attributes.
+    """
+    m = _Model(spark, data_dir)
+    return M.workforce_report(m.hours_with(by), m.versions(by), m.calendar, grain, by,
+                              m.spec.start, m.spec.end, totals)
+
+
 def workforce_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five measures per (year, branch), plus yearly totals recomputed over all branches."""
+    return workforce_measures(spark, data_dir, ["year"], ["branch"])
+
+
+def workforce_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures for each period grain and each combination of branch, department and job
+    title, as one table that reports can filter."""
     m = _Model(spark, data_dir)
-    grain, by = ["year"], ["branch"]
-    # Hour sums are additive, so yearly totals re-aggregate the per-branch sums (the ratio is
-    # recomputed from them); distinct counts are recomputed from the dimension.
-    sums = M.hours_sums(M.with_calendar(m.hours_with(by), m.calendar, grain), grain + by)
-
-    def measures(group_by: list[str]) -> DataFrame:
-        g = sums.groupBy(*grain, *group_by).agg(F.sum("available").alias("available"),
-                                                F.sum("worked").alias("worked"))
-        a = g.select(*grain, *group_by,
-                     D.absence_rate(F.col("available"), F.col("worked")).alias("absenteeism"))
-        v = m.versions(by)
-        h = M.hires(v, m.calendar, grain, group_by)
-        t = M.terminations(v, m.calendar, grain, group_by)
-        act = M.active_headcount(v, m.calendar, grain, group_by, m.spec.start,
-                                 m.spec.end, bucket="year", version_key="event_seq")
-        return M.combine([a, h, t, act], grain + group_by,
-                         ["absenteeism", "hires", "terminations", "active"])
-
-    cells = measures(by).withColumn("is_total", F.lit(0))
-    years = m.calendar.select("year").distinct()
-    totals = (years.join(measures([]), "year", "left")
-              .withColumns({"branch": F.lit(None).cast("string"), "is_total": F.lit(1)}))
-    out = cells.unionByName(totals)
-    return out.select("year", "branch", F.col("is_total").cast("int"), "absenteeism",
-                      F.col("hires").cast("bigint"), F.col("terminations").cast("bigint"),
-                      F.col("active").cast("bigint"), M.turnover_expr().alias("turnover"))
+    by = M.CUBE_ATTRIBUTES
+    return M.workforce_cube(m.hours_with(by), m.versions(by), m.calendar, m.spec.start, m.spec.end)
 
 
 def daily_active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,12 +328,18 @@ def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return Hist.employment_spells(E.distinct_events(log))
 
 
+def hire_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's hires still employed one, two and more years later."""
+    return Hist.cohort_retention(employment_spells(spark, data_dir), common.AS_OF)
+
+
 def attribute_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Hist.attribute_changes(common.full_dimension(spark, data_dir))
 
 
 def branch_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Hist.branch_transfers(common.full_dimension(spark, data_dir))
+    versions = common.versions(spark, data_dir, attributes=["branch"])
+    return Hist.branch_transfers(versions, sk="event_seq")
 
 
 # --- reference SQL -------------------------------------------------------------------------------
@@ -604,3 +609,12 @@ SELECT weekday, weekday_name, is_business_day, sum(hours_available) AS available
   CASE WHEN sum(hours_available) <> 0
        THEN (sum(hours_available) - coalesce(sum(hours_worked), 0.0)) / sum(hours_available) END AS absenteeism
 FROM s GROUP BY 1, 2, 3"""
+
+HIRE_COHORT_RETENTION_SQL = f"""WITH spells AS ({EMPLOYMENT_SPELLS_SQL}),
+days AS (SELECT CAST(year(start_date) AS INTEGER) AS cohort, n AS years, end_date,
+           CAST(start_date + to_years(n) AS DATE) AS day
+         FROM spells, (SELECT CAST(range AS INTEGER) AS n FROM range(1, 100)))
+SELECT cohort, years, count(*) AS observed,
+  count(*) FILTER (WHERE end_date IS NULL OR end_date >= day) AS retained,
+  count(*) FILTER (WHERE end_date IS NULL OR end_date >= day) / count(*) AS retention
+FROM days WHERE day <= DATE '{common.AS_OF}' GROUP BY cohort, years"""

@@ -1,68 +1,100 @@
-"""Tables kept as numbered version folders, so a job can replace a table it is reading.
+"""Tables kept as numbered versions, each published only when complete and checked.
 
-Parquet has no transactions and Spark cannot overwrite a path it reads from. A versioned table
-is a folder ``<root>/v00000001``, ``<root>/v00000002``, ...; readers take the highest version
-whose write completed (it has a ``_SUCCESS`` marker). A writer always creates a new version folder,
-numbered after every existing one (finished or not), so a stop mid-write leaves the previous
-version current, nothing is ever overwritten, and no file is ever deleted.
+Parquet has no transactions and Spark cannot overwrite a path it reads from. A versioned table is
+a folder of versions ``<root>/v00000001``, ``<root>/v00000002``, ..., and a version is a series of
+loads ``load_no=0``, ``load_no=1``, ...: the first holds the rows it was committed with, each later
+one an append. A load counts once its folder holds the marker ``_PUBLISHED``, which is written after
+all its files are in place and its check has passed. Readers take the published loads of the highest
+version whose first load is published.
+
+A stop or a failed check therefore leaves the table as it was, and the next writer takes a new
+folder. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronodim.sources.tables import conform, read_table
+from chronodim.sources.tables import conform
+
+LOAD = "load_no"
+PUBLISHED = "_PUBLISHED"
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
-    fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    out = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if not committed_only or fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed, ascending."""
-    return _versions(spark, root, committed_only=True)
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` directly under ``path``, ascending."""
+    return sorted(int(v) for v in _folders(spark, path, prefix) if v.isdigit())
 
 
-def _next_version_path(spark: SparkSession, root: str) -> str:
-    """A version folder that does not exist yet (after any folder, even an unfinished one)."""
-    existing = _versions(spark, root, committed_only=False)
-    return version_path(root, (existing[-1] if existing else 0) + 1)
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+
+
+def _load_path(version: str, number: int) -> str:
+    return f"{version}/{LOAD}={number}"
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root}/v{version:08d}"
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the published versions under ``root``, ascending."""
+    return [v for v in _numbered(spark, root, "v")
+            if _exists(spark, f"{_load_path(version_path(root, v), 0)}/{PUBLISHED}")]
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return version_path(root, versions[-1]) if versions else None
 
 
+def published_loads(spark: SparkSession, version: str) -> list[str]:
+    """Folders of the loads of one version that readers may see (one entry per load)."""
+    paths = [_load_path(version, n) for n in _numbered(spark, version, f"{LOAD}=")]
+    return [p for p in paths if _exists(spark, f"{p}/{PUBLISHED}")]
+
+
+def _read_loads(spark: SparkSession, version: str, loads: list[str],
+                schema: StructType | None) -> DataFrame:
+    reader = spark.read.option("basePath", version)
+    if schema is None:
+        return reader.parquet(*loads).drop(LOAD)
+    return conform(reader.schema(schema).parquet(*loads), schema)
+
+
+def read_version(spark: SparkSession, version: str, schema: StructType | None = None) -> DataFrame:
+    """The published rows of the version folder ``version``, optionally under a declared schema."""
+    return _read_loads(spark, version, published_loads(spark, version), schema)
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The latest committed version, or an empty typed table when there is none."""
+    """The latest published version, or an empty typed table when there is none."""
     path = current_path(spark, root)
     if path is None:
         if schema is None:
-            raise FileNotFoundError(f"no committed version under {root}")
+            raise FileNotFoundError(f"no published version under {root}")
         return spark.createDataFrame([], schema)
-    return read_table(spark, path, schema)
+    return read_version(spark, path, schema)
 
 
 def _layout(df: DataFrame, schema: StructType | None, partition_by: dict | None) -> DataFrame:
@@ -78,49 +110,67 @@ def _layout(df: DataFrame, schema: StructType | None, partition_by: dict | None)
     return out.hint("rebalance", *partition_by) if partition_by else out
 
 
-def commit(df: DataFrame, root: str, schema: StructType | None = None,
-           partition_by: dict | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns the new version path.
-
-    ``partition_by`` maps partition column names to expressions (for example the work month of
-    a fact), so readers filtering on them skip whole folders.
-    """
-    spark = df.sparkSession
-    path = _next_version_path(spark, root)
+def _publish(df: DataFrame, version: str, number: int, schema: StructType | None,
+             partition_by: dict | None, check: Callable[[DataFrame], None] | None) -> None:
+    """Write one load, check what was written, then let readers see it."""
+    spark, path = df.sparkSession, _load_path(version, number)
     writer = _layout(df, schema, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if check is not None:
+        check(_read_loads(spark, version, [path], schema))
+    fs, marker = _fs(spark, f"{path}/{PUBLISHED}")
+    fs.create(marker).close()
+
+
+def commit(df: DataFrame, root: str, schema: StructType | None = None,
+           partition_by: dict | None = None,
+           check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``root``; returns the version's path.
+
+    ``partition_by`` maps partition column names to expressions (for example the work month of
+    a fact), so readers filtering on them skip whole folders. ``check`` gets the written rows
+    before anyone else can read them; if it raises, the previous version stays current.
+    """
+    taken = _numbered(df.sparkSession, root, "v")
+    path = version_path(root, (taken[-1] if taken else 0) + 1)
+    _publish(df, path, 0, schema, partition_by, check)
     return path
 
 
 def append(df: DataFrame, root: str, schema: StructType, partition_by: dict | None = None) -> str:
     """Append ``df`` to the current version (a new first version when there is none)."""
-    spark = df.sparkSession
-    path = current_path(spark, root)
+    path = current_path(df.sparkSession, root)
     if path is None:
         return commit(df, root, schema, partition_by)
-    writer = _layout(df, schema, partition_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    taken = _numbered(df.sparkSession, path, f"{LOAD}=")
+    _publish(df, path, taken[-1] + 1, schema, partition_by, None)
     return path
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` present as ``column=value`` folders under ``path`` (NULL excluded).
+def append_batches(df: DataFrame, root: str, schema: StructType,
+                   batch: str = "batch_no") -> list[int]:
+    """Append the delivered batches in ``df`` that the table does not hold; return their numbers.
 
-    A folder listing on the driver: one entry per partition, not per row or file.
+    The table is partitioned by ``batch``, so the batches it holds are known from its folders. A
+    load is published as a whole: a rerun after a stop neither repeats nor loses a batch.
     """
-    fs, hpath, _ = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{column}="
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            value = name[len(prefix):]
-            if value != "__HIVE_DEFAULT_PARTITION__":
-                out.append(value)
-    return out
+    spark = df.sparkSession
+    path = current_path(spark, root)
+    present = set(partition_values(spark, path, batch)) if path else set()
+    delivered = sorted(r[0] for r in df.select(batch).distinct().collect())
+    new = [b for b in delivered if str(b) not in present]
+    if new:
+        append(df.where(F.col(batch).isin(new)), root, schema, {batch: F.col(batch)})
+    return new
+
+
+def partition_values(spark: SparkSession, version: str, column: str) -> list[str]:
+    """Values of the partition column ``column`` in a version's published loads (NULL excluded).
+
+    A folder listing on the driver: one entry per load and partition, not per row or file.
+    """
+    found = {v for load in published_loads(spark, version)
+             for v in _folders(spark, load, f"{column}=")}
+    return sorted(found - {"__HIVE_DEFAULT_PARTITION__"})

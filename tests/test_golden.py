@@ -73,10 +73,7 @@ def test_incremental_equals_golden(spark, logs):
     assert _rows(dim) == EXPECTED
 
 
-def test_full_load_of_both_batches_equals_golden(spark, logs, monkeypatch):
-    assert _rows(scd2.to_dimension(scd2.scd2_full(logs[1]))) == EXPECTED
-    from chronodim.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
+def test_full_load_of_both_batches_equals_golden(spark, logs):
     assert _rows(scd2.to_dimension(scd2.scd2_full(logs[1]))) == EXPECTED
 
 
@@ -132,12 +129,17 @@ def test_hours_keying_and_absenteeism(spark, logs):
     assert total["absenteeism"] == pytest.approx(6 / 56)
 
 
-def test_hot_key_salting_gives_the_same_keys(spark, logs):
+def test_one_employee_with_most_hours_keeps_every_row(spark, logs):
     dim = scd2.to_dimension(scd2.scd2_full(logs[1]))
-    rows = [(13, f"{d:02d}/05/2024", 8.0, 7.0) for d in range(1, 32)] * 3
-    rows += [(11, "01/09/2022", 8.0, 8.0), (12, "15/06/2022", 8.0, 8.0)]
-    hours = make_hours(spark, rows)
-    plain = sorted(map(tuple, key_hours(hours, dim, hot_key_rows=None).collect()))
-    salted = sorted(map(tuple, key_hours(hours, dim, hot_key_rows=10).collect()))
-    assert plain == salted
-    assert len(salted) == len(rows)
+    rows = [(13, f"{d:02d}/05/{year}", 8.0, 7.0) for year in (1990, 2022, 2024, 2090)
+            for d in range(1, 32)] * 3
+    rows += [(11, "01/09/2022", 8.0, 8.0), (12, "15/06/2022", 8.0, 8.0), (12, None, 8.0, 8.0)]
+    versions = dim.select("employee_id", "valid_from", "valid_to", "employee_sk").collect()
+
+    def valid(employee, day):
+        return [v.employee_sk for v in versions if v.employee_id == employee and day
+                and v.valid_from <= day <= v.valid_to] or [None]
+
+    got = key_hours(make_hours(spark, rows), dim).collect()
+    assert len(got) == len(rows)
+    assert all([r.employee_sk] == valid(r.employee_id, r.work_date) for r in got)

@@ -63,8 +63,8 @@ def test_dimension_invariants(spark, evs):
 def test_dense_keys_match_row_number(spark, n, parts, offset):
     df = spark.range(n).select((F.col("id") * 7919 % 1009).alias("a"), F.col("id").alias("b"))
     df = df.repartition(parts)
-    keyed = dense_keys(df, ["a", "b"], "k", offset=offset, partitions=parts,
-                       single_task_rows=0 if n % 2 else None)
+    keyed = dense_keys(df, ["a", "b"], "k", offset=offset,
+                       partitions=parts if n % 2 else None)
     got = sorted((r["a"], r["b"], r["k"]) for r in keyed.collect())
     want = sorted((a, b) for a, b in ((r["a"], r["b"]) for r in df.collect()))
     assert [k for _, _, k in got] == list(range(offset + 1, offset + n + 1))

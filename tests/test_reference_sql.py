@@ -63,6 +63,7 @@ CASES = {
     "headcount_by_tenure_band": (RJ.headcount_by_tenure_band, RJ.HEADCOUNT_BY_TENURE_BAND_SQL),
     "net_workforce_change": (RJ.net_workforce_change, RJ.NET_WORKFORCE_CHANGE_SQL),
     "employment_spells": (RJ.employment_spells, RJ.EMPLOYMENT_SPELLS_SQL),
+    "hire_cohort_retention": (RJ.hire_cohort_retention, RJ.HIRE_COHORT_RETENTION_SQL),
     "attribute_change_history": (RJ.attribute_change_history, RJ.ATTRIBUTE_CHANGE_HISTORY_SQL),
     "branch_transfer_matrix": (RJ.branch_transfer_matrix, RJ.BRANCH_TRANSFER_MATRIX_SQL),
     "current_employee_view": (RJ.current_employee_view, RJ.CURRENT_EMPLOYEE_VIEW_SQL),

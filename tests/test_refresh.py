@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from conftest import _key, data_root
+import pytest
+from conftest import _key, data_root, make_hours, make_log
+from pyspark.sql import functions as F
 
 from chronodim.plans import common
+from chronodim.operators import scd2
+from chronodim.operators.hours import key_hours
 from chronodim.plans import dimension_jobs as DJ
+from chronodim.plans import fact_jobs as FJ
 from chronodim.plans import refresh as R
 from chronodim.sources import versioned as V
-from chronodim.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA
+from chronodim.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA, WORK_HOURS_SCHEMA
 
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=_key)
 
 
+def _published(spark, loc):
+    return [V.published_loads(spark, V.current_path(spark, root))
+            for root in (loc.dimension, loc.fact, loc.calendar)]
+
+
 def test_incremental_refresh_rerun_is_a_no_op(spark):
     data = f"{data_root()}/sf0.001"
     root = tempfile.mkdtemp(prefix="chronodim-refresh-")
@@ -26,8 +37,10 @@ def test_incremental_refresh_rerun_is_a_no_op(spark):
     log, hours = common.event_log(spark, data), common.work_hours(spark, data)
     first = _rows(R.incremental_refresh(spark, log, hours, "2026-06-30", loc))
     dim_first = _rows(V.read_current(spark, loc.dimension, DIMENSION_SCHEMA))
+    before = _published(spark, loc)
     second = _rows(R.incremental_refresh(spark, log, hours, "2026-06-30", loc))
     assert first == second
+    assert before == _published(spark, loc)
     assert dim_first == _rows(V.read_current(spark, loc.dimension, DIMENSION_SCHEMA))
 
 
@@ -41,7 +54,7 @@ def test_replay_resumes_after_a_stop(spark):
     assert _rows(resumed) == _rows(fresh)
 
 
-def test_rekey_rerun_commits_the_same_fact(spark):
+def test_rekey_rerun_writes_nothing(spark):
     data = f"{data_root()}/sf0.001"
     root = tempfile.mkdtemp(prefix="chronodim-rekey-")
     loc = R.Locations(f"{root}/dim", f"{root}/fact", f"{root}/cal")
@@ -49,7 +62,64 @@ def test_rekey_rerun_commits_the_same_fact(spark):
                    "2026-06-30", loc)
     dim = common.full_dimension(spark, data)
     once = _rows(R.rekey_fact(spark, loc.fact, dim))
+    version = V.current_path(spark, loc.fact)
     twice = _rows(R.rekey_fact(spark, loc.fact, dim))
+    assert version == V.current_path(spark, loc.fact)
     assert once == twice
     assert len(once) == common.work_hours(spark, data).count()
     assert V.read_current(spark, loc.fact, FACT_SCHEMA).columns == FACT_SCHEMA.fieldNames()
+
+
+def test_half_written_append_is_invisible_and_repeated_in_full(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-append-") + "/hours"
+    rows = make_hours(spark, [(1, "01/02/2024", 8.0, 8.0), (2, "02/02/2024", 8.0, 6.0)])
+    V.append_batches(rows, root, WORK_HOURS_SCHEMA)
+    later = rows.withColumn("batch_no", F.lit(2))
+    # What a stopped append leaves: some files of the load, without its marker.
+    version = V.current_path(spark, root)
+    later.limit(1).write.partitionBy("batch_no").parquet(f"{version}/load_no=1")
+    assert V.read_current(spark, root, WORK_HOURS_SCHEMA).count() == 2
+    assert V.append_batches(later, root, WORK_HOURS_SCHEMA) == [2]
+    assert V.append_batches(later, root, WORK_HOURS_SCHEMA) == []
+    stored = V.read_current(spark, root, WORK_HOURS_SCHEMA)
+    assert _rows(stored) == _rows(rows.unionByName(later))
+
+
+def test_broken_dimension_never_becomes_current(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-broken-") + "/dim"
+    log = make_log(spark, [(1, "HIRE", "2024-01-02 08:00:00", "A"),
+                           (1, "CHANGE", "2024-03-04 08:00:00", "B")])
+    good = _rows(DJ.load_full(spark, log, root))
+    broken = scd2.to_dimension(scd2.scd2_full(log)).withColumn("is_current", F.lit(1))
+    with pytest.raises(scd2.DimensionIntegrityError):
+        DJ.write_dimension(broken, root)
+    assert _rows(V.read_current(spark, root, DIMENSION_SCHEMA)) == good
+
+
+def test_compacted_log_replaces_the_stored_one_and_takes_later_batches(spark):
+    path = tempfile.mkdtemp(prefix="chronodim-log-") + "/log"
+    log = make_log(spark, [(1, "HIRE", "2024-01-02 08:00:00", "A"),
+                           (2, "HIRE", "2024-01-03 08:00:00", "B")])
+    again = log.withColumns({"batch_no": F.lit(2), "ingested_at": F.expr(
+        "ingested_at + interval 40 days")})
+    DJ.append_batch(spark, path, log.unionByName(again))
+    assert DJ.read_log(spark, path).count() == 4
+    assert _rows(DJ.compact_log(spark, path)) == _rows(log)
+    DJ.append_batch(spark, path, again.withColumns({"batch_no": F.lit(3),
+                                                    "event_seq": F.col("event_seq") + 2}))
+    assert DJ.read_log(spark, path).count() == 4
+
+
+def test_ingested_timesheets_reach_the_fact_once(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-sheets-")
+    # Invented timesheet lines.
+    lines = spark.createDataFrame(
+        [("inbox/a.csv", 1, "id;data;previstas;trabalhadas"), ("inbox/a.csv", 2, "1;05/02/2024;8;7,5"),
+         ("inbox/a.csv", 3, "1;31/02/2024;8;8")], "file_name string, line_no int, line string")
+    for _ in range(2):
+        FJ.ingest_timesheets(spark, lines, root, 7, dt.datetime(2024, 3, 2))
+    staged = V.read_current(spark, f"{root}/work_hours", WORK_HOURS_SCHEMA)
+    assert [(r.batch_no, r.ingested_at) for r in staged.collect()] == [(7, dt.datetime(2024, 3, 2))]
+    dim = scd2.to_dimension(scd2.scd2_full(make_log(spark, [(1, "HIRE", "2024-01-02 08:00:00", "A")])))
+    assert [tuple(r) for r in key_hours(staged, dim).collect()] == [
+        (1, dt.date(2024, 2, 5), 8.0, 7.5, 1)]
