@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chronodim.llm.spans import Rule, Span, matches
 from chronodim.llm.storage import stored
-from chronodim.llm.texts import map_texts, words_of
+from chronodim.llm.texts import map_texts, text_slices, words_of
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Terms on either side of an entity whose link to it is estimated.
@@ -125,14 +125,15 @@ def _documents_with(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for batch in batches:
-            words = words_of(batch.column(0), lower=True, separators=NO_TERM)
-            place = (words.hash % np.uint64(FILTER_BITS)).astype(np.int64)
-            hit = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-            text = np.searchsorted(words.first, hit, "right")
-            pairs = np.unique(np.stack([words.hash[hit], text.astype(np.uint64)]), axis=1)
-            term, n = np.unique(pairs[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
+        for texts in (batch.column(0) for batch in batches):
+            for start, stop in text_slices(texts):
+                words = words_of(texts.slice(start, stop - start), lower=True, separators=NO_TERM)
+                place = (words.hash % np.uint64(FILTER_BITS)).astype(np.int64)
+                hit = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                text = np.searchsorted(words.first, hit, "right")
+                pairs = np.unique(np.stack([words.hash[hit], text.astype(np.uint64)]), axis=1)
+                term, n = np.unique(pairs[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], ["term", "n"])
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     return (texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term")))
