@@ -27,8 +27,11 @@ from chronodim.llm.texts import Words, map_texts, mixed, words_of
 BAND = 1.5
 TILES = 32
 MISSED = 1e-7
-# Sets compared in one task; larger families are compared block against block.
+# Sets, and shingles in them, that one block holds; larger families are compared block against block.
 BLOCK = 4000
+BLOCK_SHINGLES = 4_000_000
+# Longest bitmap of a set. Larger sets share bits, which loosens the bound and loses no pair.
+MOST_BITS = 1 << 16
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                    0x85EBCA77C2B2AE63, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x2545F4914F6CDD1D], np.uint64)
 
@@ -162,7 +165,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets = [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    bits = -(-2 * int(sizes[-1]) // 64) * 64
+    bits = min(MOST_BITS, -(-2 * int(sizes[-1]) // 64) * 64)
     marks = np.zeros((len(sets), bits), bool) if len(sets) * bits < 1 << 24 else None
     maps = np.zeros((len(sets), bits // 64), np.uint64)
     for i, values in enumerate(sets):
@@ -236,10 +239,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                       .select(F.col("node").alias("set_a"), F.col("component").alias("family")), "families")
 
     sets = stored(marks.where("n_shingles > 0").groupBy("set_a", "set_b")
-                  .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "shingle-sets")
-    members = sets.join(families, "set_a").select("set_id", "family")
-    size = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = stored(members.join(size, "family"), "family-members")
+                  .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"),
+                       F.first("n_shingles").alias("n_shingles")), "shingle-sets")
+    members = sets.join(families, "set_a").select("set_id", "family", "n_shingles")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    size = members.groupBy("family").agg(blocks.alias("blocks"))
+    members = stored(members.join(size, "family").drop("n_shingles"), "family-members")
     # One plan at every size: texts are shuffled whether the members are few or many.
     texts = docs.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("set_id"))
     groups = connected_components(_verified(texts, width, percent))
