@@ -20,6 +20,12 @@ def without_white_space(text: Column) -> Column:
                   F.coalesce(text, F.lit("")))
 
 
+def _keyed(docs: DataFrame, digest=F.md5) -> DataFrame:
+    return (docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+                        without_white_space(F.col("text")).alias("content"))
+            .withColumn("digest", digest("content")))
+
+
 def _distinct_texts(keyed: DataFrame) -> DataFrame:
     """One row per distinct text: which row of it stays, and how many rows carry it.
 
@@ -42,10 +48,7 @@ def exact_duplicates(docs: DataFrame, digest=F.md5) -> DataFrame:
     is the 128-bit content hash. Where it collides, the SHA-256 that the result carries anyway
     tells the texts of the group apart.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = (docs.select("doc_id", F.char_length(text).alias("n_chars"),
-                         without_white_space(F.col("text")).alias("content"))
-             .withColumn("digest", digest("content")))
+    keyed = _keyed(docs, digest)
     texts = _distinct_texts(keyed)
     rows = keyed.select("doc_id", "digest", F.sha2("content", 256).alias("text_sha256"))
     return (rows.join(texts, ["digest", "text_sha256"])
@@ -58,11 +61,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text count as copies of each other, so one of them stays.
     """
-    kept = exact_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id", "text_sha256").distinct()
+    # NULL ids get a plain key, so that join and window share one shuffle of the rows.
+    key = ["text_sha256", "id", "no_id"]
+    kept = _distinct_texts(_keyed(docs)).select(
+        "text_sha256", F.coalesce("keep_id", F.lit(0)).alias("id"), F.isnull("keep_id").alias("no_id"))
     rows = docs.select(F.struct("*").alias("row"), F.char_length("text").alias("n_chars"),
-                       F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
-    same = ((F.col("r.text_sha256") == F.col("k.text_sha256"))
-            & F.col("r.row.doc_id").eqNullSafe(F.col("k.doc_id")))
-    copies = Window.partitionBy("r.text_sha256", "r.row.doc_id").orderBy(F.col("n_chars").desc())
-    return (rows.alias("r").join(kept.alias("k"), same)
+                       F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"),
+                       F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("no_id"))
+    copies = Window.partitionBy(*key).orderBy(F.col("n_chars").desc())
+    return (rows.join(kept, key, "left_semi")
             .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*"))
