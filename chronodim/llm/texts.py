@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Bytes of text that a function gets at a time; one longer text comes alone.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -160,7 +160,9 @@ class TrieBpe:
         words = [self._words(run) for run in runs]
         self.by_word.update(self.encode_words({w for ws in words for w in ws}.difference(self.by_word)))
         for run, parts in zip(runs, words):
-            self.by_run[run] = [t for w in parts for t in self.by_word[w]]
+            # Most runs are one word and share its list.
+            self.by_run[run] = (self.by_word[parts[0]] if len(parts) == 1
+                                else [t for w in parts for t in self.by_word[w]])
 
     def _tokens_of(self, runs: list[bytes]) -> list[list[int]]:
         """Token ids of distinct runs without white space."""
