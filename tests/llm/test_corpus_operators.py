@@ -168,6 +168,25 @@ def test_structured_secrets_are_confirmed():
     assert find_secrets("") == ([], [])
 
 
+def test_encoded_keys_are_found_whatever_surrounds_them():
+    # Keys are made up for the test: right structure, meaningless numbers.
+    numbers = b"".join(b"\x02\x0a" + bytes([i + 1] * 10) for i in range(9))
+    data = b"\x30" + bytes([len(numbers)]) + numbers
+    key = base64.b64encode(data).decode().rstrip("=")
+    lines = [key[i:i + 64] for i in range(0, len(key), 64)]
+    ssh = base64.b64encode(b"\0\0\0\x0bssh-ed25519\0\0\0\x20" + bytes(range(32))).decode().rstrip("=")
+    pem = "-----BEGIN KEY-----\n" + "\n".join(lines) + "\n-----END KEY-----\n"
+    for text, encoded, kind in [
+            (f"{key}\nNext line", key, "der_key"), (f"{'b' * 50}\n{key}\nabc", key, "der_key"),
+            (json.dumps({"key": pem}), "\\n".join(lines), "der_key"),
+            (json.dumps(json.dumps({"key": pem})), "\\\\n".join(lines), "der_key"),
+            ("key: |\r\n  " + "\r\n  ".join(lines) + "\r\n  more", "\r\n  ".join(lines), "der_key"),
+            (f"0x{data.hex().upper()}.", data.hex().upper(), "der_key"), (data.hex(), data.hex(), "der_key"),
+            (f"ssh-ed25519 {ssh}\nNext", ssh, "ssh_key")]:
+        start = text.index(encoded)
+        assert find_secrets(text)[1] == [(start, kind, start + len(encoded))]
+
+
 def test_toxicity_learns_held_out_texts(spark, docs, empty):
     # The insults are invented words.
     rng = np.random.default_rng(6)
