@@ -64,7 +64,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of each document under a 32,000-piece vocabulary, for planning token budgets."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return token_counts(documents(spark, data_dir), read_pieces(f"{folder}/piece_bpe_32k.model"))
+    return token_counts(documents(spark, data_dir), *read_pieces(f"{folder}/piece_bpe_32k.model"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

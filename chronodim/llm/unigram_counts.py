@@ -6,6 +6,8 @@ pieces. Ties go to the longer last piece, as in the ``tokenizers`` library's uni
 segmentation replaces an earlier one only if it scores higher.
 
 Text is split at ASCII white space, and a word begins with the mark that stands for the blank.
+A character outside the vocabulary costs a token for each of its UTF-8 bytes if the vocabulary has
+pieces for bytes; if not, a run of such characters is one token.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ MEMORY = 1_000_000
 
 
 class UnigramCounter:
-    def __init__(self, pieces: Iterable[tuple[str, float]]):
+    def __init__(self, pieces: Iterable[tuple[str, float]], byte_fallback: bool = False):
+        self.byte_fallback = byte_fallback
         self.automaton = ahocorasick.Automaton()
         scores = []
         for piece, score in pieces:
@@ -40,7 +43,7 @@ class UnigramCounter:
         self.known: dict[bytes, int] = {}
 
     def count_word(self, word: str) -> int:
-        """Pieces of the best segmentation; a run of unknown characters counts as one."""
+        """Pieces of the best segmentation, with unknown characters as bytes or a run of them as one."""
         n = len(word)
         ending: list[list[tuple[int, float]]] = [[] for _ in range(n)]
         for end, piece in self.automaton.iter(word):
@@ -60,7 +63,10 @@ class UnigramCounter:
                     top, start = total, end - size
             lost = alone and start == end - 1
             best[end], unknown[end] = top, lost
-            count[end] = count[start] + (0 if lost and unknown[start] else 1)
+            if lost and self.byte_fallback:
+                count[end] = count[start] + len(word[start].encode())
+            else:
+                count[end] = count[start] + (0 if lost and unknown[start] else 1)
         return count[n]
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
@@ -77,21 +83,22 @@ class UnigramCounter:
 
 
 @functools.lru_cache(2)
-def _counter(pieces: tuple[tuple[str, float], ...]) -> UnigramCounter:
-    return UnigramCounter(pieces)
+def _counter(pieces: tuple[tuple[str, float], ...], byte_fallback: bool) -> UnigramCounter:
+    return UnigramCounter(pieces, byte_fallback)
 
 
-def read_pieces(path: str) -> tuple[tuple[str, float], ...]:
-    """Normal pieces and scores of a sentencepiece model file."""
+def read_pieces(path: str) -> tuple[tuple[tuple[str, float], ...], bool]:
+    """Normal pieces and scores of a sentencepiece model file, and whether it has all 256 bytes too."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return tuple((model.id_to_piece(i), model.get_score(i)) for i in range(len(model))
-                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+    pieces = tuple((model.id_to_piece(i), model.get_score(i)) for i in range(len(model))
+                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+    return pieces, sum(map(model.is_byte, range(len(model)))) == 256
 
 
-def token_counts(docs: DataFrame, pieces: tuple[tuple[str, float], ...]) -> DataFrame:
+def token_counts(docs: DataFrame, pieces: tuple[tuple[str, float], ...], byte_fallback: bool = False) -> DataFrame:
     """``doc_id, n_tokens`` for every row of ``docs``; NULL and blank texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    return map_texts(docs, lambda texts: {"n_tokens": _counter(shared.value).count_texts(texts)},
+    return map_texts(docs, lambda texts: {"n_tokens": _counter(shared.value, byte_fallback).count_texts(texts)},
                      "n_tokens long")

@@ -19,7 +19,7 @@ from chronodim.llm.secret_scan import find_secrets
 from chronodim.llm.source_mix import mix_sources, mixed_documents
 from chronodim.llm.toxicity import toxicity_scores, without_toxic_documents
 from chronodim.llm.trie_bpe import bpe_digests
-from chronodim.llm.unigram_counts import UnigramCounter
+from chronodim.llm.unigram_counts import UnigramCounter, read_pieces
 from chronodim.llm.vector_forest import vector_links
 
 # The last columns clash with names that the operators use inside.
@@ -144,6 +144,20 @@ def test_unigram_counts_equal_the_library():
         assert counter.count_word(word) == len(library.encode(word).ids)
 
 
+def test_unigram_counts_bytes_of_unknown_characters():
+    from tokenizers import Tokenizer, models
+
+    pieces = [("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁", -1.5), ("▁a", -2.5), ("é漢", -3.0)]
+    every_byte = [(f"<0x{b:02X}>", 0.0) for b in range(256)]
+    library = Tokenizer(models.Unigram([("<unk>", 0.0), *every_byte, *pieces], unk_id=0, byte_fallback=True))
+    counter, rng = UnigramCounter(pieces, byte_fallback=True), np.random.default_rng(5)
+    for _ in range(500):
+        word = "▁" + "".join(rng.choice(list("abzé漢😀"), rng.integers(0, 12)))
+        assert counter.count_word(word) == len(library.encode(word).ids)
+    assert counter.count_word("▁😀😀") == 9
+    assert read_pieces(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")[1]
+
+
 def test_terms_that_disclose_an_address_are_redacted(spark):
     # Made up for the test: one invented project name always stands beside one invented address.
     rows = [(i, f"{' '.join(words(i, 12))} Zorblat jo@example.com {' '.join(words(i + 50, 12))}") for i in range(6)]
