@@ -1,11 +1,12 @@
-"""Personal data in texts: patterns, and the terms nearby that give the same person away.
+"""Personal data in texts: patterns, and the terms beside them that give the same person away.
 
 Patterns find mail addresses, IP addresses, card and phone numbers. Removing them is not enough
-when a word beside them occurs almost nowhere else: whoever knows the word knows the person. So
-the corpus tells how much each nearby term reveals. A term ``t`` carries the pointwise mutual
+when a word of the same text occurs almost nowhere else: whoever knows the word knows the person. So
+the corpus tells how much each term reveals. A term ``t`` carries the pointwise mutual
 information ``log(n_et * N / (n_e * n_t))`` about an entity ``e``, which reaches the entity's own
-information ``log(N / n_e)`` when ``t`` never occurs without it. Terms above a set share of that,
-in several different contexts, are sensitive too: they are replaced by their class or removed.
+information ``log(N / n_e)`` when ``t`` never occurs without it. Counts are of whole texts. Terms
+above a set share of that are sensitive too, also those of a person who occurs once: they are
+replaced by their class or removed.
 """
 
 from __future__ import annotations
@@ -23,10 +24,8 @@ from chronodim.llm.storage import stored
 from chronodim.llm.texts import map_texts, text_slices, words_of
 
 KINDS = ("email", "ip", "card", "phone", "term")
-# Terms on either side of an entity whose link to it is estimated.
-WINDOW = 8
-# Different contexts in which a term must accompany an entity.
-MIN_CONTEXTS = 3
+# Texts that are taken to hold a term without the entity, unseen: one meeting proves less than many.
+UNSEEN = 1
 # Share of an entity's information from which a term discloses it.
 DISCLOSURE = 0.75
 # Bits of the filter that limits term counting to terms seen beside an entity.
@@ -80,23 +79,13 @@ def find_personal_data(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def _contexts(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
-    """Entity, window, term and the term's place, for the terms around each span."""
-    if not spans:
-        return
-    terms = [(m.start(), m.end()) for m in TERM.finditer(text)]
-    starts, ends = np.array(terms).T
+def _terms(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Start and end of the terms outside ``spans``."""
+    terms = np.array([m.span() for m in TERM.finditer(text)], np.int64).reshape(-1, 2)
     inside = np.zeros(len(terms), bool)
     for span in spans:
-        inside[np.searchsorted(ends, span.start, "right"):np.searchsorted(starts, span.end)] = True
-    for span in spans:
-        before = np.searchsorted(ends, span.start, "right")
-        after = np.searchsorted(starts, span.end)
-        near = [i for i in [*range(max(0, before - WINDOW), before), *range(after, min(len(terms), after + WINDOW))]
-                if not inside[i]]
-        written = [text[slice(*terms[i])] for i in near]
-        for i, term in zip(near, written):
-            yield text[span.start:span.end].lower(), " ".join(written), term, *terms[i]
+        inside[np.searchsorted(terms[:, 1], span.start, "right"):np.searchsorted(terms[:, 0], span.end)] = True
+    return terms[~inside].tolist()
 
 
 def _hashes(strings: list[str], separators: np.ndarray) -> np.ndarray:
@@ -104,19 +93,18 @@ def _hashes(strings: list[str], separators: np.ndarray) -> np.ndarray:
 
 
 def _scan(texts: pa.Array) -> dict[str, object]:
-    found, contexts = [], []
+    base, entities, terms = [], [], []
     nothing = np.zeros(256, bool)
     for text in texts.to_pylist():
         spans = find_personal_data(text)
-        found.append([{"start": s.start, "kind": KINDS.index(s.kind), "end": s.end} for s in spans])
-        near = list(_contexts(text, spans))
-        if near:
-            entity, window, term, start, end = zip(*near)
-            near = [dict(entity=e, window=w, term=t, start=a, end=b) for e, w, t, a, b in zip(
-                _hashes(entity, nothing).tolist(), _hashes(window, nothing).tolist(),
-                _hashes(term, NO_TERM).tolist(), start, end)]
-        contexts.append(near)
-    return {"base": found, "near": contexts}
+        base.append([{"start": s.start, "kind": KINDS.index(s.kind), "end": s.end} for s in spans])
+        entities.append(sorted(set(_hashes([text[s.start:s.end] for s in spans], nothing).tolist())))
+        places: dict[int, list[dict[str, int]]] = {}
+        if spans and (found := _terms(text, spans)):
+            for term, (start, end) in zip(_hashes([text[a:b] for a, b in found], NO_TERM).tolist(), found):
+                places.setdefault(term, []).append({"start": start, "kind": KINDS.index("term"), "end": end})
+        terms.append([{"term": t, "places": p} for t, p in places.items()])
+    return {"base": base, "entities": entities, "terms": terms}
 
 
 def _documents_with(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -153,20 +141,24 @@ def _filter_of(terms: DataFrame) -> np.ndarray:
     return bits
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs ``entity, term`` where the term tells the entity, from the whole corpus' counts."""
-    pairs = stored(near.groupBy("entity", "term")
-                   .agg(F.countDistinct("window").alias("windows"), F.countDistinct("row").alias("n_both"))
-                   .where(F.col("windows") >= MIN_CONTEXTS), "entity-terms")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
+def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``row, term``: terms that tell an entity of their text, from the whole corpus' counts."""
+    seen = found.select("row", F.explode("entities").alias("entity")).distinct()
+    # Entities of the same texts have the same counts with every term, so they are taken as one.
+    texts = seen.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("a"),
+                                       F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("b"))
+    groups = stored(seen.join(texts, "entity").select("row", F.xxhash64("n_entity", "a", "b").alias("entity"),
+                                                      "n_entity").distinct(), "text-entities")
+    both = found.select("row", F.explode("terms.term").alias("term")).distinct().join(groups, "row")
+    pairs = stored(both.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")),
+                   "entity-terms")
     terms = _documents_with(docs, _filter_of(pairs.select("term").distinct()))
-    entities = near.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
     n = F.lit(float(docs.count()))
-    shared = F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    shared = F.log(F.col("n_both") * n / (F.col("n_entity") * (F.greatest("n_term", "n_both") + UNSEEN)))
     own = F.log(n / F.col("n_entity"))
-    return (pairs.join(terms, "term").join(entities, "entity")
-            .where((own > 0) & (shared >= DISCLOSURE * own)).select("entity", "term"))
+    told = stored(pairs.join(terms, "term").where((own > 0) & (shared >= DISCLOSURE * own)).select("entity", "term"),
+                  "disclosing-terms")
+    return both.join(told, ["entity", "term"]).select("row", "term").distinct()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -177,14 +169,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     a hash of id and text. NULL and empty texts have no spans.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    near_type = "array<struct<entity: long, window: long, term: long, start: int, end: int>>"
-    found = stored(map_texts(keyed, _scan, f"base {SPAN_TYPE}, near {near_type}",
+    found = stored(map_texts(keyed, _scan, f"base {SPAN_TYPE}, entities array<long>, "
+                             f"terms array<struct<term: long, places: {SPAN_TYPE}>>",
                              keep=("doc_id", "row")), "personal-data")
-    near = found.select("row", F.inline("near"))
-    told = stored(disclosing_terms(docs, near), "disclosing-terms")
-    extra = (near.join(told, ["entity", "term"]).groupBy("row")
-             .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end"))
-                  .alias("extra")))
+    extra = (found.select("row", F.inline("terms")).join(disclosing_terms(docs, found), ["row", "term"])
+             .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("extra")))
     every = F.sort_array(F.concat("base", F.coalesce("extra", F.array().cast(SPAN_TYPE))))
     return found.join(extra, "row", "left").select("doc_id", "row", "base", every.alias("spans"))
 

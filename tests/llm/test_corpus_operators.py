@@ -170,6 +170,19 @@ def test_terms_that_disclose_an_address_are_redacted(spark):
     assert "<name> <email>" in clean[0] and "Zorblat" not in clean[0] and clean[200] is None
 
 
+def test_terms_disclose_at_any_distance_and_support(spark):
+    # Names and addresses are made up for the test.
+    common = "the quick brown fox jumps over a lazy dog and then it runs away from all of them".split()
+    notice = f"Quibbleton {' '.join(common)} write to qb@example.com"
+    once = f"Vexforth {' '.join(common * 3)} vf@example.com"
+    rows = [(i, " ".join([*common, "write", "to"])) for i in range(400)] + [(i, notice) for i in range(400, 420)]
+    frame = spark.createDataFrame([*rows, (500, once)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitised_documents(frame).collect()}
+    assert clean[400] == notice.replace("Quibbleton", "<name>").replace("qb@example.com", "<email>")
+    assert clean[500] == once.replace("Vexforth", "<name>").replace("vf@example.com", "<email>")
+    assert clean[0] == rows[0][1]
+
+
 def test_structured_secrets_are_confirmed():
     # Keys and tokens are made up for the test: right structure, meaningless numbers.
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
