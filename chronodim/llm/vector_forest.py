@@ -4,6 +4,9 @@ Each tree halves the space again and again: a level projects on one random direc
 node cuts near the median of its part of a sample. A vector goes down to one leaf, and spills
 into a second one: the leaf across the cut it came closest to. Vectors that share a leaf in any
 tree are compared by exact cosine, and links are joined into components.
+
+Deeper trees part more pairs, and so do dense regions. Trees are therefore added until, of pairs
+made at the threshold itself around vectors of the table, less than a share of ``MISSED`` never meets.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ from pyspark.sql import functions as F
 from chronodim.llm.components import connected_components
 from chronodim.llm.storage import stored
 
+# The fewest trees, and the share of pairs at the threshold that may miss each other in all trees.
 TREES = 8
+MISSED = 0.002
 # Vectors that a leaf should hold, and the most that are compared in one task at a time.
 LEAF = 400
 BLOCK = 4000
 # Distinct vectors from which the cuts are chosen.
 SAMPLE = 20_000
+# Further ones, around which pairs are made to test the trees.
+PROBES = 4_000
 # A part whose vectors are this alike is not cut: they are each other's duplicates.
 TIGHT = 0.8
 ROUTE = "array<struct<leaf: long, leaves: array<long>>>"
@@ -59,29 +66,58 @@ class Forest:
         return found
 
 
-def grow_forest(sample: np.ndarray, count: int, seed: int = 11) -> Forest:
-    """Trees deep enough that ``count`` vectors like those in ``sample`` make leaves of ``LEAF``.
+def _grow_tree(sample: np.ndarray, levels: int, rng: np.random.Generator) -> Forest:
+    """One tree whose nodes cut near the median of their part of ``sample``."""
+    directions = rng.normal(size=(1, levels, sample.shape[1]))
+    cuts = np.zeros((1, 2 ** levels - 1))
+    node = np.zeros(len(sample), np.int64)
+    for level in range(levels if len(sample) else 0):
+        heights = sample @ directions[0, level]
+        order = np.lexsort((heights, node))
+        nodes, first, size = np.unique(node[order], return_index=True, return_counts=True)
+        middle = (heights[order[first + (size - 1) // 2]] + heights[order[first + size // 2]]) / 2
+        # The mean vector of near-duplicates is about as long as each of them.
+        means = np.add.reduceat(sample[order], first) / size[:, None]
+        tight = (size > 1) & ((means ** 2).sum(1) >= TIGHT)
+        cuts[0, nodes] = np.where(tight, np.inf, middle)
+        node = 2 * node + 1 + (heights >= cuts[0, node])
+    return Forest(directions, cuts)
+
 
-    Below the sample's resolution a node passes on its last cut's side mean.
+def partners(probes: np.ndarray, sample: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """For each probe a vector at cosine ``least``, towards the most similar of ``sample`` beyond that.
+
+    Pairs within a dense region are the ones that cuts part most often.
+    """
+    made = np.zeros_like(probes)
+    for at in range(0, len(probes), 250):
+        part = probes[at:at + 250]
+        alike = part @ sample.T
+        aim = sample[np.where(alike < least, alike, -2).argmax(1)] + rng.normal(size=part.shape) * 1e-3
+        aside = aim - (aim * part).sum(1, keepdims=True) * part
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        made[at:at + 250] = least * part + np.sqrt(max(0.0, 1 - least ** 2)) * aside
+    return made
+
+
+def grow_forest(sample: np.ndarray, count: int, least: float, seed: int = 11) -> Forest:
+    """Trees for ``count`` vectors like those in ``sample``, with leaves of about ``LEAF``.
+
+    There are as many as ``MISSED`` asks for. Part of the sample chooses no cuts and tests them.
     """
     levels = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
     rng = np.random.default_rng(seed)
-    size = sample.shape[1] if len(sample) else 1
-    directions = rng.normal(size=(TREES, levels, size))
-    cuts = np.zeros((TREES, 2 ** levels - 1))
-    for t in range(TREES):
-        parts = {0: np.arange(len(sample))}
-        for level in range(levels):
-            below = {}
-            for node, rows in parts.items():
-                heights = sample[rows] @ directions[t, level]
-                # The mean vector of near-duplicates is about as long as each of them.
-                tight = len(rows) > 1 and np.linalg.norm(sample[rows].mean(0)) ** 2 >= TIGHT
-                cuts[t, node] = np.inf if tight else np.median(heights) if len(rows) else 0.0
-                right = heights >= cuts[t, node]
-                below |= {2 * node + 1: rows[~right], 2 * node + 2: rows[right]}
-            parts = below
-    return Forest(directions, cuts)
+    tests = np.arange(len(sample)) % ((SAMPLE + PROBES) // PROBES) == 1
+    one, sample = sample[tests], sample[~tests]
+    two = partners(one, sample, least, np.random.default_rng(seed + 1))
+    trees: list[Forest] = []
+    apart = np.ones(len(one), bool)
+    # The tests are a sample too: a quarter of the share among them leaves room for chance.
+    while len(trees) < TREES or apart.sum() > MISSED / 4 * len(one):
+        trees.append(_grow_tree(sample, levels, rng))
+        a, b = (trees[-1].leaves(side[apart])[:, 0] for side in (one, two))
+        apart[apart] = ~(a[:, :, None] == b[:, None]).any((1, 2))
+    return Forest(*(np.concatenate([getattr(t, k) for t in trees]) for k in ("directions", "cuts")))
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -183,13 +219,13 @@ def vector_links(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                            F.first("embedding").alias("embedding"))
                       .withColumn("size", F.size("embedding")), "distinct-vectors")
 
-    drawn = [r.embedding for r in distinct.sort(F.xxhash64("key_a")).limit(SAMPLE).select("embedding").collect()]
+    drawn = [r.embedding for r in distinct.sort(F.xxhash64("key_a")).limit(SAMPLE + PROBES).select("embedding").collect()]
     length = max(map(len, drawn), default=1)
     sample = np.array([v for v in drawn if len(v) == length]).reshape(-1, length)
     if len(sample):
         sample = _units(pa.array(list(sample)))
     routes = stored(_routes(distinct.select("id", "copies", "size", "embedding"),
-                            grow_forest(sample, distinct.count())), "forest-leaves")
+                            grow_forest(sample, distinct.count(), least)), "forest-leaves")
 
     full = routes.groupBy("leaf", "size").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))

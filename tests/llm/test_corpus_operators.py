@@ -20,7 +20,7 @@ from chronodim.llm.source_mix import mix_sources, mixed_documents
 from chronodim.llm.toxicity import toxicity_scores, without_toxic_documents
 from chronodim.llm.trie_bpe import bpe_digests
 from chronodim.llm.unigram_counts import UnigramCounter, read_pieces
-from chronodim.llm.vector_forest import vector_links
+from chronodim.llm.vector_forest import grow_forest, vector_links
 
 # The last columns clash with names that the operators use inside.
 SCHEMA = "doc_id long, text string, source string, target string, size int, row int"
@@ -117,6 +117,37 @@ def test_vector_links_match_brute_force(spark):
     assert got[340].component_id == 0 and not got[340].kept
 
 
+def clustered(rng, n: int) -> np.ndarray:
+    """Unit vectors, a third of them in one cluster with cosines of about 0.7."""
+    spread = rng.normal(size=(n, 64)) / 8
+    spread[:n // 3] = 0.3 ** 0.5 * spread[:n // 3] + 0.7 ** 0.5 * np.eye(64)[0]
+    return spread / np.linalg.norm(spread, axis=1, keepdims=True)
+
+
+def beside(rng, units: np.ndarray, cosine: float) -> np.ndarray:
+    aside = rng.normal(size=units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    return cosine * units + (1 - cosine ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def test_deep_trees_keep_pairs_at_the_threshold_together():
+    rng = np.random.default_rng(8)
+    forest = grow_forest(clustered(rng, 12_000), 2_000_000, 0.9)
+    one = clustered(rng, 3000)
+    a, b = forest.leaves(one), forest.leaves(beside(rng, one, 0.9))
+    assert (a[..., None] == b[:, :, None]).any((1, 2, 3)).mean() > 0.995
+
+
+def test_vector_links_of_clusters_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+    base = clustered(rng, 5000)
+    every = np.concatenate([base, beside(rng, base[::5], 0.91)])
+    frame = spark.createDataFrame(list(enumerate(every.tolist())), "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in vector_links(frame).collect())
+    true = (every @ every.T >= 0.9).sum() - len(every)
+    assert 0.995 * true <= found <= true
+
+
 def test_bpe_equals_the_library(docs, texts):
     from tokenizers import Tokenizer
 
