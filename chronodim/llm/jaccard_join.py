@@ -115,13 +115,14 @@ def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
         if len(rows):
             picked = np.concatenate([hashes[first[i]:first[i + 1]] for i in rows])
             keys = _tile_keys(picked, np.concatenate([[0], np.cumsum(sizes[rows])]), per_tile)
-        # A set also meets the next band if sets there can be large enough to be similar.
+        # A set also enters each higher band that begins with sets small enough to be similar.
         band = np.searchsorted(BAND_STARTS, sizes[rows], "right") - 1
-        both = 100 * sizes[rows] >= percent * BAND_STARTS[band + 1]
+        more = np.searchsorted(BAND_STARTS, 100 * sizes[rows] // percent, "right") - 1 - band
         by_row: list[np.ndarray | None] = [None] * len(sizes)
-        lower, upper = (mixed(keys + ((band + i).astype(np.uint64) * _STEPS[0])[:, None]) for i in (0, 1))
+        by_band = [mixed(keys + ((band + i).astype(np.uint64) * _STEPS[0])[:, None])
+                   for i in range(more.max(initial=0) + 1)]
         for i, row in enumerate(rows):
-            by_row[row] = (np.concatenate([lower[i], upper[i]]) if both[i] else lower[i]).view(np.int64)
+            by_row[row] = np.concatenate([k[i] for k in by_band[:more[i] + 1]]).view(np.int64)
         return {"n_shingles": sizes, "set_a": set_a.view(np.int64), "set_b": set_b.view(np.int64),
                 "keys": by_row}
 

@@ -103,6 +103,12 @@ def test_similar_texts_share_a_component(docs, empty):
     assert drop_near_duplicates(docs, 3, 90).count() == docs.count() - 3
 
 
+def test_similar_texts_of_very_different_length_meet(spark):
+    long = [f"w{i}" for i in range(240)]
+    frame = spark.createDataFrame([(1, " ".join(long[:100])), (2, " ".join(long))], "doc_id long, text string")
+    assert [r.component_id for r in jaccard_components(frame, 1, 40).collect()] == [1, 1]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 16))
