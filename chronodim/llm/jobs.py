@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from chronodim.llm.exact_dedup import exact_duplicates
 from chronodim.llm.jaccard_join import jaccard_components
+from chronodim.llm.language_id import text_languages
 from chronodim.llm.personal_data import KINDS, personal_spans, span_list
 from chronodim.llm.range_shards import range_shards
 from chronodim.llm.secret_scan import secret_spans
 from chronodim.llm.source_mix import mix_sources
+from chronodim.llm.token_alignment import token_alignment
 from chronodim.llm.toxicity import toxicity_scores
 from chronodim.llm.trie_bpe import bpe_digests
 from chronodim.llm.unigram_counts import read_pieces, token_counts
@@ -34,9 +36,9 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
-def held_out() -> Column:
-    """Whether a document's label is kept from training, to test the classifier on it."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+def held_out(parts: int = 3, part: int = 1) -> Column:
+    """Whether a document's label is kept from training, to test a classifier on it."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +98,16 @@ def bpe_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings linked by a cosine of 0.9 or more."""
     return vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"), least=0.9)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut each document, to move token data between them."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment(documents(spark, data_dir), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text; a quarter of the ids is held out of training."""
+    kept = held_out(4, 2)
+    return (text_languages(documents(spark, data_dir), ~kept)
+            .select("doc_id", kept.alias("held_out"), "lang_pred", "score"))

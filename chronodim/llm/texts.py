@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 2_000_000
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``SLICE_BYTES``, and at least one row."""
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``most`` bytes, and at least one row."""
     ends = _offsets(texts)[1:]
     start = 0
     while start < len(texts):
-        limit = (ends[start - 1] if start else _offsets(texts)[0]) + SLICE_BYTES
+        limit = (ends[start - 1] if start else _offsets(texts)[0]) + most
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield start, stop
         start = stop
