@@ -34,7 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # The fast encoder runs out of stack on longer white space; such texts go to the other library.
 LONG_SPACE = re.compile(r"\s{100000}")
 # Bytes of text that form a block; one longer text forms its own.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 
 
 class BytePairs:
@@ -62,13 +62,14 @@ class BytePairs:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.thorough.encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t)
-                else self.fast.encode_ordinary(t) for t in texts]
+    def encode(self, text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return self.thorough.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
 
 class SentencePieces:
-    """A ``sentencepiece`` model that puts a blank before each text."""
+    """A ``sentencepiece`` model that puts a blank before each text by itself."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -77,8 +78,8 @@ class SentencePieces:
         self.pieces = [bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(map(self.model.id_to_piece, range(len(self.model))))]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text[1:])
 
 
 class Aligner:
@@ -88,16 +89,14 @@ class Aligner:
         self.ids = max(map(len, self.sizes))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Token ids of each text by both sides; none for an empty text or one that either side changes."""
-        full = [f" {t}" for t in texts]
-        found = []
-        for text, whole, *ids in zip(texts, full, self.sides[0].encode(full), self.sides[1].encode(texts)):
-            raw = whole.encode()
-            same = text and all(b"".join(map(side.pieces.__getitem__, i)) == raw
-                                for side, i in zip(self.sides, ids))
-            found.append(tuple(np.array(i if same else [], np.int64) for i in ids))
-        return found
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of both sides; none for an empty text or one that either side changes."""
+        whole = f" {text}"
+        ids = [side.encode(whole) for side in self.sides] if text else [[], []]
+        raw = whole.encode()
+        if not all(b"".join(map(side.pieces.__getitem__, i)) == raw for side, i in zip(self.sides, ids)):
+            ids = [[], []]
+        return np.array(ids[0], np.int32), np.array(ids[1], np.int32)
 
     def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[dict[str, object], np.ndarray]:
         """Counts and groups of each text, and ``a, b, text number`` of every link."""
@@ -106,12 +105,12 @@ class Aligner:
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
         total = int(ends[0][-1]) if len(ends[0]) else 0
         # By byte: how many tokens of each side have ended there; texts follow each other.
-        ended = np.zeros((2, total + 1), np.int64)
+        ended = np.zeros((2, total + 1), np.int32)
         for k in (0, 1):
             ended[k, ends[k]] = 1
         both = np.flatnonzero(ended[0] & ended[1])
         cuts = np.flatnonzero(ended[0] | ended[1])
-        groups = np.cumsum(ended[0] & ended[1])
+        groups = np.cumsum(ended[0] & ended[1], dtype=np.int32)
         np.cumsum(ended, 1, out=ended)
         text_end = np.concatenate([[0], ended_bytes(ends[0], counts[0])])
         text_of = np.searchsorted(text_end, cuts) - 1
@@ -120,20 +119,22 @@ class Aligner:
         # Each group lists its tokens of the first side, then those of the second.
         group = [groups[e - 1] for e in ends]
         seen = [np.concatenate([[0], ended[k, both]]) for k in (0, 1)]
-        order = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+        order = np.zeros(len(ids[0]) + len(ids[1]), np.int32)
         for k, place in ((0, seen[1][group[0]]), (1, seen[0][1:][group[1]])):
             last = groups[ends[k]] > group[k]
             order[np.arange(len(ids[k])) + place] = ids[k] + np.where(last, k + 1, 0) * self.ids
-        written = list(map(self.written.__getitem__, order.tolist()))
         stops = np.cumsum(counts[0] + counts[1]).tolist()
         return {
             "n_a": counts[0], "n_b": counts[1],
             "n_groups": np.diff(np.searchsorted(both, text_end, side="right")),
             "n_links": np.bincount(text_of, minlength=len(encoded)),
-            "groups_sha256": [sha256("".join(written[a:b])[:-1].encode()).hexdigest() if b > a else ""
-                              for a, b in zip([0, *stops], stops)],
+            "groups_sha256": [self._digest(order[a:b]) if b > a else "" for a, b in zip([0, *stops], stops)],
         }, links
 
+    def _digest(self, order: np.ndarray) -> str:
+        written = "".join(map(self.written.__getitem__, order.tolist()))
+        return sha256(written[:-1].encode()).hexdigest()
+
 
 def ended_bytes(ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The byte at which each text ends, from the ends of its tokens."""
@@ -153,7 +154,7 @@ def _binaries(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def bitmaps(links: np.ndarray, texts: int) -> Iterator[dict[str, object]]:
     """Planes of every pair in ``links``: ``plane, a, b, docs`` (bits set) and ``bits``, column by column."""
-    pair, text = links[0] << 32 | links[1], links[2]
+    pair, text = links[0].astype(np.int64) << 32 | links[1], links[2]
     order = np.lexsort([text, pair])
     pair, text = pair[order], text[order]
     first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])]))
@@ -218,7 +219,8 @@ def aligned_blocks(docs: DataFrame, byte_level: str, sentence_model: str) -> Dat
         for rows in batches:
             for start, stop in text_slices(rows.column(1), BLOCK_BYTES):
                 size = stop - start
-                per_text, links = aligner.align(aligner.encode(rows.column(1).slice(start, size).to_pylist()))
+                texts = rows.column(1).slice(start, size)
+                per_text, links = aligner.align([aligner.encode(t.as_py()) for t in texts])
                 yield batch(size, per_text | {"block": np.full(size, block), "number": np.arange(size),
                                               "doc_id": rows.column(0).slice(start, size)})
                 if links.size:
