@@ -33,11 +33,11 @@ def _offsets(texts: pa.Array) -> np.ndarray:
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, object]], schema: str,
-              text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+              text: str = "text", keep: tuple[str, ...] = ("doc_id",), most: int = SLICE_BYTES) -> DataFrame:
     """``keep`` columns of every row with the columns that ``work`` makes of its text.
 
-    ``work`` takes an Arrow array of whole texts (NULL arrives as the empty text) and returns, for
-    each column that ``schema`` adds, one value per text.
+    ``work`` takes an Arrow array of whole texts (NULL arrives as the empty text), at most ``most`` bytes
+    or one text at a time, and returns one value per text for each column that ``schema`` adds.
     """
     kept = docs.select(*keep)
     full = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), schema])
@@ -45,7 +45,7 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, object]], sc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in text_slices(batch.column(len(keep))):
+            for start, stop in text_slices(batch.column(len(keep)), most):
                 part = batch.slice(start, stop - start)
                 made = work(part.column(len(keep)))
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
@@ -94,11 +94,14 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64."""
-    if base not in _POWERS or len(_POWERS[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        _POWERS[base] = np.cumprod(steps)
-    return _POWERS[base][:n]
+    if n <= len(_POWERS.get(base, ())):
+        return _POWERS[base][:n]
+    steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    steps[0] = 1
+    powers = np.cumprod(steps)
+    if n <= SLICE_BYTES + 1:  # those of a longer text are not kept
+        _POWERS[base] = powers
+    return powers[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -11,13 +11,16 @@ and moved to one common score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chronodim.llm.texts import NO_LETTER, Words, map_texts, text_slices, words_of
 
@@ -249,8 +252,17 @@ def without_toxic_documents(docs: DataFrame, labels: DataFrame, usable: Column)
     """The rows of ``docs`` that score below ``THRESHOLD``, all columns unchanged."""
     shared = _trained(docs, labels, usable)
 
-    def scores(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(texts.slice(a, b - a)) for a, b in text_slices(texts)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
+    at = docs.columns.index("text")
+    arrow = to_arrow_schema(docs.schema)
 
-    return docs.where(F.arrow_udf(scores, "double")(F.coalesce("text", F.lit(""))) < THRESHOLD)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(at), "")
+            for start, stop in text_slices(texts):
+                below = shared.value.scores(texts.slice(start, stop - start)) < THRESHOLD
+                kept = batch.slice(start, stop - start).filter(pa.array(below))
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(kept.columns, arrow)], schema=arrow)
+
+    # Whole rows pass through Python: a scoring expression would make the JVM keep every row until its
+    # score comes back.
+    return docs.mapInArrow(keep, docs.schema)

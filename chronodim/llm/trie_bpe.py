@@ -16,6 +16,7 @@ import functools
 import hashlib
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chronodim.llm.texts import map_texts, words_of
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Runs of text remembered between batches; a run above the length empties the memory as well.
-MEMORY = 500_000
-MEMORY_LENGTH = 10_000
+# Bytes of encoded runs remembered between batches, and what a run takes besides its text and tokens.
+MEMORY = 100_000_000
+MEMORY_PER_RUN = 300
+# Bytes of text encoded at a time: its new words are held in one trie.
+SLICE_BYTES = 1_000_000
 # Longer words are walked alone: they share no useful prefix, and a trie of them would be deep.
 TRIE_DEPTH = 100
 
@@ -96,16 +99,17 @@ class TrieBpe:
         raise ValueError(f"no token ends {text[:size]!r}")
 
     @staticmethod
-    def _walk_back(last: list[int], start_of: list[int]) -> list[int]:
-        tokens, at = [], len(last) - 1
+    def _walk_back(last: list[int], start_of: list[int]) -> bytes:
+        tokens, at = array("I"), len(last) - 1
         while at:
             tokens.append(last[at])
             at = start_of[at]
-        return tokens[::-1]
+        tokens.reverse()
+        return tokens.tobytes()
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word, written in byte symbols."""
-        found: dict[str, list[int]] = {}
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of each distinct word, written in byte symbols; ids as 32-bit integers."""
+        found: dict[str, bytes] = {}
         trie: dict[str, dict | None] = {}
         for word in words:
             if len(word) > TRIE_DEPTH:
@@ -160,30 +164,31 @@ class TrieBpe:
         words = [self._words(run) for run in runs]
         self.by_word.update(self.encode_words({w for ws in words for w in ws}.difference(self.by_word)))
         for run, parts in zip(runs, words):
-            # Most runs are one word and share its list.
-            self.by_run[run] = (self.by_word[parts[0]] if len(parts) == 1
-                                else [t for w in parts for t in self.by_word[w]])
+            # Most runs are one word and share its ids.
+            ids = self.by_word[parts[0]] if len(parts) == 1 else b"".join(map(self.by_word.__getitem__, parts))
+            self.by_run[run] = ids
+            self.held += 2 * (len(run) + len(ids)) + MEMORY_PER_RUN
 
-    def _tokens_of(self, runs: list[bytes]) -> list[list[int]]:
+    def _tokens_of(self, runs: list[bytes]) -> list[bytes]:
         """Token ids of distinct runs without white space."""
-        new = [run for run in runs if run not in self.by_run]
-        self._learn(new)
+        self._learn([run for run in runs if run not in self.by_run])
         tokens = [self.by_run[run] for run in runs]
-        if len(self.by_run) > MEMORY or max(map(len, new), default=0) > MEMORY_LENGTH:
+        if self.held > MEMORY:
             self._forget()
         return tokens
 
     def _forget(self) -> None:
-        self.by_run: dict[bytes, list[int]] = {}
-        self.by_word: dict[str, list[int]] = {" " + t: [i] for t, i in self.special.items()}
+        self.held = 0
+        self.by_run: dict[bytes, bytes] = {}
+        self.by_word: dict[str, bytes] = {" " + t: array("I", [i]).tobytes() for t, i in self.special.items()}
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Every distinct run without white space is encoded once."""
         words = words_of(texts)
         runs, which = words.distinct()
         tokens = self._tokens_of(runs)
-        flat = np.fromiter((t for ids in tokens for t in ids), np.uint32)
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        flat = np.frombuffer(b"".join(tokens), np.uint32)
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         begin = np.cumsum(sizes) - sizes
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
         ids = flat[np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], sizes[which])]
@@ -216,7 +221,8 @@ def bpe_digests(docs: DataFrame, path: str) -> DataFrame:
                 "ids_sha256": [hashlib.sha256(i).hexdigest() for i in ids],
                 "decoded_sha256": [hashlib.sha256(d.encode()).hexdigest() for d in decoded]}
 
-    return map_texts(docs, work, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(docs, work, "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                     most=SLICE_BYTES)
 
 
 def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -227,4 +233,5 @@ def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
         ids = tokenizer(shared.value).encode_texts(texts)
         return {"token_ids": ids, "n_tokens": list(map(len, ids))}
 
-    return map_texts(docs, work, "token_ids array<int>, n_tokens long", keep=("doc_id", "source"))
+    return map_texts(docs, work, "token_ids array<int>, n_tokens long", keep=("doc_id", "source"),
+                     most=SLICE_BYTES)
