@@ -40,6 +40,25 @@ def rekey_missing(fact: DataFrame, dim: DataFrame) -> DataFrame:
         key_hours(missing, dim).select(*FACT_COLUMNS))
 
 
+def latest_deliveries(hours: DataFrame, shared: tuple[int, ...] = ()) -> DataFrame:
+    """Rows of each employee's day in its latest delivery, which replaces all earlier ones.
+
+    Rows that are equal in all columns share one, with their number as ``copies``. ``corrected`` is 1 if
+    an earlier delivery held a pair of hours that the latest lacks. Rows without a date and those of
+    ``shared`` employee numbers, behind which many people stand, replace nothing: all of them stay.
+    """
+    rows = hours.groupBy(*hours.columns).agg(F.count(F.lit(1)).alias("copies"))
+    replaces = F.col("work_date").isNotNull() & ~F.col("employee_id").isin(*shared)
+    day = ["employee_id", "work_date"]
+    # A pair of hours last seen before the latest delivery was corrected.
+    days = (hours.where(replaces).groupBy(*STAGED_COLUMNS).agg(F.max("batch_no").alias("_seen"))
+            .groupBy(*day).agg(F.max("_seen").alias("_latest"), F.min("_seen").alias("_oldest")))
+    latest = (rows.where(replaces).join(days, day).where(F.col("batch_no") == F.col("_latest"))
+              .withColumn("corrected", (F.col("_oldest") < F.col("_latest")).cast("int")))
+    others = rows.where(~replaces).withColumn("corrected", F.lit(0))
+    return latest.select(*others.columns).unionByName(others)
+
+
 def duplicate_days(hours: DataFrame) -> DataFrame:
     """Employee-days delivered more than once: row count, distinct value pairs, batches."""
     return (hours.where(F.col("work_date").isNotNull())

@@ -4,11 +4,12 @@
    so every partition is a contiguous slice of the global order. The order columns end in a unique
    sequence number, so even one very common timestamp is spread over partitions.
 2. The slices are written once to the shared checkpoint folder, each row with its slice number and
-   its position in the slice. The input is computed once, and a lost executor rereads the files.
+   its position in the slice. A lost executor rereads the files.
 3. The largest position of each slice gives its length. A running sum over the slices - one row
    each - gives every slice its starting offset, which is broadcast back and added.
 
-The result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``offset``.
+Choosing the ranges samples the input first, so its work is done twice: give it few columns, and join
+the numbers to the full rows. The result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``offset``.
 """
 
 from __future__ import annotations

@@ -53,7 +53,10 @@ def build_versions(events: DataFrame, spec: E.EventSpec = E.EMPLOYEE, offset=0,
 
     Keeps ``event_seq`` beside the dimension columns so callers can trace a version to its event.
     """
-    return dense_keys(version_rows(events, spec), spec.global_order, sk, offset)
+    # Only the columns that order the versions are numbered; the numbers then join the full rows.
+    order = events.where(~E.is_termination(spec)).select(*spec.global_order)
+    keys = dense_keys(order, spec.global_order, sk, offset).select(spec.seq, sk)
+    return version_rows(events, spec).join(keys, spec.seq)
 
 
 def to_dimension(versions: DataFrame) -> DataFrame:
@@ -138,20 +141,22 @@ def marks(dim: DataFrame, spec: E.EventSpec = E.EMPLOYEE) -> tuple[dt.datetime |
 
 
 def scd2_incremental(dim: DataFrame, log: DataFrame, spec: E.EventSpec = E.EMPLOYEE,
-                     known_marks: tuple[dt.datetime | None, int] | None = None) -> DataFrame:
+                     known_marks: tuple[dt.datetime | None, int] | None = None,
+                     columns: list[str] = DIMENSION_COLUMNS) -> DataFrame:
     """Apply events logged after the dimension's mark; existing keys never change.
 
     Marks are read from the target. New versions follow the full-build rules over the new events
     only and are numbered after the largest key. Each key's first new event (of any kind)
     closes its current row - expire, insert and terminate in one plan. An empty target loads
     everything. Rerunning with the same input is a no-op: only terminations can lie after the
-    mark, and the rows they would close are already closed.
+    mark, and the rows they would close are already closed. ``columns`` may add the event's sequence
+    number to the twelve of the dimension, if ``dim`` has it too.
     """
     mark, max_sk = known_marks if known_marks is not None else marks(dim, spec)
     new_events = E.new_events(log, mark, spec)
-    inserted = to_dimension(build_versions(new_events, spec, offset=max_sk))
+    inserted = build_versions(new_events, spec, offset=max_sk).select(*columns)
     first_new = E.first_event_per_key(new_events, spec, [spec.key, spec.time, spec.seq, spec.op])
-    existing = expire_current(dim.select(*DIMENSION_COLUMNS), first_new, spec,
+    existing = expire_current(dim.select(*columns), first_new, spec,
                               store_termination=True)
     return existing.unionByName(inserted)
 

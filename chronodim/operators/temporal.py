@@ -40,21 +40,28 @@ def _year_group(day: Column) -> Column:
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "employee_id",
                        date_col: str = "work_date", sk: str = "employee_sk",
-                       carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                       carry: list[str] | tuple[str, ...] = (), arrived: str | None = None) -> DataFrame:
     """Left join each fact to the version of its key valid on its date (ends inclusive).
 
     Unmatched facts (unknown key, NULL date, no valid version) keep a NULL ``sk``; every fact row
     is kept exactly once because a key's versions never overlap. ``carry`` adds version columns
     beside the key, so later steps need not join the dimension a second time.
+
+    With ``arrived``, a column of the facts, each is matched to what was known at that time: versions
+    then have ``known_from`` and ``superseded_by`` (see ``as_known.version_states``).
     """
+    spans = {"_kf": "known_from", "_kt": "superseded_by"} if arrived else {}
     v = (versions.where(F.col("valid_from") <= F.col("valid_to"))
          .select(F.col(key).alias("_vk"), F.col("valid_from").alias("_vf"),
                  F.col("valid_to").alias("_vt"), F.col(sk).alias("_sk"),
                  *[F.col(c).alias(f"_c_{c}") for c in carry],
+                 *[F.col(c).alias(name) for name, c in spans.items()],
                  F.explode(F.sequence(_year_group(F.col("valid_from")),
                                       _year_group(F.col("valid_to")))).alias("_vy")))
     cond = ((F.col(key) == F.col("_vk")) & (_year_group(F.col(date_col)) == F.col("_vy"))
             & (F.col(date_col) >= F.col("_vf")) & (F.col(date_col) <= F.col("_vt")))
+    if arrived:
+        cond &= (F.col(arrived) >= F.col("_kf")) & (F.col("_kt").isNull() | (F.col(arrived) < F.col("_kt")))
     return facts.join(v, cond, "left").select(*facts.columns, F.col("_sk").alias(sk),
                                               *[F.col(f"_c_{c}").alias(c) for c in carry])
 

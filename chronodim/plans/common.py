@@ -21,6 +21,8 @@ AS_OF = dt.date(2026, 6, 30)
 # Batches already loaded when an incremental run starts, and the last delivered batch.
 LOADED_BATCH = 12
 LAST_BATCH = 31
+# Employee numbers that many people share: the pool of temporary staff.
+SHARED_EMPLOYEES = (999001,)
 # First day of staged work hours (start of the daily headcount report).
 HOURS_START = dt.date(2019, 1, 1)
 # Snapshot date of the attribute snapshot report.

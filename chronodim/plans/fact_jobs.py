@@ -23,6 +23,9 @@ from chronodim.sources.tables import (
 )
 
 
+REJECTED_SCHEMA = StructType([*TIMESHEET_FILES_SCHEMA.fields, StructField("reason", StringType())])
+
+
 def hours_fact_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every staged row against the stored full dimension and replace the fact table."""
     work = shared_work_dir(spark, "fact")
@@ -70,16 +73,37 @@ def hours_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rekey_fact(spark, loc.fact, dim)
 
 
+def load_corrected_hours(spark: SparkSession, hours: DataFrame, dim: DataFrame, root: str) -> DataFrame:
+    """Add delivered ``hours`` and rebuild the fact in which later deliveries replace earlier ones.
+
+    Deliveries are kept at ``<root>/work_hours``, each once, so they may come in any order or again. The
+    fact at ``<root>/fact_hours`` depends only on which have come.
+    """
+    V.append_batches(hours, f"{root}/work_hours", WORK_HOURS_SCHEMA)
+    staged = V.read_current(spark, f"{root}/work_hours", WORK_HOURS_SCHEMA)
+    latest = H.latest_deliveries(staged, common.SHARED_EMPLOYEES)
+    fact = point_in_time_join(latest, dim).select(*H.STAGED_COLUMNS, "batch_no", "employee_sk", "copies", "corrected")
+    return V.read_version(spark, V.commit(fact, f"{root}/fact_hours", partition_by=R.fact_partitions())).drop(R.FACT_MONTH)
+
+
+def corrected_hours_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours fact without repeats and replaced deliveries."""
+    work = shared_work_dir(spark, "corrected-hours")
+    dim = V.read_version(spark, stored_full_dimension(spark, data_dir, None, work), DIMENSION_SCHEMA)
+    return load_corrected_hours(spark, common.work_hours(spark, data_dir), dim, work)
+
+
 def ingest_timesheets(spark: SparkSession, lines: DataFrame, root: str, batch_no: int,
                       ingested_at: dt.datetime) -> DataFrame:
     """Parse delivered timesheet lines and add the valid ones to the staged hours as one batch.
 
     Tables under ``root``: ``work_hours`` (staged hours, which the fact loads read), ``parsed``
-    and ``quarantine`` (rejected lines with their reason). A batch is staged once: ingesting the
-    same ``batch_no`` again leaves the staged hours as they are. Returns the parsed rows.
+    and ``quarantine`` (rejected lines of all deliveries with their reason). A batch is staged once:
+    ingesting the same ``batch_no`` again leaves both tables as they are. Returns the parsed rows.
     """
     parsed = T.parse_timesheet_lines(lines)
-    V.commit(T.rejected_rows(parsed), f"{root}/quarantine")
+    V.append_batches(T.rejected_rows(parsed).withColumn("batch_no", F.lit(batch_no)), f"{root}/quarantine",
+                     StructType([*REJECTED_SCHEMA.fields, WORK_HOURS_SCHEMA["batch_no"]]))
     rows = V.read_version(spark, V.commit(T.valid_rows(parsed), f"{root}/parsed"))
     staged = rows.select(*H.STAGED_COLUMNS, F.lit(batch_no).alias("batch_no"),
                          F.lit(ingested_at.isoformat()).cast("timestamp_ntz").alias("ingested_at"),
@@ -105,8 +129,7 @@ def load_timesheets(spark: SparkSession, lines: DataFrame, dim: DataFrame, root:
     parsed = T.parse_timesheet_lines(lines)
     keyed = point_in_time_join(T.valid_rows(parsed).select("file_name", "line_no", *H.STAGED_COLUMNS), dim)
     fact_schema = StructType([*TIMESHEET_FILES_SCHEMA.fields[:2], *FACT_SCHEMA.fields])
-    rejected_schema = StructType([*TIMESHEET_FILES_SCHEMA.fields, StructField("reason", StringType())])
-    for rows, name, schema in ((T.rejected_rows(parsed), "quarantine", rejected_schema),
+    for rows, name, schema in ((T.rejected_rows(parsed), "quarantine", REJECTED_SCHEMA),
                                (keyed, "fact_timesheets", fact_schema)):
         known = V.read_current(spark, f"{root}/{name}", schema).select("file_name").distinct()
         V.append(rows.join(known, "file_name", "left_anti"), f"{root}/{name}", schema)
@@ -181,6 +204,17 @@ SELECT s.employee_id, s.work_date, s.hours_available, s.hours_worked,
 FROM stored s LEFT JOIN f_dim d ON s.employee_sk IS NULL AND s.employee_id = d.employee_id
   AND s.work_date BETWEEN d.valid_from AND d.valid_to"""
 
+# Latest delivery of each employee and day; shared employee numbers and rows without a date keep all.
+CORRECTED_HOURS_FACT_SQL = f"""WITH {dimension_ctes()},
+h AS (SELECT *, count(*) AS copies, work_date IS NOT NULL AND employee_id NOT IN (999001) AS replaces
+  FROM work_hours GROUP BY ALL),
+m AS (SELECT *, max(batch_no) OVER (PARTITION BY employee_id, work_date) AS latest,
+    max(batch_no) OVER (PARTITION BY employee_id, work_date, hours_available, hours_worked) AS seen FROM h),
+c AS (SELECT *, CAST(replaces AND min(seen) OVER (PARTITION BY employee_id, work_date) < latest AS INTEGER) AS corrected FROM m)
+SELECT c.employee_id, work_date, hours_available, hours_worked, batch_no, d.employee_sk, copies, corrected
+FROM c LEFT JOIN dim d ON c.employee_id = d.employee_id AND work_date BETWEEN valid_from AND valid_to
+WHERE NOT replaces OR batch_no = latest"""
+
 DUPLICATE_HOURS_REPORT_SQL = """SELECT employee_id, work_date, count(*) AS rows,
   count(DISTINCT (hours_available, hours_worked)) AS distinct_values,
   list_sort(list_distinct(list(batch_no))) AS batches

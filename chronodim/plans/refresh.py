@@ -6,8 +6,7 @@ checked before it becomes current. Tables live in versioned folders (see ``sourc
 a job can replace a table it reads and a stop never exposes a half-written table. A step that finds
 nothing to change writes nothing.
 
-Limits on Parquet: the three tables are not committed atomically together, and the dimension is
-rewritten as a whole on each run (existing surrogate keys never change, though).
+Limit on Parquet: the three tables are not committed atomically together.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 
 from chronodim.functions.dates import as_date
 from chronodim.operators import calendar as C
-from chronodim.operators import events as E
 from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, hours_after, key_hours, rekey_missing
+from chronodim.plans.dimension_store import apply_events, read_dimension, replace_dimension
 from chronodim.sources import versioned as V
-from chronodim.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA
+from chronodim.sources.tables import FACT_SCHEMA
 
 
 FACT_MONTH = "work_month"
@@ -57,20 +56,6 @@ def _write_calendar(spark: SparkSession, log: DataFrame, as_of: dt.date, target:
     V.commit(cal, target, cal.schema)
 
 
-def _commit_dimension(spark: SparkSession, dim: DataFrame, root: str, check: bool) -> DataFrame:
-    path = V.commit(dim, root, DIMENSION_SCHEMA, check=scd2.assert_integrity if check else None)
-    return V.read_version(spark, path, DIMENSION_SCHEMA)
-
-
-def _changes_dimension(dim: DataFrame, log: DataFrame, mark: dt.datetime | None) -> bool:
-    """Whether events after ``mark`` add a version or close a current one."""
-    new = E.after_mark(log.where(F.col("op").isNotNull()), mark)
-    if not new.where(~E.is_termination()).isEmpty():
-        return True
-    current = dim.where(F.col("is_current") == 1)
-    return not new.join(current, "employee_id", "left_semi").isEmpty()
-
-
 def stored_fact_mark(spark: SparkSession, fact_root: str) -> dt.date | None:
     """Latest work date of the stored fact, read from its newest month partition only."""
     path = V.current_path(spark, fact_root)
@@ -89,8 +74,7 @@ def full_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame, as_of: s
                  check_integrity: bool = True) -> DataFrame:
     """Rebuild the dimension, then (on success) the hours fact and the calendar; return the fact."""
     as_of = as_date(as_of)
-    dim = _commit_dimension(spark, scd2.to_dimension(scd2.scd2_full(log)), locations.dimension,
-                            check_integrity)
+    dim = replace_dimension(scd2.to_dimension(scd2.scd2_full(log)), locations.dimension, check_integrity)
     fact = key_hours(hours, dim)
     V.commit(fact, locations.fact, FACT_SCHEMA, fact_partitions())
     _write_calendar(spark, log, as_of, locations.calendar, future_years, fiscal_start_month)
@@ -102,21 +86,15 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
                         fiscal_start_month: int = 4, check_integrity: bool = True) -> DataFrame:
     """Apply new events, append newly dated hours, rebuild the calendar; return the fact.
 
-    The dimension goes to a new version folder. The fact's mark (latest loaded work date) is
+    The dimension writes the buckets of the employees that changed. The fact's mark (latest loaded work date) is
     read before anything is appended; rows dated after it are keyed against the new dimension
     and appended by name. A rerun finds no event after the dimension mark that changes a row and
     no hours after the fact mark, so it writes nothing.
     """
     as_of = as_date(as_of)
-    existing = V.read_current(spark, locations.dimension, DIMENSION_SCHEMA)
-    dim_marks = scd2.marks(existing)
-    mark = dim_marks[0]
     hours_mark = stored_fact_mark(spark, locations.fact)
-
-    dim = existing
-    if _changes_dimension(existing, log, mark):
-        dim = _commit_dimension(spark, scd2.scd2_incremental(existing, log, known_marks=dim_marks),
-                                locations.dimension, check_integrity)
+    marks = scd2.marks(read_dimension(spark, locations.dimension))
+    dim = apply_events(log, locations.dimension, marks, check_integrity)
     new_hours = hours_after(hours, hours_mark)
     if not new_hours.isEmpty():
         V.append(key_hours(new_hours, dim), locations.fact, FACT_SCHEMA, fact_partitions())

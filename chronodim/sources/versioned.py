@@ -38,10 +38,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers of the folders ``<prefix><number>`` directly under ``path``, ascending."""
-    return sorted(int(v) for v in _folders(spark, path, prefix) if v.isdigit())
+    return sorted(int(v) for v in folders(spark, path, prefix) if v.isdigit())
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders directly under ``path``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -139,13 +140,17 @@ def commit(df: DataFrame, root: str, schema: StructType | None = None,
     return path
 
 
-def append(df: DataFrame, root: str, schema: StructType, partition_by: dict | None = None) -> str:
-    """Append ``df`` to the current version (a new first version when there is none)."""
+def append(df: DataFrame, root: str, schema: StructType, partition_by: dict | None = None,
+           check: Callable[[DataFrame], None] | None = None) -> str:
+    """Append ``df`` to the current version (a new first version when there is none).
+
+    ``check`` gets the written rows before anyone else can read them.
+    """
     path = current_path(df.sparkSession, root)
     if path is None:
-        return commit(df, root, schema, partition_by)
+        return commit(df, root, schema, partition_by, check)
     taken = _numbered(df.sparkSession, path, f"{LOAD}=")
-    _publish(df, path, taken[-1] + 1, schema, partition_by, None)
+    _publish(df, path, taken[-1] + 1, schema, partition_by, check)
     return path
 
 
@@ -172,5 +177,5 @@ def partition_values(spark: SparkSession, version: str, column: str) -> list[str
     A folder listing on the driver: one entry per load and partition, not per row or file.
     """
     found = {v for load in published_loads(spark, version)
-             for v in _folders(spark, load, f"{column}=")}
+             for v in folders(spark, load, f"{column}=")}
     return sorted(found - {"__HIVE_DEFAULT_PARTITION__"})

@@ -49,18 +49,19 @@ def test_only_needed_columns_are_read(spark, data_dir):
     assert "source_file" not in scan and "ingested_at" not in scan
 
 
-def test_full_build_has_no_global_window_over_the_rows(spark, data_dir, monkeypatch):
-    """Above the single-task bound, the only unpartitioned window numbers the per-partition
-    counts, one row per partition."""
-    from chronodim.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
+def test_numbering_has_no_window_over_all_rows(spark, data_dir):
+    """The only window without a key runs over the slices' lengths, one row per slice."""
     plan = plan_of(scd2.scd2_full(common.event_log(spark, data_dir)))
     windows = [line for line in plan.split("\n") if "Window [" in line]
-    assert windows
-    for line in windows:
-        unpartitioned = "_key_part" in line and "employee_id" not in line
-        assert unpartitioned or "employee_id" in line
-    assert "rangepartitioning" in plan or "ReliableCheckpoint" in plan or "Scan ExistingRDD" in plan
+    assert any("_key_slice" in line for line in windows)
+    assert all("employee_id" in line or "_key_slice" in line for line in windows)
+
+
+def test_numbering_writes_only_the_columns_that_order_the_versions(spark, data_dir):
+    plan = plan_of(scd2.scd2_full(common.event_log(spark, data_dir)))
+    slices = [line for line in plan.split("\n") if "FileScan parquet" in line and "key-slices" in line]
+    assert slices
+    assert all("branch" not in line and "department" not in line for line in slices)
 
 
 def test_reports_read_only_the_attributes_they_group_by(spark, data_dir):

@@ -7,10 +7,16 @@ import os
 import pytest
 from conftest import assert_same_rows, data_root, duck
 
+from chronodim.operators.events import distinct_events
+from chronodim.operators.keys import dense_keys
+from chronodim.plans import backfill as BF
 from chronodim.plans import calendar_jobs as CJ
+from chronodim.plans import common
 from chronodim.plans import dimension_jobs as DJ
 from chronodim.plans import fact_jobs as FJ
+from chronodim.plans import named_warehouse as NW
 from chronodim.plans import report_jobs as RJ
+from chronodim.plans import snapshot_jobs as SJ
 
 CASES = {
     "calendar_dim_load": (CJ.calendar_dim_load, CJ.CALENDAR_DIM_SQL),
@@ -69,6 +75,10 @@ CASES = {
     "current_employee_view": (RJ.current_employee_view, RJ.CURRENT_EMPLOYEE_VIEW_SQL),
     "employee_snapshot_as_of": (RJ.employee_snapshot_as_of, RJ.EMPLOYEE_SNAPSHOT_AS_OF_SQL),
     "absenteeism_by_weekday": (RJ.absenteeism_by_weekday, RJ.ABSENTEEISM_BY_WEEKDAY_SQL),
+    "warehouse_refresh_by_name": (NW.warehouse_refresh_by_name, NW.WAREHOUSE_REFRESH_SQL),
+    "late_data_backfill": (BF.late_data_backfill, BF.LATE_DATA_BACKFILL_SQL),
+    "employee_dim_as_known": (SJ.employee_dim_as_known, SJ.EMPLOYEE_DIM_AS_KNOWN_SQL),
+    "corrected_hours_fact": (FJ.corrected_hours_fact, FJ.CORRECTED_HOURS_FACT_SQL),
 }
 
 # The small scale keeps the suite quick; set REFERENCE_SQL_SCALES to widen it.
@@ -83,12 +93,10 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
-def test_range_numbered_dimension_matches_sql(spark, monkeypatch):
-    """The dimension numbered by the range-partitioned path (used above the single-task bound)."""
-    from chronodim.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
-    data_dir = f"{data_root()}/sf0.01"
-    assert_same_rows(DJ.employee_dim_full_load(spark, data_dir), duck(data_dir),
-                     DJ.EMPLOYEE_DIM_SQL)
-    assert_same_rows(DJ.employee_dim_incremental_load(spark, data_dir), duck(data_dir),
-                     DJ.EMPLOYEE_DIM_INCREMENTAL_SQL)
+@pytest.mark.parametrize("slices", [1, 7])
+def test_keys_do_not_depend_on_the_number_of_slices(spark, slices):
+    data_dir = f"{data_root()}/sf0.001"
+    events = distinct_events(common.event_log(spark, data_dir)).where("op <> 'TERMINATE'")
+    keys = dense_keys(events.select("logged_at", "employee_id", "event_seq"),
+                      ["logged_at", "employee_id", "event_seq"], "employee_sk", partitions=slices)
+    assert_same_rows(keys.select("event_seq", "employee_sk"), duck(data_dir), DJ.SURROGATE_KEYS_SQL)

@@ -15,6 +15,7 @@ from chronodim.operators.hours import key_hours
 from chronodim.plans import dimension_jobs as DJ
 from chronodim.plans import fact_jobs as FJ
 from chronodim.plans import refresh as R
+from chronodim.plans.dimension_store import apply_events, read_dimension, replace_dimension
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import DIMENSION_SCHEMA, FACT_SCHEMA, WORK_HOURS_SCHEMA
 
@@ -36,12 +37,12 @@ def test_incremental_refresh_rerun_is_a_no_op(spark):
                    "2026-06-30", loc)
     log, hours = common.event_log(spark, data), common.work_hours(spark, data)
     first = _rows(R.incremental_refresh(spark, log, hours, "2026-06-30", loc))
-    dim_first = _rows(V.read_current(spark, loc.dimension, DIMENSION_SCHEMA))
+    dim_first = _rows(read_dimension(spark, loc.dimension))
     before = _published(spark, loc)
     second = _rows(R.incremental_refresh(spark, log, hours, "2026-06-30", loc))
     assert first == second
     assert before == _published(spark, loc)
-    assert dim_first == _rows(V.read_current(spark, loc.dimension, DIMENSION_SCHEMA))
+    assert dim_first == _rows(read_dimension(spark, loc.dimension))
 
 
 def test_replay_resumes_after_a_stop(spark):
@@ -123,3 +124,27 @@ def test_ingested_timesheets_reach_the_fact_once(spark):
     dim = scd2.to_dimension(scd2.scd2_full(make_log(spark, [(1, "HIRE", "2024-01-02 08:00:00", "A")])))
     assert [tuple(r) for r in key_hours(staged, dim).collect()] == [
         (1, dt.date(2024, 2, 5), 8.0, 7.5, 1)]
+
+
+def test_a_small_delivery_writes_only_its_buckets(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-buckets-") + "/dim"
+    events = [(e, "HIRE", f"2024-01-{e:02d} 08:00:00", "A") for e in range(1, 29)]
+    late = [(5, "CHANGE", "2024-03-01 08:00:00", "B"), (6, "TERMINATE", "2024-03-02 08:00:00", "A")]
+    replace_dimension(scd2.to_dimension(scd2.scd2_full(make_log(spark, events))), root, buckets=16)
+    log = make_log(spark, events + late)
+    for _ in range(2):  # the second run writes nothing
+        found = apply_events(log, root, scd2.marks(read_dimension(spark, root)))
+        assert _rows(found) == _rows(scd2.to_dimension(scd2.scd2_full(log)))
+    loads = V.published_loads(spark, V.current_path(spark, root))
+    assert len(loads) == 2
+    assert len(V.folders(spark, f"{loads[0]}/open=1", "bucket=")) == 16
+    assert len(V.folders(spark, f"{loads[1]}/open=1", "bucket=")) == 2
+
+
+def test_a_bucket_may_lose_its_last_open_version(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-buckets-") + "/dim"
+    events = [(1, "HIRE", "2024-01-01 08:00:00", "A")]
+    replace_dimension(scd2.to_dimension(scd2.scd2_full(make_log(spark, events))), root)
+    log = make_log(spark, [*events, (1, "TERMINATE", "2024-03-02 08:00:00", "A")])
+    found = apply_events(log, root, scd2.marks(read_dimension(spark, root)))
+    assert [(r.is_current, r.valid_to) for r in found.collect()] == [(0, dt.date(2024, 3, 1))]
