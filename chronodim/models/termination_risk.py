@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from chronodim.operators import events as E
 from chronodim.sources.tables import cut_lineage
 
-NUMERIC = ["tenure_days", "days_in_version", "versions", "branch_moves", "available_12m",
+NUMERIC = ["tenure_days", "days_in_version", "versions", "other_branches", "available_12m",
            "worked_12m", "absence_12m", "overtime_12m", "days_12m"]
 CATEGORICAL = ["department", "job_title"]
 
@@ -68,7 +68,7 @@ def features(dim: DataFrame, hours: DataFrame, dates: list[dt.date]) -> DataFram
     past = _explode_dates(dim, dates, lambda c: F.col("valid_from") <= c)
     history = past.groupBy("employee_id", "snapshot").agg(
         F.count(F.lit(1)).alias("versions"),
-        (F.count_distinct("branch") - 1).alias("branch_moves"))
+        (F.count_distinct("branch") - 1).alias("other_branches"))
 
     window = _explode_dates(hours.where(F.col("work_date").isNotNull()), dates,
                             lambda c: (F.col("work_date") <= c)
@@ -83,7 +83,7 @@ def features(dim: DataFrame, hours: DataFrame, dates: list[dt.date]) -> DataFram
     out = (active.join(history, ["employee_id", "snapshot"], "left")
            .join(usage, ["employee_id", "snapshot"], "left")
            .fillna(0, subset=["available_12m", "worked_12m", "overtime_12m", "days_12m",
-                              "versions", "branch_moves"]))
+                              "versions", "other_branches"]))
     absence = F.when(F.col("available_12m") > 0,
                      (F.col("available_12m") - F.col("worked_12m")) / F.col("available_12m"))
     return out.withColumn("absence_12m", F.coalesce(absence, F.lit(0.0)))

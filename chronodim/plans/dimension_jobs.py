@@ -14,6 +14,7 @@ from chronodim.operators import scd2
 from chronodim.operators.hours import fact_mark, key_hours
 from chronodim.operators.keys import dense_keys
 from chronodim.plans import common
+from chronodim.plans.dimension_store import apply_events, read_dimension, replace_dimension
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
     DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, shared_work_dir,
@@ -189,24 +190,21 @@ def employee_dim_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_from_batches(spark: SparkSession, data_dir: str, loaded: int = K,
                              last: int = K2, work: str | None = None) -> str:
-    """Full load over ``batch_no <= loaded``, then one incremental run over ``<= last``."""
-    work = work or shared_work_dir(spark, "incremental")
-    stored_full_dimension(spark, data_dir, loaded, work, "dim_v0")
-    target = f"{work}/dim_v1"
-    load_incremental(spark, f"{work}/dim_v0", common.event_log(spark, data_dir, last), target)
-    return target
+    """Full load over ``batch_no <= loaded``, then one incremental run over ``<= last``, in place."""
+    root = f"{work or shared_work_dir(spark, 'incremental')}/dim_employee"
+    existing = replace_dimension(common.full_dimension(spark, data_dir, loaded), root)
+    apply_events(common.event_log(spark, data_dir, last), root, scd2.marks(existing))
+    return root
 
 
 def employee_dim_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.read_current(spark, incremental_from_batches(spark, data_dir), DIMENSION_SCHEMA)
+    return read_dimension(spark, incremental_from_batches(spark, data_dir))
 
 
 def employee_dim_incremental_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental step applied twice with the same input; the second run changes nothing."""
-    work = shared_work_dir(spark, "rerun")
-    first = incremental_from_batches(spark, data_dir, work=work)
-    second = f"{work}/dim_v2"
-    return load_incremental(spark, first, common.event_log(spark, data_dir, K2), second)
+    root = incremental_from_batches(spark, data_dir)
+    return apply_events(common.event_log(spark, data_dir, K2), root, scd2.marks(read_dimension(spark, root)))
 
 
 def replay_batches(spark: SparkSession, data_dir: str, work: str,
