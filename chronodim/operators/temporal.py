@@ -1,8 +1,8 @@
 """Joins over time: point-in-time keying, star and role-playing joins, period overlaps, headcount.
 
 Point-in-time join
-    Facts find the version of their key valid on their date. Versions are expanded to the calendar
-    years they cover and joined on key and year, with the exact range test as residual. So the
+    Facts find the version of their key valid on their date. Versions are expanded to the groups of
+    calendar years they cover and joined on key and group, with the exact range test as residual. So the
     facts of a very common key (a shared pool account, a bulk import) fall into many join groups
     without a separate pass to find such keys; adaptive execution splits what skew remains.
 
@@ -29,13 +29,13 @@ from pyspark.sql.window import Window
 
 from chronodim.functions import dates as D
 
-# Years that get a join group of their own. Dates outside fall into the first or the last of them,
-# so open ends stay short and every date still finds its version.
-YEARS = (2000, 2040)
+# Join groups for the facts of one key. A year's group is its number modulo this, so no date is left out
+# and an open version is repeated no more often than there are groups.
+YEAR_GROUPS = 16
 
 
-def _year_group(day: Column) -> Column:
-    return F.least(F.greatest(F.year(day), F.lit(YEARS[0])), F.lit(YEARS[1]))
+def _year_group(year: Column) -> Column:
+    return F.pmod(year, F.lit(YEAR_GROUPS))
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "employee_id",
@@ -51,14 +51,15 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "employ
     then have ``known_from`` and ``superseded_by`` (see ``as_known.version_states``).
     """
     spans = {"_kf": "known_from", "_kt": "superseded_by"} if arrived else {}
+    first = F.year("valid_from")
     v = (versions.where(F.col("valid_from") <= F.col("valid_to"))
          .select(F.col(key).alias("_vk"), F.col("valid_from").alias("_vf"),
                  F.col("valid_to").alias("_vt"), F.col(sk).alias("_sk"),
                  *[F.col(c).alias(f"_c_{c}") for c in carry],
                  *[F.col(c).alias(name) for name, c in spans.items()],
-                 F.explode(F.sequence(_year_group(F.col("valid_from")),
-                                      _year_group(F.col("valid_to")))).alias("_vy")))
-    cond = ((F.col(key) == F.col("_vk")) & (_year_group(F.col(date_col)) == F.col("_vy"))
+                 F.explode(F.sequence(first, F.least(F.year("valid_to"), first + YEAR_GROUPS - 1))).alias("_vy"))
+         .withColumn("_vy", _year_group(F.col("_vy"))))
+    cond = ((F.col(key) == F.col("_vk")) & (_year_group(F.year(date_col)) == F.col("_vy"))
             & (F.col(date_col) >= F.col("_vf")) & (F.col(date_col) <= F.col("_vt")))
     if arrived:
         cond &= (F.col(arrived) >= F.col("_kf")) & (F.col("_kt").isNull() | (F.col(arrived) < F.col("_kt")))

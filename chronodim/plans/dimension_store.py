@@ -47,13 +47,25 @@ def _read(spark: SparkSession, version: str, paths: list[str]) -> DataFrame:
     return conform(rows, DIMENSION_SCHEMA).where(F.col(scd2.SK).isNotNull())
 
 
-def read_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The current dimension; empty before the first load."""
+def dimension_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders that hold the current dimension. They never change, so they name this state for good."""
     version = V.current_path(spark, root)
     if version is None:
-        return spark.createDataFrame([], DIMENSION_SCHEMA)
+        return []
     closed = [f"{load}/open=0" for load in V.published_loads(spark, version) if "0" in V.folders(spark, load, "open=")]
-    return _read(spark, version, [*closed, *_open_buckets(spark, version).values()])
+    return [*closed, *_open_buckets(spark, version).values()]
+
+
+def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The dimension that ``dimension_folders`` named, now or at an earlier time."""
+    if not folders:
+        return spark.createDataFrame([], DIMENSION_SCHEMA)
+    return _read(spark, folders[0].rsplit(f"/{V.LOAD}=", 1)[0], folders)
+
+
+def read_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The current dimension; empty before the first load."""
+    return read_folders(spark, dimension_folders(spark, root))
 
 
 def replace_dimension(dim: DataFrame, root: str, check: bool = True, buckets: int = BUCKETS) -> DataFrame:

@@ -35,7 +35,7 @@ def hours_fact_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.read_version(spark, path, FACT_SCHEMA)
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, work: str) -> R.Locations:
+def loaded_warehouse(spark: SparkSession, data_dir: str, work: str) -> R.Locations:
     """A warehouse after a full refresh over the first ``K`` batches."""
     loc = R.Locations(f"{work}/dim_employee", f"{work}/fact_hours", f"{work}/dim_calendar")
     R.full_refresh(spark, common.event_log(spark, data_dir, K), common.work_hours(spark, data_dir, K),
@@ -45,7 +45,7 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str, work: str) -> R.Locati
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh over the first batches, then one incremental refresh over all batches."""
-    loc = _loaded_warehouse(spark, data_dir, shared_work_dir(spark, "refresh"))
+    loc = loaded_warehouse(spark, data_dir, shared_work_dir(spark, "refresh"))
     return R.incremental_refresh(spark, common.event_log(spark, data_dir, K2),
                                  common.work_hours(spark, data_dir, K2), common.AS_OF, loc,
                                  fiscal_start_month=common.FISCAL_START_MONTH)
@@ -65,7 +65,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def hours_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental fact, then unkeyed rows repaired against the full dimension of the whole log."""
     work = shared_work_dir(spark, "rekey")
-    loc = _loaded_warehouse(spark, data_dir, work)
+    loc = loaded_warehouse(spark, data_dir, work)
     R.incremental_refresh(spark, common.event_log(spark, data_dir, K2),
                           common.work_hours(spark, data_dir, K2), common.AS_OF, loc)
     dim = V.read_version(spark, stored_full_dimension(spark, data_dir, None, work, "dim_now"),

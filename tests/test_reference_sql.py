@@ -17,6 +17,7 @@ from chronodim.plans import fact_jobs as FJ
 from chronodim.plans import named_warehouse as NW
 from chronodim.plans import report_jobs as RJ
 from chronodim.plans import snapshot_jobs as SJ
+from chronodim.plans import workforce_tables as WT
 
 CASES = {
     "calendar_dim_load": (CJ.calendar_dim_load, CJ.CALENDAR_DIM_SQL),
@@ -78,6 +79,9 @@ CASES = {
     "warehouse_refresh_by_name": (NW.warehouse_refresh_by_name, NW.WAREHOUSE_REFRESH_SQL),
     "late_data_backfill": (BF.late_data_backfill, BF.LATE_DATA_BACKFILL_SQL),
     "employee_dim_as_known": (SJ.employee_dim_as_known, SJ.EMPLOYEE_DIM_AS_KNOWN_SQL),
+    "employee_month_fact": (WT.employee_month_fact, WT.EMPLOYEE_MONTH_FACT_SQL),
+    "workforce_cube": (RJ.workforce_cube, WT.WORKFORCE_CUBE_SQL),
+    "workforce_cube_refresh": (WT.workforce_cube_refresh, WT.WORKFORCE_CUBE_REFRESH_SQL),
     "corrected_hours_fact": (FJ.corrected_hours_fact, FJ.CORRECTED_HOURS_FACT_SQL),
 }
 
