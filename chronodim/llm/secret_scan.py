@@ -106,17 +106,29 @@ def is_der_key(data: bytes) -> bool:
         return False
 
 
-def is_ssh_key(data: bytes) -> bool:
-    body = data.removeprefix(SSH_PRIVATE)
-    fields, at = [], 0
-    while at + 4 <= len(body) and len(fields) < 2:
-        size = int.from_bytes(body[at:at + 4])
-        if at + 4 + size > len(body):
-            return False
-        fields.append(body[at + 4:at + 4 + size])
-        at += 4 + size
-    return len(fields) == 2 and (body is not data and len(body) != len(data)
-                                 or fields[0].startswith(SSH_TYPES) and len(fields[1]) > 0)
+def _ssh_key_end(read: Callable[[int, int], bytes], size: int) -> int | None:
+    """Where the key ends that begins ``size`` bytes of which ``read`` gives any part; None if there is none.
+
+    Public keys of a known type end after their fields; private, cut off and other keys take everything.
+    Only lengths and the key's type are read, so a long text behind the key costs nothing.
+    """
+    private = len(SSH_PRIVATE) if read(0, len(SSH_PRIVATE)) == SSH_PRIVATE else 0
+    ends = [private]
+    while len(ends) < 3 and ends[-1] + 4 <= size:
+        ends.append(ends[-1] + 4 + int.from_bytes(read(ends[-1], ends[-1] + 4)))
+        if ends[-1] > size:
+            return None
+    if len(ends) < 3:
+        return None
+    if private:
+        return size
+    kind = read(4, min(ends[1], 4 + max(map(len, SSH_FIELDS)) + 1))
+    if not kind.startswith(SSH_TYPES) or ends[2] == ends[1] + 4:
+        return None
+    at = 0
+    for _ in range(SSH_FIELDS.get(kind, 0)):
+        at += 4 + int.from_bytes(read(at, at + 4))
+    return at if 0 < at <= size else size
 
 
 def _json_part(part: str) -> object:
@@ -132,14 +144,6 @@ def is_signed_token(text: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
-def _ssh_end(data: bytes) -> int:
-    """Where a public key of a known type ends; private, cut off and other keys take all of ``data``."""
-    at = 0
-    for _ in range(SSH_FIELDS.get(data[4:4 + int.from_bytes(data[:4])], 0)):
-        at += 4 + int.from_bytes(data[at:at + 4])
-    return at if 0 < at <= len(data) else len(data)
-
-
 def _from_base64(run: str) -> bytes:
     run = run[:len(run) - (len(run) % 4 == 1)]
     return base64.b64decode(run + "=" * (-len(run) % 4))
@@ -160,10 +164,15 @@ def _key_at(run: str, at: int, decode: Callable[[str], bytes], bits: int) -> tup
         if end <= len(run) and is_der_key(decode(run[at:end])):
             return "der_key", end
     elif head.startswith(SSH_PRIVATE) or head[4:].startswith(SSH_TYPES):
-        data = decode(run[at:])
-        if is_ssh_key(data):
-            end = _ssh_end(data)
-            return "ssh_key", len(run) if end == len(data) else at - (-8 * end // bits)
+        step = 24 // bits  # characters that hold three bytes
+
+        def read(first: int, stop: int) -> bytes:
+            start = first // 3
+            return decode(run[at + start * step:at - (-stop // 3) * step])[first - 3 * start:stop - 3 * start]
+
+        size = (len(run) - at) * bits // 8
+        if end := _ssh_key_end(read, size):
+            return "ssh_key", len(run) if end == size else at - (-8 * end // bits)
     return None
 
 
