@@ -11,6 +11,7 @@ replaced by their class or removed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,8 @@ NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 TERM = regex.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-DOMAIN = regex.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# The regex module takes time in proportion to the whole text for each match that starts at an offset.
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 SPAN_TYPE = "array<struct<start: int, kind: int, end: int>>"
 
 
