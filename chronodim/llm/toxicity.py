@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chronodim.llm.storage import stored
 from chronodim.llm.texts import NO_LETTER, Words, map_texts, text_slices, words_of
 
 BUCKETS = 1 << 18
@@ -30,8 +31,9 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 THRESHOLD = 0.7
-# Labelled texts of each class that training reads, and passes over them.
+# Labelled texts of each class that training reads, the bytes of all of them, and passes over them.
 SAMPLE_PER_CLASS = 3000
+SAMPLE_BYTES = 128_000_000
 EPOCHS = 4
 BATCH = 64
 # Texts of the smaller class that must share a feature before its log odds count for much.
@@ -216,14 +218,21 @@ def train_classifier(texts: list[str], labels: list[int], seed: int = 5) -> Conv
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, seed: int = 5) -> DataFrame:
-    """``text, toxic`` of up to ``SAMPLE_PER_CLASS`` rows with either label, drawn by id hash."""
-    known = labels.where(F.col("toxic").isin(0, 1) & usable).select("doc_id", "toxic")
+    """``doc_id, text, toxic`` of up to ``SAMPLE_PER_CLASS`` rows with either label, drawn by id hash.
+
+    A repeated id counts once for each label. Together the texts take at most ``SAMPLE_BYTES``.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & usable).select("doc_id", "toxic").distinct()
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
     drawn = [known.where(F.col("toxic") == k).sort(order, "doc_id").limit(SAMPLE_PER_CLASS)
              for k in (0, 1)]
     # Two bounded samples of ids: small enough to send to every task that reads texts.
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", "text", "toxic"))
+    sample = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                    .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+                    .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "labelled-texts")
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(order, "doc_id", "toxic"))
+    kept = sample.select("doc_id", "toxic", so_far.alias("bytes")).where(F.col("bytes") <= SAMPLE_BYTES)
+    return sample.join(F.broadcast(kept), ["doc_id", "toxic"], "left_semi").select("doc_id", "text", "toxic")
 
 
 def _trained(docs: DataFrame, labels: DataFrame, usable: Column) -> Broadcast:

@@ -1,4 +1,4 @@
-"""Shards keep equal texts together, and the scans of texts match plain patterns."""
+"""Shards keep equal texts together, scans match plain patterns, and the labelled sample is bounded."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from chronodim.llm import toxicity
 from chronodim.llm.personal_data import find_personal_data
 from chronodim.llm.range_shards import place_groups, range_shards
 from chronodim.llm.secret_scan import find_secrets
@@ -60,3 +62,13 @@ def test_base_patterns_match_their_plain_form():
         text = "".join(rng.choice("ab01f" * 6 + "G \n") for _ in range(80))
         assert [(s.start, s.end) for s in find_secrets(text)[0] if s.kind == "hex"] == [
             m.span() for m in runs.finditer(text) if len(m[0]) >= 24]
+
+
+def test_labelled_sample_takes_each_id_once_and_bounded_bytes(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 40, "x" * 100) for i in range(400)] + [(50, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 60, i % 2) for i in range(120)] + [(1, None), (2, 7)], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(docs, labels, F.lit(True))
+    assert sorted((r.doc_id, r.toxic, r.text) for r in sample.collect()) == [
+        *((i, i % 2, "x" * 100) for i in range(40)), (50, 0, "")]
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 1050)
+    assert 10 <= toxicity.labelled_sample(docs, labels, F.lit(True)).count() <= 11
