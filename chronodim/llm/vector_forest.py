@@ -2,29 +2,38 @@
 
 Each tree halves the space again and again: a level projects on one random direction, and every
 node cuts near the median of its part of a sample. A vector goes down to one leaf, and spills
-into a second one: the leaf across the cut it came closest to. Vectors that share a leaf in any
-tree are compared by exact cosine, and links are joined into components.
+into a second one: the leaf across the cut it came closest to.
+
+Trees see a sketch of each vector, one byte for each number. A few trees at a time, the sketches
+of a leaf are compared, with room for what rounding can change. Only vectors with a likely partner
+are fetched whole, once, and compared by exact cosine. Links are joined into components.
 
 Deeper trees part more pairs, and so do dense regions. Trees are therefore added until, of pairs
-made at the threshold itself around vectors of the table, less than a share of ``MISSED`` never meets.
+made at the threshold itself around vectors of the table, less than a share of ``MISSED`` never
+meets. Where ``MOST_TREES`` would not do, the trees get fewer levels and larger leaves instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chronodim.llm.components import connected_components
 from chronodim.llm.storage import stored
 
-# The fewest trees, and the share of pairs at the threshold that may miss each other in all trees.
+# The fewest and most trees, and the share of pairs at the threshold that may miss each other in all trees.
 TREES = 8
+MOST_TREES = 32
 MISSED = 0.002
+# Trees whose leaves are shuffled at a time.
+ROUND = 4
 # Vectors that a leaf should hold, and the most that are compared in one task at a time.
 LEAF = 400
 BLOCK = 4000
@@ -34,26 +43,38 @@ SAMPLE = 20_000
 PROBES = 4_000
 # A part whose vectors are this alike is not cut: they are each other's duplicates.
 TIGHT = 0.8
-ROUTE = "array<struct<leaf: long, leaves: array<long>>>"
+
+
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """Each vector scaled to a largest number of 127 and rounded; a sketch is its own sketch."""
+    rows = vectors.astype(np.float64)
+    return np.rint(rows * (127 / np.abs(rows).max(1, keepdims=True))).astype(np.int8)
 
 
 @dataclass(frozen=True)
 class Forest:
-    directions: np.ndarray  # tree x level x dimension
+    directions: np.ndarray  # tree x level x dimension, whole numbers
     cuts: np.ndarray  # tree x node; children of node i are 2i + 1 and 2i + 2
 
-    def leaves(self, units: np.ndarray) -> np.ndarray:
-        """The two leaves of each vector in each tree: vector x tree x 2, numbered over all trees."""
-        trees, levels, size = self.directions.shape
-        found = np.zeros((len(units), trees, 2), np.int64)
-        routed = np.zeros((len(units), size))
-        routed[:, :units.shape[1]] = units[:, :size]
-        for t in range(trees):
-            heights = routed @ self.directions[t].T
-            flip = np.full(len(units), -1)
+    def leaves(self, vectors: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The two leaves of each vector in trees ``first`` to ``last``: vector x tree x 2.
+
+        Leaves are numbered over all trees. Sketches and directions are whole numbers, so every
+        task finds the same leaves for a vector.
+        """
+        _, levels, size = self.directions.shape
+        trees = range(len(self.cuts))[first:last]
+        found = np.zeros((len(vectors), len(trees), 2), np.int64)
+        whole = sketches(vectors).astype(np.float64)
+        norms = np.sqrt((whole ** 2).sum(1))[:, None]
+        routed = np.zeros((len(vectors), size))
+        routed[:, :whole.shape[1]] = whole[:, :size]
+        for t in trees:
+            heights = routed @ self.directions[t].T / norms
+            flip = np.full(len(vectors), -1)
             for side in (0, 1):
-                node = np.zeros(len(units), np.int64)
-                nearest = np.full(len(units), np.inf)
+                node = np.zeros(len(vectors), np.int64)
+                nearest = np.full(len(vectors), np.inf)
                 for level in range(levels):
                     gap = heights[:, level] - self.cuts[t, node]
                     right = (gap >= 0) ^ (flip == level)
@@ -62,13 +83,18 @@ class Forest:
                         nearest = np.minimum(nearest, np.abs(gap))
                         right = gap >= 0
                     node = 2 * node + 1 + right
-                found[:, t, side] = node + t * (2 * self.cuts.shape[1] + 2)
+                found[:, t - first, side] = node + t * self.leaves_of_tree
         return found
 
+    @property
+    def leaves_of_tree(self) -> int:
+        """Numbers set aside for the leaves of one tree."""
+        return 2 * self.cuts.shape[1] + 2
+
 
 def _grow_tree(sample: np.ndarray, levels: int, rng: np.random.Generator) -> Forest:
     """One tree whose nodes cut near the median of their part of ``sample``."""
-    directions = rng.normal(size=(1, levels, sample.shape[1]))
+    directions = np.rint(rng.normal(size=(1, levels, sample.shape[1])) * 1000)
     cuts = np.zeros((1, 2 ** levels - 1))
     node = np.zeros(len(sample), np.int64)
     for level in range(levels if len(sample) else 0):
@@ -101,85 +127,172 @@ def partners(probes: np.ndarray, sample: np.ndarray, least: float, rng: np.rando
 
 
 def grow_forest(sample: np.ndarray, count: int, least: float, seed: int = 11) -> Forest:
-    """Trees for ``count`` vectors like those in ``sample``, with leaves of about ``LEAF``.
+    """Trees for ``count`` vectors like those in ``sample``, with leaves of ``LEAF`` or more.
 
     There are as many as ``MISSED`` asks for. Part of the sample chooses no cuts and tests them.
+    Levels are taken away while ``MOST_TREES`` trees seem too few; a tree without any parts no pair.
     """
-    levels = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
     rng = np.random.default_rng(seed)
     tests = np.arange(len(sample)) % ((SAMPLE + PROBES) // PROBES) == 1
     one, sample = sample[tests], sample[~tests]
     two = partners(one, sample, least, np.random.default_rng(seed + 1))
-    trees: list[Forest] = []
-    apart = np.ones(len(one), bool)
     # The tests are a sample too: a quarter of the share among them leaves room for chance.
-    while len(trees) < TREES or apart.sum() > MISSED / 4 * len(one):
-        trees.append(_grow_tree(sample, levels, rng))
-        a, b = (trees[-1].leaves(side[apart])[:, 0] for side in (one, two))
-        apart[apart] = ~(a[:, :, None] == b[:, None]).any((1, 2))
+    allowed = MISSED / 4 * len(one)
+    for levels in range(max(0, int(np.ceil(np.log2(max(1, count) / LEAF)))), -1, -1):
+        trees: list[Forest] = []
+        apart = np.ones(len(one), bool)
+        while len(trees) < TREES or apart.sum() > allowed:
+            trees.append(_grow_tree(sample, levels, rng))
+            a, b = (trees[-1].leaves(side[apart])[:, 0] for side in (one, two))
+            apart[apart] = ~(a[:, :, None] == b[:, None]).any((1, 2))
+            # Each further tree parts about the same share of the pairs as those before it.
+            hopeless = apart.mean() ** (MOST_TREES / len(trees)) * len(one) > max(allowed, 1) if len(one) else False
+            if len(trees) >= MOST_TREES or len(trees) == TREES and hopeless:
+                break
+        if apart.sum() <= allowed:
+            break
     return Forest(*(np.concatenate([getattr(t, k) for t in trees]) for k in ("directions", "cuts")))
 
 
-def _units(column: pa.Array) -> np.ndarray:
-    """Vectors of one length as double-precision rows of length 1."""
-    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _rows(column: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _units(rows: np.ndarray) -> np.ndarray:
+    """The rows in double precision, at length 1."""
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _routes(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each vector and leaf: ``leaf``, all its ``leaves``, and the vector itself."""
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and sketches of the vectors of one length, from batches of ``id, size, embedding``."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        for size in np.unique(sizes):
+            part = batch.filter(pa.array(sizes == size))
+            yield part.column("id").to_numpy(), sketches(_rows(part.column("embedding")))
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())])
+
+
+def _sample(vectors: DataFrame) -> np.ndarray:
+    """Sketches of a bounded sample, at length 1; of several vector lengths, the longest."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _sketched(batches):
+            yield pa.RecordBatch.from_arrays([_binary(rows)], ["sketch"])
 
+    drawn = vectors.sort(F.xxhash64("key_a")).limit(SAMPLE + PROBES).select("id", "size", "embedding")
+    found = [bytes(r.sketch) for r in drawn.mapInArrow(sketch, "sketch binary").collect()]
+    length = max(map(len, found), default=1)
+    rows = np.frombuffer(b"".join(v for v in found if len(v) == length), np.int8).reshape(-1, length)
+    return _units(rows) if len(rows) else rows.astype(np.float64)
+
+
+def _leaf_sizes(vectors: DataFrame, forest: Broadcast) -> DataFrame:
+    """``leaf, size, n``: how many vectors of each length a leaf holds."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _sketched(batches):
+            leaves = forest.value.leaves(rows)
+            again = leaves[..., 0] == leaves[..., 1]
+            leaf, n = np.unique(np.concatenate([leaves[..., 0].ravel(), leaves[..., 1][~again]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(leaf), pa.array(np.full(len(leaf), rows.shape[1], np.int32)), pa.array(n)],
+                ["leaf", "size", "n"])
+
+    return vectors.mapInArrow(count, "leaf long, size int, n long").groupBy("leaf", "size").agg(F.sum("n").alias("n"))
+
+
+def _routes(vectors: DataFrame, forest: Broadcast, first: int) -> DataFrame:
+    """``leaf, size, id, sketch``: a row for each vector and leaf of ``ROUND`` trees from ``first``."""
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("size").to_numpy()
-            for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                leaves = shared.value.leaves(_units(part.column("embedding"))).reshape(len(part), -1)
-                every = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, leaves.size + 1, leaves.shape[1], dtype=np.int32)),
-                    pa.array(leaves.ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in ("id", "copies", "size", "embedding")), every],
-                    ["id", "copies", "size", "embedding", "leaves"])
-
-    routed = vectors.mapInArrow(
-        route, "id long, copies long, size int, embedding array<double>, leaves array<long>")
-    return routed.withColumn("leaf", F.explode(F.array_distinct("leaves")))
-
-
-def _shared_before(one: np.ndarray, two: np.ndarray, leaf: int) -> np.ndarray:
-    """Which pairs of vectors also meet in a leaf of lower number."""
-    met = np.zeros((len(one), len(two)), bool)
-    for t in range(0, one.shape[1], 2):
-        if min(one[:, t:t + 2].min(), two[:, t:t + 2].min()) > leaf:
-            break
-        for a in (t, t + 1):
-            for b in (t, t + 1):
-                met |= (one[:, a, None] == two[:, b]) & (one[:, a, None] < leaf)
-    return met
+        for ids, rows in _sketched(batches):
+            leaves = forest.value.leaves(rows, first, first + ROUND)
+            for t in range(leaves.shape[1]):
+                for side in (0, 1):
+                    new = np.flatnonzero((leaves[:, t, 0] != leaves[:, t, 1]) | (side == 0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(leaves[new, t, side]), pa.array(np.full(len(new), rows.shape[1], np.int32)),
+                         pa.array(ids[new]), _binary(rows[new])], ["leaf", "size", "id", "sketch"])
+
+    return vectors.mapInArrow(route, "leaf long, size int, id long, sketch binary")
+
+
+def _tiles(rows: DataFrame, sizes: DataFrame) -> GroupedData:
+    """``rows`` by leaf; those of a leaf with more than ``BLOCK`` go block against block."""
+    full = stored(sizes.where(F.col("n") > BLOCK)
+                  .select("leaf", "size", F.ceil(F.col("n") / BLOCK).alias("blocks")), "full-leaves")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (rows.join(full, ["leaf", "size"], "left")
+            .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("blocks")
+            .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+            .groupBy("leaf", "size", "one", "two"))
+
+
+def _first_meetings(forest: Forest, rows: np.ndarray, leaf: int, a: np.ndarray, b: np.ndarray) -> tuple:
+    """The pairs ``a, b`` of ``rows`` that share no leaf of a lower number than ``leaf``."""
+    used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = places[:len(a)], places[len(a):]
+    leaves = forest.leaves(rows[used], 0, leaf // forest.leaves_of_tree + 1)
+    for t in range(leaves.shape[1]):
+        for i, j in ((0, 0), (0, 1), (1, 0), (1, 1)):
+            met = leaves[one, t, i]
+            new = (met != leaves[two, t, j]) | (met >= leaf)
+            one, two = one[new], two[new]
+    return used[one], used[two]
+
+
+def _likely(forest: Broadcast, least: float):
+    """The vectors of one tile that may link with another one which they met in no earlier leaf."""
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        leaf, across = key[0].as_py(), key[2].as_py() != key[3].as_py()
+        ids, block = (table.column(n).to_numpy() for n in ("id", "block"))
+        rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.int8).reshape(len(ids), -1)
+        norms = np.linalg.norm(rows.astype(np.float64), axis=1)
+        units = (rows / norms[:, None]).astype(np.float32)
+        # Rounding moves a vector by at most this angle; single precision takes the rest.
+        off = np.arcsin(np.minimum(1, rows.shape[1] ** 0.5 / 2 / norms))
+        bound = np.cos(np.minimum(np.pi, np.arccos(least) + off + off.max())) - 1e-4
+        likely = np.zeros(len(ids), bool)
+        for at in range(0, len(ids), 250):
+            near = units[at:at + 250] @ units.T >= bound[at:at + 250, None]
+            np.fill_diagonal(near[:, at:], False)
+            if across:  # pairs within a block belong to that block's own tile
+                near &= block[at:at + 250, None] != block
+            if near.any():
+                a, b = np.nonzero(near)
+                for side in _first_meetings(forest.value, rows, leaf, a + at, b):
+                    likely[side] = True
+        some = np.flatnonzero(likely)
+        return pa.table({"leaf": np.full(len(some), leaf), "id": ids[some]})
+
+    return compare
 
 
-def _compare(least: float):
+def _links(forest: Broadcast, least: float):
     """Links between the vectors of one tile: counts by vector, and links that span components."""
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        leaf, one, two = key[0].as_py(), key[2].as_py(), key[3].as_py()
-        table = table.combine_chunks()
+        leaf, across = key[0].as_py(), key[2].as_py() != key[3].as_py()
         ids, copies, block = (table.column(n).to_numpy() for n in ("id", "copies", "block"))
-        units = _units(table.column("embedding").combine_chunks())
-        leaves = np.stack(table.column("leaves").to_numpy())
+        rows = _rows(table.column("embedding").combine_chunks())
+        units = _units(rows)
         linked = np.zeros((len(ids), len(ids)), bool)
         counts = np.zeros(len(ids), np.int64)
-        for at in range(0, len(ids), 500):
-            rows = slice(at, at + 500)
-            near = units[rows] @ units.T >= least
+        for at in range(0, len(ids), 250):
+            near = units[at:at + 250] @ units.T >= least
             np.fill_diagonal(near[:, at:], False)
-            if one != two:  # pairs within a block belong to that block's own tile
-                near &= block[rows, None] != block
-            linked[rows] = near
+            if across:
+                near &= block[at:at + 250, None] != block
+            linked[at:at + 250] = near
             if near.any():
-                counts[rows] = (near & ~_shared_before(leaves[rows], leaves, leaf)) @ copies
+                a, b = np.nonzero(near)
+                a, b = _first_meetings(forest.value, rows, leaf, a + at, b)
+                counts += np.bincount(a, copies[b], len(ids)).astype(np.int64)
         some = np.flatnonzero(counts)
         out = [np.stack([ids[some], ids[some], counts[some]])]
         open_rows = linked.any(1)
@@ -210,31 +323,26 @@ def vector_links(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     value = F.col("embedding")
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall(value, number) & F.exists(value, lambda x: x != 0), F.lit(False))
-    double = value.cast("array<double>")
-    keyed = vectors.select("vec_id", F.when(usable, double).alias("embedding")).select(
-        "vec_id", "embedding", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")).alias("key_a"),
-        F.xxhash64(F.lit(1), "embedding").alias("key_b"))
+    keyed = vectors.select("vec_id", F.when(usable, value).alias("embedding")).withColumn(
+        "double", F.col("embedding").cast("array<double>")).select(
+        "vec_id", "embedding", F.when(F.col("embedding").isNotNull(), F.xxhash64("double")).alias("key_a"),
+        F.xxhash64(F.lit(1), "double").alias("key_b"))
     distinct = stored(keyed.where("key_a is not null").groupBy("key_a", "key_b")
                       .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"),
                            F.first("embedding").alias("embedding"))
                       .withColumn("size", F.size("embedding")), "distinct-vectors")
 
-    drawn = [r.embedding for r in distinct.sort(F.xxhash64("key_a")).limit(SAMPLE + PROBES).select("embedding").collect()]
-    length = max(map(len, drawn), default=1)
-    sample = np.array([v for v in drawn if len(v) == length]).reshape(-1, length)
-    if len(sample):
-        sample = _units(pa.array(list(sample)))
-    routes = stored(_routes(distinct.select("id", "copies", "size", "embedding"),
-                            grow_forest(sample, distinct.count(), least)), "forest-leaves")
-
-    full = routes.groupBy("leaf", "size").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tiles = (routes.join(stored(full, "leaf-sizes"), ["leaf", "size"])
-             .select("id", "copies", "size", "embedding", "leaves", "leaf", block.alias("block"), other.alias("other"))
-             .withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")))
-    found = stored(tiles.groupBy("leaf", "size", "one", "two")
-                   .applyInArrow(_compare(least), "a long, b long, n long"), "vector-links")
+    grown = grow_forest(_sample(distinct), distinct.count(), least)
+    forest = vectors.sparkSession.sparkContext.broadcast(grown)
+    routed = distinct.select("id", "size", "embedding")
+    sizes = stored(_leaf_sizes(routed, forest), "leaf-sizes")
+    likely = [stored(_tiles(_routes(routed, forest, first), sizes)
+                     .applyInArrow(_likely(forest, least), "leaf long, id long").distinct(), "likely-links")
+              for first in range(0, len(grown.cuts), ROUND)]
+    whole = reduce(DataFrame.union, likely).join(distinct.select("id", "copies", "size", "embedding"), "id")
+    members = reduce(DataFrame.union, likely).join(distinct.select("id", "size"), "id")
+    found = stored(_tiles(whole, members.groupBy("leaf", "size").agg(F.count("*").alias("n")))
+                   .applyInArrow(_links(forest, least), "a long, b long, n long"), "vector-links")
 
     groups = connected_components(found.where("a != b").select("a", "b"))
     counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("others"))
