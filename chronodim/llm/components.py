@@ -12,12 +12,14 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Hang the neighbours of each node on the smallest of them and the node itself.
 
     With ``both_ways`` the larger neighbours move, without it the smaller ones and the node.
+    The smallest neighbours are a table of their own: it is broadcast while it is small, and beyond
+    that adaptive execution can split the links of a hub, which it cannot below an aggregation.
     """
     if both_ways:
         sides = links.union(links.select("b", "a"))
-        smallest = sides.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        smallest = stored(sides.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "smallest")
         return sides.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    smallest = links.groupBy("a").agg(F.min("b").alias("low"))
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("low")), "smallest")
     moved = links.join(smallest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(smallest.select("a", "low"))
 

@@ -129,10 +129,31 @@ def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return map_texts(docs, work, "n_shingles long, set_a long, set_b long, keys array<long>")
 
 
+def _linked_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the sets of one batch that share a tile key, so that each key leaves it with one set.
+
+    A key that many sets share would otherwise bring all of them to one task. Links have the set
+    itself as key, which spreads them.
+    """
+    for batch in batches:
+        keys, sets = (batch.column(i).to_numpy() for i in (0, 1))
+        unique, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        pairs = np.stack([sets, sets[first][place]])
+        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+        near = pa.array(np.concatenate([np.zeros(len(unique), np.int64), pairs[1]]),
+                        mask=np.arange(len(unique) + pairs.shape[1]) < len(unique))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([unique, pairs[0]])), pa.array(np.concatenate([sets[first], pairs[0]])), near],
+            ["key", "set_a", "near"])
+
+
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key: link every set to the first one with the same key."""
+    """From rows sorted by key: the links among them, and one of every other set to the first with its key."""
     key = leader = None
     for batch in batches:
+        known = batch.filter(batch.column("near").is_valid())
+        yield pa.RecordBatch.from_arrays([known.column("set_a"), known.column("near")], ["a", "b"])
+        batch = batch.filter(batch.column("near").is_null())
         keys, sets = (batch.column(i).to_numpy() for i in (0, 1))
         if not len(keys):
             continue
@@ -235,6 +256,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     marks = stored(_fingerprints(docs, width, percent), "shingle-marks")
     keyed = (marks.select(F.explode("keys").alias("key"), "set_a")
+             .mapInArrow(_linked_here, "key long, set_a long, near long")
              .repartition("key").sortWithinPartitions("key", "set_a"))
     families = stored(connected_components(keyed.mapInArrow(_to_first, "a long, b long"))
                       .select(F.col("node").alias("set_a"), F.col("component").alias("family")), "families")

@@ -317,13 +317,14 @@ def vector_links(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     Returns ``vec_id, n_links, component_id, kept``: how many other vectors link directly (cosine
     of at least ``least``, in double precision), the smallest id reachable by links, and whether
     that is the row's own. Vectors that are NULL, empty or zero, or hold NULL or non-finite
-    numbers, link with nothing; vectors of different lengths do not link. Equal vectors are
-    compared once and count as each other's links.
+    numbers, link with nothing, and neither do rows without an id; vectors of different lengths do
+    not link. Equal vectors are compared once and count as each other's links. An id that repeats
+    stands for all its vectors.
     """
     value = F.col("embedding")
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall(value, number) & F.exists(value, lambda x: x != 0), F.lit(False))
-    keyed = vectors.select("vec_id", F.when(usable, value).alias("embedding")).withColumn(
+    keyed = vectors.select("vec_id", F.when(usable & F.col("vec_id").isNotNull(), value).alias("embedding")).withColumn(
         "double", F.col("embedding").cast("array<double>")).select(
         "vec_id", "embedding", F.when(F.col("embedding").isNotNull(), F.xxhash64("double")).alias("key_a"),
         F.xxhash64(F.lit(1), "double").alias("key_b"))
