@@ -18,7 +18,7 @@ from chronodim.operators.keys import dense_keys
 from chronodim.operators.temporal import point_in_time_join
 from chronodim.plans import common
 from chronodim.plans.dimension_jobs import K, K2, dimension_ctes
-from chronodim.plans.refresh import fact_partitions
+from chronodim.plans.refresh import FACT_MONTH, changed_months, fact_partitions
 from chronodim.sources import versioned as V
 from chronodim.sources.tables import (
     DIMENSION_SCHEMA, EVENT_LOG_SCHEMA, FACT_SCHEMA, WORK_HOURS_SCHEMA, shared_work_dir,
@@ -69,7 +69,8 @@ def repaired_hours(fact: DataFrame, hours: DataFrame, dim: DataFrame) -> DataFra
 def backfill(spark: SparkSession, log: DataFrame, hours: DataFrame, dimension: str, fact: str, report: str) -> DataFrame:
     """Repair the tables at ``dimension`` and ``fact``; return the fact's rows with what became of each.
 
-    The returned rows are kept at ``report``. A table that needs no repair is not written.
+    The returned rows are kept at ``report``. Of the fact, only months with a repair are written; a table
+    that needs none is not written.
     """
     stored = V.read_current(spark, dimension, TRACED_DIMENSION_SCHEMA)
     path = V.commit(repaired_versions(stored, log), f"{report}/versions", TRACED_DIMENSION_SCHEMA,
@@ -79,8 +80,9 @@ def backfill(spark: SparkSession, log: DataFrame, hours: DataFrame, dimension: s
         V.commit(dim, dimension, TRACED_DIMENSION_SCHEMA)
     rows = V.read_version(spark, V.commit(repaired_hours(V.read_current(spark, fact, FACT_SCHEMA), hours, dim),
                                           f"{report}/hours", REPAIRED_SCHEMA), REPAIRED_SCHEMA)
-    if not rows.where(F.col("change") != "kept").isEmpty():
-        V.commit(rows, fact, FACT_SCHEMA, fact_partitions())
+    months = changed_months(rows.where(F.col("change") != "kept"), fact_partitions()[FACT_MONTH])
+    if months is not None:
+        V.replace_partitions(rows.where(months), fact, FACT_SCHEMA, fact_partitions())
     return rows
 
 

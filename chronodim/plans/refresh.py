@@ -14,8 +14,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chronodim.functions.dates import as_date
 from chronodim.operators import calendar as C
@@ -102,16 +103,24 @@ def incremental_refresh(spark: SparkSession, log: DataFrame, hours: DataFrame,
     return V.read_current(spark, locations.fact, FACT_SCHEMA)
 
 
+def changed_months(changed: DataFrame, month: Column) -> Column | None:
+    """Whether ``month`` is one in which ``changed`` has rows; ``None`` if it has no rows at all."""
+    months = [r[0] for r in changed.select(fact_partitions()[FACT_MONTH]).distinct().collect()]
+    if not months:
+        return None
+    dated = month.isin([m for m in months if m is not None])
+    return dated | month.isNull() if None in months else dated
+
+
 def rekey_fact(spark: SparkSession, fact_root: str, dim: DataFrame) -> DataFrame:
-    """Repair unkeyed facts against ``dim`` and commit the result as the fact's next version.
+    """Repair unkeyed facts against ``dim``; read and write anew only the months where one found a version.
 
     Keyed rows are copied unchanged; the row count is preserved. When no unkeyed row finds a
     version, as in a rerun, nothing is written.
     """
-    current = V.read_current(spark, fact_root, FACT_SCHEMA)
-    unkeyed = current.where(F.col("employee_sk").isNull())
-    if key_hours(unkeyed, dim).where(F.col("employee_sk").isNotNull()).isEmpty():
-        return current
-    V.commit(rekey_missing(current, dim), fact_root, FACT_SCHEMA, fact_partitions())
+    current = V.read_current(spark, fact_root, StructType([*FACT_SCHEMA.fields, StructField(FACT_MONTH, IntegerType())]))
+    found = key_hours(current.where(F.col("employee_sk").isNull()), dim).where(F.col("employee_sk").isNotNull())
+    months = changed_months(found, F.col(FACT_MONTH))
+    if months is not None:
+        V.replace_partitions(rekey_missing(current.where(months), dim), fact_root, FACT_SCHEMA, fact_partitions())
     return V.read_current(spark, fact_root, FACT_SCHEMA)
-

@@ -7,6 +7,9 @@ one an append. A load counts once its folder holds the marker ``_PUBLISHED``, wh
 all its files are in place and its check has passed. Readers take the published loads of the highest
 version whose first load is published.
 
+A load marked ``_REPLACES`` takes the place of its partitions in all earlier loads of the version, so a
+repair writes the partitions it changes and no others.
+
 A stop or a failed check therefore leaves the table as it was, and the next writer takes a new
 folder. Nothing is ever overwritten or deleted.
 """
@@ -23,6 +26,7 @@ from chronodim.sources.tables import conform
 
 LOAD = "load_no"
 PUBLISHED = "_PUBLISHED"
+REPLACES = "_REPLACES"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,6 +79,17 @@ def published_loads(spark: SparkSession, version: str) -> list[str]:
     return [p for p in paths if _exists(spark, f"{p}/{PUBLISHED}")]
 
 
+def _visible_folders(spark: SparkSession, version: str) -> list[str]:
+    """The published loads of one version, without the partitions that a later load replaced."""
+    visible, replaced = [], set()
+    for load in reversed(published_loads(spark, version)):
+        replaces = _exists(spark, f"{load}/{REPLACES}")
+        partitions = [p for p in folders(spark, load, "") if "=" in p] if replaced or replaces else []
+        visible += [f"{load}/{p}" for p in partitions if p not in replaced] if replaced else [load]
+        replaced.update(partitions if replaces else [])
+    return visible
+
+
 def _read_loads(spark: SparkSession, version: str, loads: list[str],
                 schema: StructType | None) -> DataFrame:
     reader = spark.read.option("basePath", version)
@@ -85,7 +100,7 @@ def _read_loads(spark: SparkSession, version: str, loads: list[str],
 
 def read_version(spark: SparkSession, version: str, schema: StructType | None = None) -> DataFrame:
     """The published rows of the version folder ``version``, optionally under a declared schema."""
-    return _read_loads(spark, version, published_loads(spark, version), schema)
+    return _read_loads(spark, version, _visible_folders(spark, version), schema)
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
@@ -112,7 +127,8 @@ def _layout(df: DataFrame, schema: StructType | None, partition_by: dict | None)
 
 
 def _publish(df: DataFrame, version: str, number: int, schema: StructType | None,
-             partition_by: dict | None, check: Callable[[DataFrame], None] | None) -> None:
+             partition_by: dict | None, check: Callable[[DataFrame], None] | None,
+             replaces: bool = False) -> None:
     """Write one load, check what was written, then let readers see it."""
     spark, path = df.sparkSession, _load_path(version, number)
     writer = _layout(df, schema, partition_by).write.mode("errorifexists")
@@ -121,8 +137,9 @@ def _publish(df: DataFrame, version: str, number: int, schema: StructType | None
     writer.parquet(path)
     if check is not None:
         check(_read_loads(spark, version, [path], schema))
-    fs, marker = _fs(spark, f"{path}/{PUBLISHED}")
-    fs.create(marker).close()
+    for name in [REPLACES, PUBLISHED] if replaces else [PUBLISHED]:
+        fs, marker = _fs(spark, f"{path}/{name}")
+        fs.create(marker).close()
 
 
 def commit(df: DataFrame, root: str, schema: StructType | None = None,
@@ -154,6 +171,16 @@ def append(df: DataFrame, root: str, schema: StructType, partition_by: dict | No
     return path
 
 
+def replace_partitions(df: DataFrame, root: str, schema: StructType, partition_by: dict) -> str:
+    """Let ``df`` take the place of all rows of the current version that lie in the same partitions."""
+    path = current_path(df.sparkSession, root)
+    if path is None:
+        return commit(df, root, schema, partition_by)
+    taken = _numbered(df.sparkSession, path, f"{LOAD}=")
+    _publish(df, path, taken[-1] + 1, schema, partition_by, None, replaces=True)
+    return path
+
+
 def append_batches(df: DataFrame, root: str, schema: StructType,
                    batch: str = "batch_no") -> list[int]:
     """Append the delivered batches in ``df`` that the table does not hold; return their numbers.

@@ -71,6 +71,24 @@ def test_rekey_rerun_writes_nothing(spark):
     assert V.read_current(spark, loc.fact, FACT_SCHEMA).columns == FACT_SCHEMA.fieldNames()
 
 
+def test_repair_writes_only_the_months_it_changes(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-months-") + "/fact"
+    rows = [(1, "05/01/2024", 8.0, 8.0), (1, "06/01/2024", 8.0, 7.0), (1, "05/02/2024", 8.0, 8.0), (2, "05/02/2024", 8.0, 8.0),
+            (3, None, 8.0, 8.0)]
+    dim = spark.createDataFrame([(1, 10, dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (2, 20, dt.date(2024, 1, 1), dt.date(2024, 1, 31))],
+                                "employee_id long, employee_sk long, valid_from date, valid_to date")
+    V.commit(key_hours(make_hours(spark, rows[:3]), dim), root, FACT_SCHEMA, R.fact_partitions())
+    V.append(key_hours(make_hours(spark, rows[3:]), dim), root, FACT_SCHEMA, R.fact_partitions())
+    longer = dim.withColumn("valid_to", F.when(F.col("employee_id") == 2, F.lit("2024-12-31").cast("date")).otherwise(F.col("valid_to")))
+    for _ in range(2):  # the second repair finds nothing to do
+        fact = R.rekey_fact(spark, root, longer)
+        assert sorted((r.employee_id, str(r.work_date), r.employee_sk or 0) for r in fact.collect()) == [
+            (1, "2024-01-05", 10), (1, "2024-01-06", 10), (1, "2024-02-05", 0), (2, "2024-02-05", 20), (3, "None", 0)]
+        loads = V.published_loads(spark, V.current_path(spark, root))
+        assert len(loads) == 3 and V.folders(spark, loads[-1], "work_month=") == ["202402"]
+    assert R.stored_fact_mark(spark, root) == dt.date(2024, 2, 5)
+
+
 def test_half_written_append_is_invisible_and_repeated_in_full(spark):
     root = tempfile.mkdtemp(prefix="chronodim-append-") + "/hours"
     rows = make_hours(spark, [(1, "01/02/2024", 8.0, 8.0), (2, "02/02/2024", 8.0, 6.0)])
