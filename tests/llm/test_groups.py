@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chronodim.llm.components import connected_components
 from chronodim.llm.jaccard_join import jaccard_components
-from chronodim.llm.vector_forest import _likely, grow_forest, vector_links
+from chronodim.llm.vector_forest import _binary, _likely, grow_forest, sketches, vector_links
 
 
 def smallest_reachable(nodes, links):
@@ -66,10 +67,6 @@ def test_similar_texts_match_every_pair_compared(spark, width, percent):
 
 def test_sketches_lose_no_pair_at_the_threshold(spark):
     """A leaf's sketches keep every pair that exact cosine links, spiky vectors included."""
-    import pyarrow as pa
-
-    from chronodim.llm.vector_forest import _binary, sketches
-
     rng = np.random.default_rng(5)
     base = rng.normal(size=(200, 48)) * rng.choice((1.0, 0.05), (200, 48))
     base[:20, 0] = 40
