@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chronodim.llm import toxicity
+from chronodim.llm import texts, toxicity
 from chronodim.llm.personal_data import find_personal_data
 from chronodim.llm.range_shards import place_groups, range_shards
 from chronodim.llm.secret_scan import find_secrets
@@ -72,3 +73,9 @@ def test_labelled_sample_takes_each_id_once_and_bounded_bytes(spark, monkeypatch
         *((i, i % 2, "x" * 100) for i in range(40)), (50, 0, "")]
     monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 1050)
     assert 10 <= toxicity.labelled_sample(docs, labels, F.lit(True)).count() <= 11
+
+
+def test_a_worker_may_hash_nothing_first(monkeypatch):
+    monkeypatch.setattr(texts, "_POWERS", {})
+    for nothing in ([], [""]):
+        assert len(texts.words_of(pa.array(nothing, pa.string())).hash) == 0
