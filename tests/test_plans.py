@@ -72,3 +72,10 @@ def test_reports_read_only_the_attributes_they_group_by(spark, data_dir):
     for scan in log_scans:
         schema = scan.split("ReadSchema: ")[1]
         assert "job_title" in schema and "name:" not in schema and "department" not in schema
+
+
+def test_the_cube_shuffles_employees_by_year_and_not_by_period(spark, data_dir):
+    plan = plan_of(report_jobs.workforce_cube(spark, data_dir))
+    people = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "employee_id" in line]
+    assert people
+    assert not [line for line in people if "period" in line or "grain" in line]
