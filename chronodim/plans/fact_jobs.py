@@ -81,8 +81,9 @@ def load_corrected_hours(spark: SparkSession, hours: DataFrame, dim: DataFrame,
     """
     V.append_batches(hours, f"{root}/work_hours", WORK_HOURS_SCHEMA)
     staged = V.read_current(spark, f"{root}/work_hours", WORK_HOURS_SCHEMA)
-    latest = H.latest_deliveries(staged, common.SHARED_EMPLOYEES)
-    fact = point_in_time_join(latest, dim).select(*H.STAGED_COLUMNS, "batch_no", "employee_sk", "copies", "corrected")
+    kept, others = (point_in_time_join(rows, dim).select(*H.STAGED_COLUMNS, "batch_no", "employee_sk", "copies", "corrected")
+                    for rows in H.latest_and_shared(staged, common.SHARED_EMPLOYEES))
+    fact = kept.unionByName(others)
     return V.read_version(spark, V.commit(fact, f"{root}/fact_hours", partition_by=R.fact_partitions())).drop(R.FACT_MONTH)
 
 
