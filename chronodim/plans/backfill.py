@@ -32,12 +32,12 @@ REPAIRED_SCHEMA = StructType([*[WORK_HOURS_SCHEMA[c] for c in STAGED_COLUMNS], _
 
 def repaired_versions(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The versions of the whole log; stored ones keep their keys, missed ones are numbered after them."""
-    events = E.distinct_events(log)
+    events = E.distinct_events(log.select("event_seq", "employee_id", "logged_at", "op", "ingested_at", "batch_no"))
     keys = stored.select("event_seq", scd2.SK)
     missed = (E.version_events(events).select(*E.EMPLOYEE.global_order)
               .join(keys, "event_seq", "left_anti"))
     added = dense_keys(missed, E.EMPLOYEE.global_order, scd2.SK, offset=scd2.marks(stored)[1])
-    return (scd2.version_rows(events).join(keys.unionByName(added.select("event_seq", scd2.SK)), "event_seq")
+    return (scd2.log_versions(log).join(keys.unionByName(added.select("event_seq", scd2.SK)), "event_seq")
             .select(*TRACED_DIMENSION_SCHEMA.fieldNames()))
 
 
@@ -48,13 +48,14 @@ def repaired_hours(fact: DataFrame, hours: DataFrame, dim: DataFrame) -> DataFra
     fact holds keep their stored keys, the rest are ``added``. ``hours`` must hold all rows of the fact.
     """
     missing = F.lit(None).cast("bigint")
-    staged = hours.groupBy(*STAGED_COLUMNS).agg(F.count(F.lit(1)).alias("n")).select(
-        *STAGED_COLUMNS, missing.alias("old_employee_sk"), F.lit(True).alias("staged"), "n")
-    loaded = fact.groupBy(*STAGED_COLUMNS, F.col("employee_sk").alias("old_employee_sk")).agg(
-        F.count(F.lit(1)).alias("n")).select(*STAGED_COLUMNS, "old_employee_sk", F.lit(False).alias("staged"), "n")
+    staged = hours.select(*STAGED_COLUMNS, missing.alias("old_employee_sk"), F.lit(True).alias("staged"))
+    loaded = fact.select(*STAGED_COLUMNS, F.col("employee_sk").alias("old_employee_sk"), F.lit(False).alias("staged"))
     kept = F.struct("old_employee_sk", F.lit(False).alias("added"), "n")
     rest = F.sum(F.when(F.col("staged"), F.col("n")).otherwise(-F.col("n")))
-    groups = (staged.union(loaded).groupBy(*STAGED_COLUMNS)
+    # Both are shuffled once, together; equal rows then lie in one partition for either grouping.
+    groups = (staged.union(loaded).repartition(*STAGED_COLUMNS)
+              .groupBy(*STAGED_COLUMNS, "old_employee_sk", "staged").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*STAGED_COLUMNS)
               .agg(F.collect_list(F.when(~F.col("staged"), kept)).alias("kept"), rest.alias("rest")))
     added = F.array(F.struct(missing.alias("old_employee_sk"), F.lit(True).alias("added"), F.col("rest").alias("n")))
     parts = groups.select(*STAGED_COLUMNS, F.inline(F.concat("kept", added))).where(F.col("n") > 0)

@@ -9,8 +9,9 @@ from conftest import data_root
 
 from chronodim.operators import events as E
 from chronodim.operators import scd2
-from chronodim.operators.hours import key_hours
+from chronodim.operators.hours import key_hours, latest_and_shared
 from chronodim.plans import calendar_jobs, common, report_jobs
+from chronodim.plans.backfill import repaired_hours
 
 
 def plan_of(df) -> str:
@@ -79,3 +80,20 @@ def test_the_cube_shuffles_employees_by_year_and_not_by_period(spark, data_dir):
     people = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "employee_id" in line]
     assert people
     assert not [line for line in people if "period" in line or "grain" in line]
+
+
+def test_a_dimension_build_reads_the_texts_of_the_log_once(spark, data_dir):
+    plan = plan_of(scd2.scd2_full(common.event_log(spark, data_dir)))
+    assert len([line for line in plan.split("\n") if "FileScan parquet" in line and "branch" in line]) == 1
+
+
+def test_replacing_deliveries_shuffles_the_hours_once(spark, data_dir):
+    kept, _ = latest_and_shared(common.work_hours(spark, data_dir), common.SHARED_EMPLOYEES)
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1
+
+
+def test_a_repair_compares_stored_and_staged_hours_in_one_shuffle(spark, data_dir):
+    hours = common.work_hours(spark, data_dir)
+    dim = common.full_dimension(spark, data_dir)
+    plan = plan_of(repaired_hours(key_hours(hours, dim), hours, dim))
+    assert len([line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "hours_worked" in line]) == 1
