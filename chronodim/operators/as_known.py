@@ -23,7 +23,10 @@ def version_states(log: DataFrame, known: str = "batch_no", spec: E.EventSpec =
     those, from the events known by then. The work grows with a key's deliveries times its events.
     """
     events = E.distinct_events(log, spec)
-    narrow = events.select(spec.key, spec.seq, spec.time, spec.op, spec.termination_date, F.col(known).alias("_known"))
+    columns = [spec.key, spec.seq, spec.time, spec.op, spec.termination_date]
+    # Cut down before copies are dropped, so the names and other texts are not shuffled here.
+    narrow = (E.distinct_events(log.select(*columns, spec.ingested, spec.batch), spec)
+              .select(*columns, F.col(known).alias("_known")))
     changes = narrow.select(spec.key, F.col("_known").alias("known_from")).distinct()
     state = Window.partitionBy(spec.key, "known_from").orderBy(*spec.order)
     following = F.lead(spec.time).over(state)
