@@ -97,20 +97,23 @@ def _compute(fact: DataFrame, dim: DataFrame, calendar: DataFrame, spec: Calenda
 
 def _with_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of either cube with the measures of ``after`` and how they changed."""
-    rows = before.withColumn("side", F.lit("old")).unionByName(after.withColumn("side", F.lit("new")))
-    old, new = (F.max(F.when(F.col("side") == s, F.struct(*MEASURES))).alias(s) for s in ("old", "new"))
+    rows = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    # Shuffled by slice, whose periods lie side by side in the files: such runs of like rows compress well.
+    both = rows.repartition("attributes", *M.CUBE_ATTRIBUTES).groupBy(*KEYS).agg(
+        F.min("is_new").alias("added"), (~F.max("is_new")).alias("removed"),
+        *[F.max(F.when(F.col("is_new") == new, F.col(m))).alias(f"{side}_{m}")
+          for side, new in (("old", False), ("new", True)) for m in MEASURES])
 
     def same(name: str) -> Column:
-        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        a, b = F.col(f"old_{name}"), F.col(f"new_{name}")
         close = F.abs(a - b) <= TOLERANCE if name in ("absenteeism", "turnover") else a == b
         return F.coalesce(close, a.isNull() & b.isNull())
 
     equal = same(MEASURES[0])
     for name in MEASURES[1:]:
         equal &= same(name)
-    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
-              .when(equal, "kept").otherwise("changed"))
-    return rows.groupBy(*KEYS).agg(old, new).select(*KEYS, "new.*", change.alias("change"))
+    change = F.when(F.col("added"), "added").when(F.col("removed"), "removed").when(equal, "kept").otherwise("changed")
+    return both.select(*KEYS, *[F.col(f"new_{m}").alias(m) for m in MEASURES], change.alias("change"))
 
 
 def refresh_cube(spark: SparkSession, tables: Locations, calendar: DataFrame, spec: CalendarSpec, root: str) -> DataFrame:
