@@ -36,24 +36,37 @@ def _with_buckets(dim: DataFrame, written: list[int], buckets: int) -> DataFrame
     return dim.withColumn("bucket", bucket_of("employee_id", buckets)).unionByName(marks, allowMissingColumns=True)
 
 
-def _open_buckets(spark: SparkSession, version: str) -> dict[int, str]:
+def _open_buckets(spark: SparkSession, loads: list[str]) -> dict[int, str]:
     """The newest folder of each bucket of open versions."""
-    return {int(b): f"{load}/open=1/bucket={b}" for load in V.published_loads(spark, version)
+    return {int(b): f"{load}/open=1/bucket={b}" for load in loads
             for b in V.folders(spark, f"{load}/open=1", "bucket=")}
 
 
+def _closed(spark: SparkSession, loads: list[str]) -> list[str]:
+    return [f"{load}/open=0" for load in loads if "0" in V.folders(spark, load, "open=")]
+
+
 def _read(spark: SparkSession, version: str, paths: list[str]) -> DataFrame:
     rows = spark.read.option("basePath", version).schema(DIMENSION_SCHEMA).parquet(*paths)
     return conform(rows, DIMENSION_SCHEMA).where(F.col(scd2.SK).isNotNull())
 
 
-def dimension_folders(spark: SparkSession, root: str) -> list[str]:
-    """Folders that hold the current dimension. They never change, so they name this state for good."""
+def stored_loads(spark: SparkSession, root: str) -> int:
+    """How many loads made the current dimension; none before the first."""
+    version = V.current_path(spark, root)
+    return len(V.published_loads(spark, version)) if version else 0
+
+
+def dimension_folders(spark: SparkSession, root: str, loads: int | None = None) -> list[str]:
+    """Folders that hold the current dimension, or the one after its first ``loads`` loads.
+
+    They never change, so they name this state for good.
+    """
     version = V.current_path(spark, root)
     if version is None:
         return []
-    closed = [f"{load}/open=0" for load in V.published_loads(spark, version) if "0" in V.folders(spark, load, "open=")]
-    return [*closed, *_open_buckets(spark, version).values()]
+    published = V.published_loads(spark, version)[:loads]
+    return [*_closed(spark, published), *_open_buckets(spark, published).values()]
 
 
 def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -63,9 +76,9 @@ def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     return _read(spark, folders[0].rsplit(f"/{V.LOAD}=", 1)[0], folders)
 
 
-def read_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The current dimension; empty before the first load."""
-    return read_folders(spark, dimension_folders(spark, root))
+def read_dimension(spark: SparkSession, root: str, loads: int | None = None) -> DataFrame:
+    """The current dimension, or the one after its first ``loads`` loads; empty before the first load."""
+    return read_folders(spark, dimension_folders(spark, root, loads))
 
 
 def replace_dimension(dim: DataFrame, root: str, check: bool = True, buckets: int = BUCKETS) -> DataFrame:
@@ -77,30 +90,49 @@ def replace_dimension(dim: DataFrame, root: str, check: bool = True, buckets: in
     return read_dimension(dim.sparkSession, root)
 
 
-def apply_events(log: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool = True) -> DataFrame:
+def apply_events(log: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool = True,
+                 always: bool = False) -> DataFrame:
     """Apply the events of ``log`` after the mark; write only the buckets of employees that they change.
 
-    ``marks`` are those of the stored dimension. When no event changes a version, nothing is written.
+    ``marks`` are those of the stored dimension. When no event changes a version, nothing is written, or with
+    ``always`` an empty load, so that the loads count the deliveries applied.
     """
     spark = log.sparkSession
     version = V.current_path(spark, root)
     if version is None:
         return replace_dimension(scd2.to_dimension(scd2.scd2_full(log)), root, check)
-    folders = _open_buckets(spark, version)
+    # Several steps need the new events, which are few beside the log: it is read once.
+    new = E.after_mark(log.where(F.col("op").isNotNull()), marks[0]).persist()
+    try:
+        _apply_new(new, root, version, marks, check, always)
+    finally:
+        new.unpersist()
+    return read_dimension(spark, root)
+
+
+def _apply_new(new: DataFrame, root: str, version: str, marks: tuple[dt.datetime | None, int], check: bool,
+               always: bool) -> None:
+    spark = new.sparkSession
+    loads = V.published_loads(spark, version)
+    folders = _open_buckets(spark, loads)
     bucket = bucket_of("employee_id", len(folders)).alias("bucket")
-    new = E.after_mark(log.where(F.col("op").isNotNull()), marks[0])
     ended = new.where(E.is_termination()).join(_read(spark, version, list(folders.values())), "employee_id", "left_semi")
     touched = sorted(r[0] for r in new.where(~E.is_termination()).select(bucket).union(ended.select(bucket)).distinct().collect())
     if not touched:
-        return read_dimension(spark, root)
+        if always:
+            V.append(spark.createDataFrame([], _STORED), root, _STORED, _partitions())
+        return
     opened = _read(spark, version, [folders[b] for b in touched])
     # Terminations of other buckets were applied before.
     own = bucket_of("employee_id", len(folders)).isin(touched)
-    changed = scd2.scd2_incremental(opened, log.where(own), known_marks=marks)
+    changed = scd2.scd2_incremental(opened, new.where(own), known_marks=marks)
+    closed = _closed(spark, loads)
 
     def consistent(rows: DataFrame) -> None:
-        closed = read_dimension(spark, root).where(own & (F.col("is_current") == 0))
-        scd2.assert_integrity(conform(rows, DIMENSION_SCHEMA).where(F.col(scd2.SK).isNotNull()).unionByName(closed))
+        """Only employees with new events can have changed, and only from the mark's day on."""
+        rows = conform(rows, DIMENSION_SCHEMA).where(F.col(scd2.SK).isNotNull())
+        if closed and marks[0] is not None:
+            rows = rows.unionByName(_read(spark, version, closed).where(F.col("valid_to") >= F.lit(marks[0].date())))
+        scd2.assert_integrity(rows.join(new.select("employee_id"), "employee_id", "left_semi"))
 
     V.append(_with_buckets(changed, touched, len(folders)), root, _STORED, _partitions(), consistent if check else None)
-    return read_dimension(spark, root)

@@ -55,6 +55,34 @@ def test_replay_resumes_after_a_stop(spark):
     assert _rows(resumed) == _rows(fresh)
 
 
+def test_replay_keeps_every_state_and_adds_only_changes(spark):
+    data, work = tempfile.mkdtemp(prefix="chronodim-log-"), tempfile.mkdtemp(prefix="chronodim-replay-")
+    hires = [(e, "HIRE", f"2024-01-{e:02d} 08:00:00", "A") for e in range(1, 29)]
+    later = [(5, "CHANGE", "2024-03-01 08:00:00", "B", None, 2), (6, "CHANGE", "2024-02-01 08:00:00", "B", None, 4),
+             (5, "TERMINATE", "2024-05-02 08:00:00", "B", None, 4), (7, "CHANGE", "2024-05-01 08:00:00", "B", None, 5)]
+    make_log(spark, hires + later).write.parquet(f"{data}/hr_event_log.parquet")
+    found = DJ.replay_batches(spark, data, work, last_batch=5)
+    # Batch 3 is empty, and the change of employee 6 comes too late.
+    applied = make_log(spark, hires + later).where("event_seq <> 30")
+    assert _rows(found) == _rows(scd2.to_dimension(scd2.scd2_full(applied)))
+    for k in range(1, 6):
+        state = scd2.to_dimension(scd2.scd2_full(applied.where(F.col("batch_no") <= k)))
+        assert _rows(DJ.replay_batches(spark, data, work, last_batch=k)) == _rows(state)
+    loads = V.published_loads(spark, V.current_path(spark, f"{work}/dim_employee"))
+    assert [len(V.folders(spark, f"{load}/open=1", "bucket=")) for load in loads] == [8, 1, 0, 1, 1]
+
+
+def test_a_load_that_overlaps_an_ended_version_is_refused(spark):
+    root = tempfile.mkdtemp(prefix="chronodim-overlap-") + "/dim"
+    events = [(1, "HIRE", "2024-01-01 08:00:00", "A"), (1, "TERMINATE", "2024-03-10 08:00:00", "A")]
+    stored = replace_dimension(scd2.to_dimension(scd2.scd2_full(make_log(spark, events))), root)
+    before = _rows(stored)
+    log = make_log(spark, [*events, (1, "CHANGE", "2024-02-01 08:00:00", "B")])
+    with pytest.raises(scd2.DimensionIntegrityError):
+        apply_events(log, root, scd2.marks(stored))
+    assert _rows(read_dimension(spark, root)) == before
+
+
 def test_rekey_rerun_writes_nothing(spark):
     data = f"{data_root()}/sf0.001"
     root = tempfile.mkdtemp(prefix="chronodim-rekey-")
