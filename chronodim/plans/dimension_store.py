@@ -90,34 +90,47 @@ def replace_dimension(dim: DataFrame, root: str, check: bool = True, buckets: in
     return read_dimension(dim.sparkSession, root)
 
 
-def apply_events(log: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool = True,
-                 always: bool = False) -> DataFrame:
+def apply_events(log: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool = True) -> DataFrame:
     """Apply the events of ``log`` after the mark; write only the buckets of employees that they change.
 
-    ``marks`` are those of the stored dimension. When no event changes a version, nothing is written, or with
-    ``always`` an empty load, so that the loads count the deliveries applied.
+    ``marks`` are those of the stored dimension. When no event changes a version, nothing is written.
     """
-    spark = log.sparkSession
-    version = V.current_path(spark, root)
-    if version is None:
+    if V.current_path(log.sparkSession, root) is None:
         return replace_dimension(scd2.to_dimension(scd2.scd2_full(log)), root, check)
+    append_events(log, root, marks, check)
+    return read_dimension(log.sparkSession, root)
+
+
+def append_events(log: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool = True,
+                  always: bool = False) -> None:
+    """``apply_events`` to a dimension that exists. With ``always``, events that change nothing make an empty
+    load, so that the loads count the deliveries applied."""
     # Several steps need the new events, which are few beside the log: it is read once.
     new = E.after_mark(log.where(F.col("op").isNotNull()), marks[0]).persist()
     try:
-        _apply_new(new, root, version, marks, check, always)
+        _append_new(new, root, marks, check, always)
     finally:
         new.unpersist()
-    return read_dimension(spark, root)
 
 
-def _apply_new(new: DataFrame, root: str, version: str, marks: tuple[dt.datetime | None, int], check: bool,
-               always: bool) -> None:
+def newest_marks(spark: SparkSession, root: str, marks: tuple[dt.datetime | None, int]) -> tuple[dt.datetime | None, int]:
+    """The dimension's marks, given those before its newest load: new versions are later and have larger keys."""
+    version = V.current_path(spark, root)
+    return max(marks, scd2.marks(_read(spark, version, V.published_loads(spark, version)[-1:])), key=lambda m: m[1])
+
+
+def _append_new(new: DataFrame, root: str, marks: tuple[dt.datetime | None, int], check: bool, always: bool) -> None:
     spark = new.sparkSession
+    version = V.current_path(spark, root)
     loads = V.published_loads(spark, version)
     folders = _open_buckets(spark, loads)
     bucket = bucket_of("employee_id", len(folders)).alias("bucket")
-    ended = new.where(E.is_termination()).join(_read(spark, version, list(folders.values())), "employee_id", "left_semi")
-    touched = sorted(r[0] for r in new.where(~E.is_termination()).select(bucket).union(ended.select(bucket)).distinct().collect())
+    opens = dict(map(tuple, new.groupBy(bucket).agg(F.max(~E.is_termination())).collect()))
+    touched = [b for b in opens if opens[b]]
+    if only_ended := [b for b in opens if not opens[b]]:
+        # Terminations alone change a bucket only if one of their employees still has an open version.
+        open_rows = _read(spark, version, [folders[b] for b in only_ended])
+        touched += [r[0] for r in new.join(open_rows, "employee_id", "left_semi").select(bucket).distinct().collect()]
     if not touched:
         if always:
             V.append(spark.createDataFrame([], _STORED), root, _STORED, _partitions())
