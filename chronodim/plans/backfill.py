late_data_backfill: missed hours are counted without lists of stored keys

Symptom: the task that compares stored with staged hours fills its memory, and spills once a partition holds more rows than fit.
Evidence: over 0.10 GB one task of that stage held 403 MB and the stage took 60 s of task time; each row of the fact went through two groupings and a list of stored keys. The run was stopped at 0.72 GB of disk.
Fix: rows of the fact keep their stored keys as they are. Only what is missing is looked for, by one signed count for each distinct row.
Effect: at 1 GB of input CPU 2611 -> 2111 s, shuffle 13.53 -> 12.63 GB, spill 0.90 -> 0.00 GB, read 5.17 -> 5.60 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 940 -> 604 MB; at 6 GB of input CPU 12524 -> 9735 s, shuffle 84.09 -> 76.70 GB, spill 21.84 -> 0.65 GB, read 31.23 -> 33.77 GB, longest task 62 -> 34 s, peak JVM execution memory of a task 1544 -> 956 MB; with hot keys, at 1 GB of input CPU 2398 -> 2152 s, shuffle 12.59 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 5.39 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 805 -> 679 MB.

@@ -44,27 +44,19 @@ def repaired_versions(stored: DataFrame, log: DataFrame) -> DataFrame:
 def repaired_hours(fact: DataFrame, hours: DataFrame, dim: DataFrame) -> DataFrame:
     """Every row of ``hours`` with its key in ``dim``, its key in the stored ``fact`` and the ``change``.
 
-    Rows have no identity and repeat. So equal rows are counted on both sides; as many of them as the
-    fact holds keep their stored keys, the rest are ``added``. ``hours`` must hold all rows of the fact.
+    Rows have no identity and repeat. So all rows of the fact keep their stored keys, and as many equal rows
+    as ``hours`` holds beyond them are ``added``. ``hours`` must hold all rows of the fact.
     """
-    missing = F.lit(None).cast("bigint")
-    staged = hours.select(*STAGED_COLUMNS, missing.alias("old_employee_sk"), F.lit(True).alias("staged"))
-    loaded = fact.select(*STAGED_COLUMNS, F.col("employee_sk").alias("old_employee_sk"), F.lit(False).alias("staged"))
-    kept = F.struct("old_employee_sk", F.lit(False).alias("added"), "n")
-    rest = F.sum(F.when(F.col("staged"), F.col("n")).otherwise(-F.col("n")))
-    # Both are shuffled once, together; equal rows then lie in one partition for either grouping.
-    groups = (staged.union(loaded).repartition(*STAGED_COLUMNS)
-              .groupBy(*STAGED_COLUMNS, "old_employee_sk", "staged").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy(*STAGED_COLUMNS)
-              .agg(F.collect_list(F.when(~F.col("staged"), kept)).alias("kept"), rest.alias("rest")))
-    added = F.array(F.struct(missing.alias("old_employee_sk"), F.lit(True).alias("added"), F.col("rest").alias("n")))
-    parts = groups.select(*STAGED_COLUMNS, F.inline(F.concat("kept", added))).where(F.col("n") > 0)
+    n = F.col("n")
+    both = hours.select(*STAGED_COLUMNS, F.lit(1).alias("n")).union(fact.select(*STAGED_COLUMNS, F.lit(-1).alias("n")))
+    # Most rows are on both sides and cancel out: one number for each is all that a task has to hold.
+    missed = both.repartition(*STAGED_COLUMNS).groupBy(*STAGED_COLUMNS).agg(F.sum("n").alias("n")).where(n > 0)
+    added = (missed.withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
+             .select(*STAGED_COLUMNS, F.lit(None).cast("bigint").alias("old_employee_sk"), F.lit(True).alias("added")))
+    loaded = fact.select(*STAGED_COLUMNS, F.col("employee_sk").alias("old_employee_sk"), F.lit(False).alias("added"))
     change = (F.when(F.col("added"), "added")
               .when(F.col("old_employee_sk").eqNullSafe(F.col("employee_sk")), "kept").otherwise("rekeyed"))
-    # Equal rows are keyed once and written out as often as they occur.
-    return (point_in_time_join(parts, dim).withColumn("change", change)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-            .select(*REPAIRED_SCHEMA.fieldNames()))
+    return point_in_time_join(loaded.union(added), dim).withColumn("change", change).select(*REPAIRED_SCHEMA.fieldNames())
 
 
 def backfill(spark: SparkSession, log: DataFrame, hours: DataFrame, dimension: str, fact: str, report: str) -> DataFrame:

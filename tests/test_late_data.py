@@ -95,6 +95,19 @@ def test_repair_adds_what_came_late_and_changes_no_stored_key(spark):
     assert before == [V.current_path(spark, p) for p in (dim_root, fact_root)]
 
 
+def test_equal_rows_of_a_fact_keep_the_key_that_each_was_stored_with(spark):
+    dim = scd2.scd2_full(late_log(spark))
+    hours = make_hours(spark, [(1, "20/01/2024", 8.0, None)] * 4 + [(1, None, None, None)] * 3 + [(None, "20/01/2024", 8.0, 8.0)] * 2)
+    some, undated, nobody = (1, day("2024-01-20"), 8.0, None), (1, None, None, None), (None, day("2024-01-20"), 8.0, 8.0)
+    fact = spark.createDataFrame([(*some, 1), (*some, 7), (*some, None), (*undated, None), (*nobody, None)], FACT_SCHEMA)
+    assert rows(BF.repaired_hours(fact, hours, dim)) == sorted([
+        (*some, 1, 1, "kept"), (*some, 7, 1, "rekeyed"), (*some, None, 1, "rekeyed"), (*some, None, 1, "added"),
+        (*undated, None, None, "kept"), *[(*undated, None, None, "added")] * 2,
+        (*nobody, None, None, "kept"), (*nobody, None, None, "added")], key=_key)
+    assert {r.change for r in BF.repaired_hours(fact.limit(0), hours, dim).collect()} == {"added"}
+    assert BF.repaired_hours(fact.limit(0), hours.limit(0), dim).collect() == []
+
+
 def test_the_latest_delivery_of_a_day_replaces_earlier_ones(spark):
     def delivery(batch, *found):
         return make_hours(spark, found).withColumn("batch_no", F.lit(batch))

@@ -97,3 +97,10 @@ def test_a_repair_compares_stored_and_staged_hours_in_one_shuffle(spark, data_di
     dim = common.full_dimension(spark, data_dir)
     plan = plan_of(repaired_hours(key_hours(hours, dim), hours, dim))
     assert len([line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "hours_worked" in line]) == 1
+
+
+def test_a_repair_holds_no_lists_of_stored_keys(spark, data_dir):
+    """Lists for each row of the fact fill the memory of the tasks that compare it with the staged hours."""
+    hours = common.work_hours(spark, data_dir)
+    dim = common.full_dimension(spark, data_dir)
+    assert "collect_list" not in plan_of(repaired_hours(key_hours(hours, dim), hours, dim))
