workforce_cube_refresh: counting employees is spread over all shuffle partitions

Symptom: the tasks that count the cube's employees fill their memory, and spill on larger tables.
Evidence: each row becomes eight after the shuffle by employee and year, but partitions are merged by the bytes before that. Over tables of 0.10 GB one task held 453 MB, more than any other stage of the query.
Fix: that shuffle keeps the number of partitions the session sets, so rows multiply in smaller tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3256 -> 3487 s, shuffle 15.37 -> 16.18 GB, spill 0.10 -> 0.10 GB, read 4.26 -> 4.26 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 1678 -> 1007 MB; at 6 GB of input CPU 11241 -> 10568 s, shuffle 77.47 -> 81.00 GB, spill 30.95 -> 0.59 GB, read 24.30 -> 24.29 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 2382 -> 990 MB; with hot keys, at 1 GB of input CPU 3196 -> 3249 s, shuffle 14.75 -> 15.54 GB, spill 0.10 -> 0.10 GB, read 4.09 -> 4.09 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1812 -> 1007 MB.

@@ -222,7 +222,10 @@ def _yearly_people(versions: DataFrame, years: DataFrame, cal_start: dt.date, ca
     found = (bits(valid, "active", "valid_from", "valid_to")
              .unionByName(dated(scd2.hire_versions(versions), "hires", "hire_date"))
              .unionByName(dated(scd2.terminated_versions(versions), "terminations", "termination_date")))
-    people = (_over_subsets(found.repartition("employee_id", "year"))
+    # Each row becomes eight after this shuffle. Adaptive execution counts only the bytes before that and would merge
+    # partitions into tasks that run out of memory; a given number keeps them apart.
+    partitions = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    people = (_over_subsets(found.repartition(partitions, "employee_id", "year"))
               .groupBy("employee_id", "year", "attributes", *CUBE_ATTRIBUTES).agg(F.bit_or("bits").alias("bits")))
     return people.groupBy("year", "attributes", *CUBE_ATTRIBUTES).agg(*[
         F.count_if(F.col("bits").bitwiseAND(F.lit(1 << _PLACES * i + place)) != 0).alias(f"{count}_{place}")

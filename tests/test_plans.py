@@ -82,6 +82,12 @@ def test_the_cube_shuffles_employees_by_year_and_not_by_period(spark, data_dir):
     assert not [line for line in people if "period" in line or "grain" in line]
 
 
+def test_the_cube_keeps_apart_the_partitions_whose_rows_it_multiplies(spark, data_dir):
+    plan = plan_of(report_jobs.workforce_cube(spark, data_dir))
+    people = [line for line in plan.split("\n") if "Exchange hashpartitioning(employee_id" in line and "year" in line and "REPARTITION_BY" in line]
+    assert people and all("REPARTITION_BY_NUM" in line for line in people)
+
+
 def test_a_dimension_build_reads_the_texts_of_the_log_once(spark, data_dir):
     plan = plan_of(scd2.scd2_full(common.event_log(spark, data_dir)))
     assert len([line for line in plan.split("\n") if "FileScan parquet" in line and "branch" in line]) == 1
